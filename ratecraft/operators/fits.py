@@ -24,6 +24,8 @@ from ratecraft.functions.columns import nan_to_null
 # Each level narrows a column's candidate range by a factor of BUCKETS.
 BUCKETS = 4096
 LEVELS = 4
+# Most candidate values of one column resolved by a running count in one task.
+EXACT_LIMIT = 2_000_000
 
 
 def _names_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -158,20 +160,29 @@ def _crossing(counts: DataFrame, order_col: str) -> DataFrame:
     )
 
 
-def lower_medians(long: DataFrame, levels: int = LEVELS, buckets: int = BUCKETS) -> DataFrame:
+def _state_frame(spark: SparkSession, states: dict) -> DataFrame:
+    return spark.createDataFrame(
+        [(c, k, lo, hi, blo, bhi) for c, (k, lo, hi, blo, bhi, _) in states.items()], _STATE_SCHEMA
+    )
+
+
+def lower_medians(
+    long: DataFrame, levels: int = LEVELS, buckets: int = BUCKETS, exact_limit: int = EXACT_LIMIT
+) -> DataFrame:
     """Exact lower median per column of long-form (column_name, v, w) input.
 
     Of a column's n values (w copies of each v) sorted ascending, the one at position
     ceil(n/2). Returns a small frame: column_name, median_value, value_count (n).
 
-    Selection by bucket refinement. Each level is one job: the candidates of every
-    column (the values in a range [lo, hi]) are histogrammed into ``buckets``
-    equal-width buckets (a mergeable aggregate: at most ``buckets`` partial rows per
-    column per task), and only the bucket holding the wanted rank is kept, as a new
-    value range with the rank offset into it. Each level returns one row per column
-    to the driver. A column is done when its range holds one distinct value; after
-    ``levels`` levels the rest are resolved exactly by a running count over the few
-    distinct values left in their ranges. No task ever holds all values of a column.
+    A first job counts each column's values. A column with at most ``exact_limit``
+    candidate values is resolved by a running count over its distinct values in
+    order (a window per column of bounded size). Larger columns are first narrowed
+    by bucket refinement: each level is one job that histograms a column's candidates
+    (the values in a range [lo, hi]) into ``buckets`` equal-width buckets, a mergeable
+    aggregate with at most ``buckets`` partial rows per column per task, and keeps
+    only the bucket holding the wanted rank, as a new range with the rank offset into
+    it. Every job returns at most one row per column to the driver, and no task ever
+    holds more than ``exact_limit`` values of a column.
     """
     spark = long.sparkSession
     finite = ~F.col("v").isin(float("inf"), float("-inf"))
@@ -181,40 +192,40 @@ def lower_medians(long: DataFrame, levels: int = LEVELS, buckets: int = BUCKETS)
         F.max(F.when(finite, F.col("v"))).alias("fhi"),
     ).collect()
     counts = {r["column_name"]: r["n"] for r in stats}
-    # Per column: rank wanted within the candidates, candidate range, bucket range.
+    # Per column: wanted rank within the candidates, candidate range, bucket range, candidate count.
     states = {
-        r["column_name"]: ((r["n"] + 1) // 2, float("-inf"), float("inf"), r["flo"], r["fhi"])
+        r["column_name"]: ((r["n"] + 1) // 2, float("-inf"), float("inf"), r["flo"], r["fhi"], r["n"])
         for r in stats
     }
     done: dict[str, float] = {}
     for _ in range(levels):
-        if not states:
+        large = {c: st for c, st in states.items() if st[5] > exact_limit}
+        if not large:
             break
-        state = spark.createDataFrame(
-            [(c, k, lo, hi, blo, bhi) for c, (k, lo, hi, blo, bhi) in states.items()], _STATE_SCHEMA
+        cand = long.join(F.broadcast(_state_frame(spark, large)), "column_name").where(
+            F.col("v").between(F.col("lo"), F.col("hi"))
         )
-        cand = long.join(F.broadcast(state), "column_name").where(F.col("v").between(F.col("lo"), F.col("hi")))
-        hist = cand.groupBy("column_name", _bucket(F.col("v"), F.col("blo"), F.col("bhi"), buckets).alias("b")).agg(
+        hist = cand.groupBy(
+            "column_name", _bucket(F.col("v"), F.col("blo"), F.col("bhi"), buckets).alias("b")
+        ).agg(
             F.sum("w").alias("cnt"),
             F.min("v").alias("vlo"),
             F.max("v").alias("vhi"),
             F.first("k").alias("k"),
         )
         chosen = _crossing(hist, "b").select(
-            "column_name", (F.col("k") - (F.col("cum") - F.col("cnt"))).alias("k_next"), "vlo", "vhi"
+            "column_name", (F.col("k") - (F.col("cum") - F.col("cnt"))).alias("k_next"), "vlo", "vhi", "cnt"
         ).collect()
-        states = {}
         for r in chosen:
+            c = r["column_name"]
+            del states[c]
             if r["vlo"] == r["vhi"]:
-                done[r["column_name"]] = r["vlo"]
+                done[c] = r["vlo"]
             else:
-                states[r["column_name"]] = (r["k_next"], r["vlo"], r["vhi"], r["vlo"], r["vhi"])
+                states[c] = (r["k_next"], r["vlo"], r["vhi"], r["vlo"], r["vhi"], r["cnt"])
     if states:
-        state = spark.createDataFrame(
-            [(c, k, lo, hi, blo, bhi) for c, (k, lo, hi, blo, bhi) in states.items()], _STATE_SCHEMA
-        )
         exact = (
-            long.join(F.broadcast(state), "column_name")
+            long.join(F.broadcast(_state_frame(spark, states)), "column_name")
             .where(F.col("v").between(F.col("lo"), F.col("hi")))
             .groupBy("column_name", "v")
             .agg(F.sum("w").alias("cnt"), F.first("k").alias("k"))

@@ -361,3 +361,59 @@ PREVIEW_ROWS = (
     )
     + " LIMIT 20"
 )
+
+
+# Job name in ratecraft.plans.loans -> its reference SQL.
+REFERENCE_SQL = {
+    "schema_profile": SCHEMA_PROFILE,
+    "row_count": ROW_COUNT,
+    "distinct_row_count": DISTINCT_ROW_COUNT,
+    "duplicate_audit": DUPLICATE_AUDIT,
+    "null_counts": NULL_COUNTS,
+    "null_counts_after_impute": NULL_COUNTS_AFTER_IMPUTE,
+    "value_counts": VALUE_COUNTS,
+    "top_values": TOP_VALUES,
+    "preview_rows": PREVIEW_ROWS,
+    "schema_conformance": SCHEMA_CONFORMANCE,
+    "drop_duplicates": DROP_DUPLICATES,
+    "column_modes": COLUMN_MODES,
+    "column_medians": COLUMN_MEDIANS,
+    "clean_table": CLEAN_TABLE,
+    "view_replace": VIEW_REPLACE,
+    "sql_over_view": SQL_OVER_VIEW,
+    "age_years": AGE_YEARS,
+    "years_employed": YEARS_EMPLOYED,
+    "assign_bands": ASSIGN_BANDS,
+    "range_income": RANGE_INCOME,
+    "range_credit": RANGE_CREDIT,
+    "range_annuity": RANGE_ANNUITY,
+    "range_goods_price": RANGE_GOODS_PRICE,
+    "range_age": RANGE_AGE,
+    "range_years_employed": RANGE_YEARS_EMPLOYED,
+    "all_ranges": ALL_RANGES,
+    "rate_by_contract_type": RATE_BY_CONTRACT_TYPE,
+    "rate_by_gender": RATE_BY_GENDER,
+    "rate_by_car": RATE_BY_CAR,
+    "rate_by_children": RATE_BY_CHILDREN,
+    "rate_by_realty": RATE_BY_REALTY,
+    "rate_by_suite": RATE_BY_SUITE,
+    "rate_by_income_type": RATE_BY_INCOME_TYPE,
+    "rate_by_education": RATE_BY_EDUCATION,
+    "rate_by_family_status": RATE_BY_FAMILY_STATUS,
+    "rate_by_housing": RATE_BY_HOUSING,
+    "rate_by_occupation": RATE_BY_OCCUPATION,
+    "rate_by_family_size": RATE_BY_FAMILY_SIZE,
+    "rate_by_region_rating": RATE_BY_REGION_RATING,
+    "rate_by_income_band": RATE_BY_INCOME_BAND,
+    "rate_by_credit_band": RATE_BY_CREDIT_BAND,
+    "rate_by_annuity_band": RATE_BY_ANNUITY_BAND,
+    "rate_by_goods_price_band": RATE_BY_GOODS_PRICE_BAND,
+    "rate_by_age_band": RATE_BY_AGE_BAND,
+    "rate_by_tenure_band": RATE_BY_TENURE_BAND,
+    "rate_by_region_and_age_band": RATE_BY_REGION_AND_AGE_BAND,
+    "full_report": FULL_REPORT,
+    "outcome_series": OUTCOME_SERIES,
+    "stacked_segments": STACKED_SEGMENTS,
+    "default_share": DEFAULT_SHARE,
+    "normalized_stack": NORMALIZED_STACK,
+}

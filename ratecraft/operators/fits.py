@@ -24,8 +24,9 @@ from ratecraft.functions.columns import nan_to_null
 # Each level narrows a column's candidate range by a factor of BUCKETS.
 BUCKETS = 4096
 LEVELS = 4
-# Most candidate values of one column resolved by a running count in one task.
-EXACT_LIMIT = 2_000_000
+# Most candidate values of one column resolved by a running count in one task;
+# larger columns are narrowed by histogram levels first.
+EXACT_LIMIT = 50_000
 
 
 def _names_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:

@@ -60,7 +60,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] =
     columns to carry along in front of the typed columns.
     """
     parsed = F.from_csv(line_text("line"), ddl(schema), {"mode": "PERMISSIVE"})
-    return lines.where(is_body()).select(*keep, parsed.alias("_row")).select(*keep, "_row.*")
+    # inline() parses each line once: filters on the fields cannot be pushed below it,
+    # which would repeat the parse inside every field reference.
+    return lines.where(is_body()).select(*keep, F.inline(F.array(parsed)))
 
 
 def field_count(line: Column) -> Column:
@@ -81,7 +83,8 @@ def validate_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     text_schema = ", ".join(f"f{i} string" for i in range(n))
     body = lines.where(is_body()).withColumn("_text", line_text("line"))
     fields = F.from_csv(F.col("_text"), text_schema, {"mode": "PERMISSIVE"})
-    body = body.withColumn("_fields", fields)
+    # Parsed once per line (see parse_lines).
+    body = body.select("*", F.inline(F.array(F.struct(fields.alias("_fields")))))
     problems = []
     for i, (_, dtype) in enumerate(spec.columns):
         v = F.col(f"_fields.f{i}")

@@ -363,8 +363,61 @@ PREVIEW_ROWS = (
 )
 
 
+_COLUMNS = (
+    ("SK_ID_CURR", "int"), ("TARGET", "int"), ("NAME_CONTRACT_TYPE", "string"), ("CODE_GENDER", "string"),
+    ("FLAG_OWN_CAR", "string"), ("FLAG_OWN_REALTY", "string"), ("CNT_CHILDREN", "int"),
+    ("AMT_INCOME_TOTAL", "double"), ("AMT_CREDIT", "double"), ("AMT_ANNUITY", "double"),
+    ("AMT_GOODS_PRICE", "double"), ("NAME_TYPE_SUITE", "string"), ("NAME_INCOME_TYPE", "string"),
+    ("NAME_EDUCATION_TYPE", "string"), ("NAME_FAMILY_STATUS", "string"), ("NAME_HOUSING_TYPE", "string"),
+    ("DAYS_BIRTH", "int"), ("DAYS_EMPLOYED", "int"), ("OCCUPATION_TYPE", "string"), ("CNT_FAM_MEMBERS", "int"),
+    ("REGION_RATING_CLIENT", "int"), ("EXT_SOURCE_1", "double"), ("EXT_SOURCE_2", "double"),
+    ("EXT_SOURCE_3", "double"),
+)
+
+
+def _summary_row(c: str, t: str) -> str:
+    if t == "string":
+        return (
+            f"SELECT '{c}' AS column_name, count({c}) AS value_count, CAST(NULL AS DOUBLE) AS mean, "
+            "CAST(NULL AS DOUBLE) AS stddev, CAST(NULL AS DOUBLE) AS min_number, CAST(NULL AS DOUBLE) AS max_number, "
+            f"min({c}) AS min_text, max({c}) AS max_text FROM applications"
+        )
+    x = f"CAST({c} AS DOUBLE)"
+    return (
+        f"SELECT '{c}' AS column_name, count({c}) AS value_count, avg({x}) AS mean, stddev_samp({x}) AS stddev, "
+        f"min({x}) AS min_number, max({x}) AS max_number, CAST(NULL AS VARCHAR) AS min_text, "
+        f"CAST(NULL AS VARCHAR) AS max_text FROM applications"
+    )
+
+
+# Count, mean, sample stddev, min and max of every raw column, one row per column.
+SUMMARY_STATS = " UNION ALL ".join(_summary_row(c, t) for c, t in _COLUMNS)
+
+# Deduplicated rows with only the categorical gaps filled.
+IMPUTE_MODE = (
+    f"WITH unique_rows AS ({UNIQUE_ROWS}), fits AS ({FITS}) SELECT "
+    + ", ".join(f"coalesce(u.{c}, f.{c}) AS {c}" if t == "string" and c not in ("SK_ID_CURR", "TARGET") else f"u.{c}"
+                for c, t in _COLUMNS)
+    + " FROM unique_rows u, fits f"
+)
+
+# Deduplicated rows with only the numeric gaps filled.
+IMPUTE_MEDIAN = (
+    f"WITH unique_rows AS ({UNIQUE_ROWS}), fits AS ({FITS}) SELECT "
+    + ", ".join(
+        f"u.{c}" if t == "string" or c in ("SK_ID_CURR", "TARGET")
+        else (_fill_int(c) if t == "int" else _fill_double(c))
+        for c, t in _COLUMNS
+    )
+    + " FROM unique_rows u, fits f"
+)
+
+
 # Job name in ratecraft.plans.loans -> its reference SQL.
 REFERENCE_SQL = {
+    "summary_stats": SUMMARY_STATS,
+    "impute_mode": IMPUTE_MODE,
+    "impute_median": IMPUTE_MEDIAN,
     "schema_profile": SCHEMA_PROFILE,
     "row_count": ROW_COUNT,
     "distinct_row_count": DISTINCT_ROW_COUNT,

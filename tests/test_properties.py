@@ -137,3 +137,41 @@ def test_clean_without_storage_is_lazy_and_equal(spark, odd):
     stored = loans.cleaned(spark, odd)
     in_memory = cleaning.clean(raw, spec)
     assert _rows(stored) == _rows(in_memory)
+
+
+def test_approx_report_within_its_allowance(spark, odd):
+    spec = loans.load_spec(spark, odd)
+    exact = {(r["dimension"], r["value"]): r for r in loans.full_report(spark, odd).collect()}
+    approx = {(r["dimension"], r["value"]): r for r in loans.full_report_approx(spark, odd).collect()}
+    unique = dedup.deduplicate(loans.load_applications(spark, odd))
+    n = unique.count()
+    missing = unique.agg(
+        *[
+            F.count_if(F.col(c).isNull() | (F.isnan(c) if t == "double" else F.lit(False))).alias(c)
+            for c, t in unique.dtypes
+        ]
+    ).first()
+    sources = {"income_category": "AMT_INCOME_TOTAL", "credit_category": "AMT_CREDIT",
+               "annuity_range": "AMT_ANNUITY", "goods_price_category": "AMT_GOODS_PRICE",
+               "age_group": "DAYS_BIRTH", "employment_category": "DAYS_EMPLOYED"}
+    for dim in spec.report_dimensions():
+        mine = {k: v for k, v in approx.items() if k[0] == dim}
+        theirs = {k: v for k, v in exact.items() if k[0] == dim}
+        assert sum(r["total_count"] for r in mine.values()) == n
+        if dim in spec.categorical:
+            assert mine == theirs
+            continue
+        allowance = missing[sources.get(dim, dim)]
+        for key in set(mine) | set(theirs):
+            a, b = mine.get(key), theirs.get(key)
+            for m in ("target_0_count", "target_1_count", "total_count"):
+                assert abs((a[m] if a else 0) - (b[m] if b else 0)) <= allowance, (key, m)
+
+
+def test_approx_clean_keeps_everything_but_numeric_fills(spark, odd):
+    spec = loans.load_spec(spark, odd)
+    exact = loans.clean_table(spark, odd)
+    approx = loans.clean_table_approx(spark, odd)
+    keep = [spec.id_column, spec.label, *spec.categorical]
+    assert _rows(exact.select(*keep)) == _rows(approx.select(*keep))
+    assert approx.count() == exact.count()

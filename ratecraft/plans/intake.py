@@ -33,10 +33,15 @@ def typed_scan(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame
     return read_csv(spark, location, spec.schema())
 
 
+def land(spark: SparkSession, location: str, spec: TableSpec, out: str) -> DataFrame:
+    """Parse the delivered files once into a typed Parquet table under ``out``/typed."""
+    return _write(typed_scan(spark, location, spec), f"{out}/typed")
+
+
 def load_profile(spark: SparkSession, location: str, spec: TableSpec, out: str) -> DataFrame:
     """Read the files, write a 20-row preview, the schema, a per-column summary and a
     duplicate audit under ``out``; return the audit (total, distinct, surplus copies)."""
-    raw = typed_scan(spark, location, spec)
+    raw = land(spark, location, spec, out)
     _write(profile.preview(raw, 20), f"{out}/preview")
     _write(profile.schema_profile(raw), f"{out}/schema")
     _write(profile.summarize(raw), f"{out}/summary")
@@ -49,8 +54,7 @@ def clean_publish(spark: SparkSession, location: str, spec: TableSpec, out: str)
     NULL counts per feature are written before and after filling. The cleaned rows
     are published as the view credit_data and returned.
     """
-    raw = typed_scan(spark, location, spec)
-    unique = _write(dedup.deduplicate(raw), f"{out}/unique")
+    unique = _write(dedup.deduplicate(typed_scan(spark, location, spec)), f"{out}/unique")
     _write(profile.null_counts(unique, spec.features), f"{out}/null_counts_before")
     cleaned = _write(apply_fills(unique, fit(unique, spec)), f"{out}/cleaned")
     _write(profile.null_counts(cleaned, spec.features), f"{out}/null_counts_after")

@@ -122,27 +122,29 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
     One row per file_name with two or more deliveries: deliveries, first_arrived_at,
     last_arrived_at and identical (same number of lines and the same text at every
-    line_no, byte for byte). Deliveries are compared line number by line number, so
-    no group ever holds a whole file.
+    line_no, byte for byte). Per (file_name, line_no) the deliveries agree exactly when
+    every delivery has that line (its row count equals the number of deliveries) and
+    the smallest and largest text are equal, so only mergeable aggregates are needed
+    and no group ever holds a whole file.
     """
+    per_delivery = lines.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("_lines"))
     per_file = (
-        lines.groupBy("file_name")
+        per_delivery.groupBy("file_name")
         .agg(
-            F.countDistinct("arrived_at").alias("deliveries"),
+            F.count(F.lit(1)).alias("deliveries"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
         )
         .where(F.col("deliveries") >= 2)
     )
-    per_line = (
-        lines.join(per_file.select("file_name", "deliveries"), "file_name", "left_semi")
-        .groupBy("file_name", "line_no")
-        .agg(F.countDistinct("line").alias("variants"), F.countDistinct("arrived_at").alias("present_in"))
+    per_line = lines.join(per_file.select("file_name"), "file_name", "left_semi")
+    line_checks = per_line.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("line").alias("lo"), F.max("line").alias("hi")
     )
     differs = (
-        per_line.join(per_file.select("file_name", "deliveries"), "file_name")
+        line_checks.join(per_file.select("file_name", "deliveries"), "file_name")
         .groupBy("file_name")
-        .agg(F.max((F.col("variants") > 1) | (F.col("present_in") < F.col("deliveries"))).alias("_differs"))
+        .agg(F.max((F.col("copies") < F.col("deliveries")) | (F.col("lo") != F.col("hi"))).alias("_differs"))
     )
     return per_file.join(differs, "file_name", "left").select(
         "file_name",

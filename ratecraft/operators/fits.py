@@ -189,13 +189,15 @@ def lower_medians(
     finite = ~F.col("v").isin(float("inf"), float("-inf"))
     stats = long.groupBy("column_name").agg(
         F.sum("w").alias("n"),
+        F.count(F.lit(1)).alias("rows"),
         F.min(F.when(finite, F.col("v"))).alias("flo"),
         F.max(F.when(finite, F.col("v"))).alias("fhi"),
     ).collect()
     counts = {r["column_name"]: r["n"] for r in stats}
-    # Per column: wanted rank within the candidates, candidate range, bucket range, candidate count.
+    # Per column: wanted rank within the candidates, candidate range, bucket range, and the
+    # number of candidate input rows (what a task holding them would hold).
     states = {
-        r["column_name"]: ((r["n"] + 1) // 2, float("-inf"), float("inf"), r["flo"], r["fhi"], r["n"])
+        r["column_name"]: ((r["n"] + 1) // 2, float("-inf"), float("inf"), r["flo"], r["fhi"], r["rows"])
         for r in stats
     }
     done: dict[str, float] = {}
@@ -210,12 +212,13 @@ def lower_medians(
             "column_name", _bucket(F.col("v"), F.col("blo"), F.col("bhi"), buckets).alias("b")
         ).agg(
             F.sum("w").alias("cnt"),
+            F.count(F.lit(1)).alias("rows"),
             F.min("v").alias("vlo"),
             F.max("v").alias("vhi"),
             F.first("k").alias("k"),
         )
         chosen = _crossing(hist, "b").select(
-            "column_name", (F.col("k") - (F.col("cum") - F.col("cnt"))).alias("k_next"), "vlo", "vhi", "cnt"
+            "column_name", (F.col("k") - (F.col("cum") - F.col("cnt"))).alias("k_next"), "vlo", "vhi", "rows"
         ).collect()
         for r in chosen:
             c = r["column_name"]
@@ -223,7 +226,7 @@ def lower_medians(
             if r["vlo"] == r["vhi"]:
                 done[c] = r["vlo"]
             else:
-                states[c] = (r["k_next"], r["vlo"], r["vhi"], r["vlo"], r["vhi"], r["cnt"])
+                states[c] = (r["k_next"], r["vlo"], r["vhi"], r["vlo"], r["vhi"], r["rows"])
     if states:
         exact = (
             long.join(F.broadcast(_state_frame(spark, states)), "column_name")

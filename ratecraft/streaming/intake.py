@@ -131,17 +131,19 @@ def start_credit_report(
     """Keep the full default-rate report current; publishes ``out``.
 
     State: the distinct rows seen (to judge duplicates) and per-value class counts of
-    the report's source columns. Each trigger refits modes and medians from the counts
-    and rebuilds the report from them, so fills always reflect every row seen.
+    the report's source columns. Each trigger writes the counts (``out``-counts),
+    refits modes and medians from them and rebuilds the report, so fills always
+    reflect every row seen.
     """
 
+    counts_path = f"{out.rstrip('/')}-counts"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The refit runs several small jobs over the batch; keep it for their duration.
-        batch.persist()
-        try:
-            _overwrite(report_from_counts(batch, spec), out)
-        finally:
-            batch.unpersist()
+        # The refit runs several jobs; they read the written counts table, not the
+        # streaming plan, which each of them would otherwise run again.
+        _overwrite(batch, counts_path)
+        counts = batch.sparkSession.read.parquet(counts_path)
+        _overwrite(report_from_counts(counts, spec), out)
 
     counts = value_class_counts(unique_rows(lines, spec), spec)
     return _start(counts, publish, checkpoint, "credit_report", available_now)

@@ -277,9 +277,3 @@ def medians(
         .orderBy("_pos")
         .drop("_pos")
     )
-
-
-def as_one_row(long_fit: DataFrame, value_col: str, cols: Sequence[str]) -> DataFrame:
-    """Pivot a per-column fit into one row with a column per name (NULL when missing)."""
-    cols = list(cols)
-    return long_fit.groupBy().pivot("column_name", cols).agg(F.first(value_col))

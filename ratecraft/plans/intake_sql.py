@@ -1,4 +1,4 @@
-"""Reference SQL for the line-feed jobs in :mod:`ratecraft.plans.intake`, for DuckDB.
+"""Expected-result SQL for the line-feed jobs in :mod:`ratecraft.plans.intake`, for DuckDB.
 
 Written over a view named ``application_csv``. A redelivery is judged by
 comparing each delivery's whole content (its lines joined in line order).
@@ -16,4 +16,4 @@ SELECT file_name, count(*) AS deliveries, min(arrived_at) AS first_arrived_at,
 FROM delivery GROUP BY file_name HAVING count(*) >= 2
 """
 
-REFERENCE_SQL = {"redelivered": REDELIVERED_FILES}
+EXPECTED_SQL = {"redelivered": REDELIVERED_FILES}

@@ -1,4 +1,4 @@
-"""Reference SQL for the loan analysis, written by hand for DuckDB.
+"""Expected-result SQL for the loan analysis, written by hand for DuckDB.
 
 Each constant states in plain SQL what the job of the same name in
 :mod:`ratecraft.plans.loans` returns, over views named ``applications``,
@@ -413,8 +413,8 @@ IMPUTE_MEDIAN = (
 )
 
 
-# Job name in ratecraft.plans.loans -> its reference SQL.
-REFERENCE_SQL = {
+# Job name in ratecraft.plans.loans -> the SQL stating its result.
+EXPECTED_SQL = {
     "summary_stats": SUMMARY_STATS,
     "impute_mode": IMPUTE_MODE,
     "impute_median": IMPUTE_MEDIAN,

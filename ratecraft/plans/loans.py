@@ -37,7 +37,7 @@ RANGES = (
 VIEW_NAME = "credit_data"
 # The default-share chart compares applicants with and without a car.
 CAR_LABELS = (("Y", "With Car"), ("N", "Without Car"))
-# Relative rank error of the sketch median, as the original notebook fits it.
+# Relative rank error of the sketch median used by the quick cleaning variant.
 APPROX_RELATIVE_ERROR = 0.01
 
 _specs: dict[str, TableSpec] = {}
@@ -412,7 +412,7 @@ def full_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_report_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The full report on rows cleaned with sketch medians, as the notebook ran it."""
+    """The full report on rows cleaned with sketch medians (1% rank error), the quick variant."""
     spec = load_spec(spark, folder)
     return outcomes.report(
         analysed(spark, folder, APPROX_RELATIVE_ERROR), spec.report_dimensions(), spec.label

@@ -1,4 +1,4 @@
-"""Every loan job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every loan job with expected-result SQL gives the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 from compare import duckdb_rows, same_rows
 from ratecraft.plans import loan_sql, loans
 
-NAMES = sorted(loan_sql.REFERENCE_SQL)
+NAMES = sorted(loan_sql.EXPECTED_SQL)
 ORDERED = {"preview_rows"}
 
 
@@ -16,7 +16,7 @@ ORDERED = {"preview_rows"}
 def test_matches_duckdb(spark, name, folder_name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
     df = getattr(loans, name)(spark, folder)
-    cols, expected = duckdb_rows(folder, loan_sql.REFERENCE_SQL[name])
+    cols, expected = duckdb_rows(folder, loan_sql.EXPECTED_SQL[name])
     assert list(df.columns) == cols
     ok, msg = same_rows([tuple(r) for r in df.collect()], expected, ordered=name in ORDERED)
     assert ok, msg

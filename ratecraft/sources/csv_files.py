@@ -30,3 +30,19 @@ def read_csv(spark: SparkSession, uri: str, schema: T.StructType, recursive: boo
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     return reader.csv(uri)
+
+
+def write_csv(df: DataFrame, uri: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV files with a header line under ``uri``.
+
+    Fields holding commas or quotes are quoted; NULL is written as an empty field,
+    and white space around text is kept (Spark's writer trims it by default), so
+    :func:`read_csv` with the same schema reads the rows back.
+    """
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(uri)
+    )

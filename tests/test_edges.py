@@ -181,3 +181,15 @@ def test_ordered_breakdowns(spark, sf001):
 
 def test_data_folder_is_given(spark):
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_csv_round_trip(spark, odd, tmp_path):
+    from ratecraft.sources.csv_files import write_csv
+
+    spec = loans.load_spec(spark, odd)
+    cleaned = loans.cleaned(spark, odd)
+    target = f"file://{tmp_path}/cleaned-csv"
+    write_csv(cleaned, target)
+    back = read_csv(spark, target, spec.schema())
+    assert back.dtypes == cleaned.dtypes
+    assert back.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back).count() == 0

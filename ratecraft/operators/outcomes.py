@@ -155,3 +155,28 @@ def normalized_stack(df: DataFrame, by: str, label: str) -> DataFrame:
         F.try_divide(F.col("target_0_count") * F.lit(100.0), labelled).alias("pct_no_default"),
         F.try_divide(F.col("target_1_count") * F.lit(100.0), labelled).alias("pct_default"),
     ).orderBy(by)
+
+
+def information_value(report_rows: DataFrame) -> DataFrame:
+    """Weight of evidence per segment and information value per dimension.
+
+    From report rows (dimension, value, target_0_count, target_1_count, ...): each
+    value's share of the dimension's label-0 rows and of its label-1 rows,
+    woe = ln(share_0 / share_1) (NULL when either share is 0), iv_part =
+    (share_0 - share_1) * woe, and information_value, the sum of iv_part over the
+    dimension. The input is already aggregated, so the per-dimension window holds
+    one row per distinct value.
+    """
+    per_dim = Window.partitionBy("dimension")
+    share_0 = F.try_divide(F.col("target_0_count"), F.sum("target_0_count").over(per_dim))
+    share_1 = F.try_divide(F.col("target_1_count"), F.sum("target_1_count").over(per_dim))
+    with_shares = report_rows.select(
+        "dimension", "value", "target_0_count", "target_1_count",
+        share_0.alias("_s0"), share_1.alias("_s1"),
+    )
+    woe = F.when((F.col("_s0") > 0) & (F.col("_s1") > 0), F.log(F.col("_s0") / F.col("_s1")))
+    parts = with_shares.withColumn("woe", woe).withColumn("iv_part", (F.col("_s0") - F.col("_s1")) * F.col("woe"))
+    return parts.select(
+        "dimension", "value", "target_0_count", "target_1_count", "woe", "iv_part",
+        F.sum("iv_part").over(per_dim).alias("information_value"),
+    )

@@ -413,8 +413,30 @@ IMPUTE_MEDIAN = (
 )
 
 
+# Weight of evidence per report segment and information value per dimension.
+SEGMENT_INFORMATION_VALUE = f"""
+WITH report AS ({FULL_REPORT}),
+shares AS (
+  SELECT dimension, value, target_0_count, target_1_count,
+         CASE WHEN sum(target_0_count) OVER d = 0 THEN NULL
+              ELSE target_0_count / sum(target_0_count) OVER d END AS s0,
+         CASE WHEN sum(target_1_count) OVER d = 0 THEN NULL
+              ELSE target_1_count / sum(target_1_count) OVER d END AS s1
+  FROM report WINDOW d AS (PARTITION BY dimension)
+),
+parts AS (
+  SELECT dimension, value, target_0_count, target_1_count,
+         CASE WHEN s0 > 0 AND s1 > 0 THEN ln(s0 / s1) END AS woe, s0, s1
+  FROM shares
+)
+SELECT dimension, value, target_0_count, target_1_count, woe, (s0 - s1) * woe AS iv_part,
+       sum((s0 - s1) * woe) OVER (PARTITION BY dimension) AS information_value
+FROM parts
+"""
+
 # Job name in ratecraft.plans.loans -> the SQL stating its result.
 EXPECTED_SQL = {
+    "segment_information_value": SEGMENT_INFORMATION_VALUE,
     "summary_stats": SUMMARY_STATS,
     "impute_mode": IMPUTE_MODE,
     "impute_median": IMPUTE_MEDIAN,

@@ -419,6 +419,16 @@ def full_report_approx(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def segment_information_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of evidence of every report segment and information value of each dimension.
+
+    How strongly each segmentation of the cleaned applications separates defaulters
+    from the rest: a dimension with information value above about 0.1 is a useful
+    predictor of default.
+    """
+    return outcomes.information_value(full_report(spark, folder))
+
+
 # ---------------------------------------------------------------- chart tables
 
 

@@ -22,6 +22,7 @@ from ratecraft.sources.csv_lines import LINE_SCHEMA, drop_date, is_body, parse_l
 from ratecraft.spec import TableSpec
 
 LATE_AFTER_DAYS = 2
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -50,7 +51,20 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _start(result: DataFrame, publish, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(
+    result: DataFrame,
+    publish,
+    checkpoint: str,
+    name: str,
+    available_now: bool,
+    shuffle_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a complete-mode query publishing through ``publish``.
+
+    ``shuffle_partitions`` sets the number of state-store partitions (and of shuffle
+    partitions inside each trigger) for this query only; Spark fixes it when the query
+    first starts and keeps it in the checkpoint.
+    """
     writer = (
         result.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -58,7 +72,15 @@ def _start(result: DataFrame, publish, checkpoint: str, name: str, available_now
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if shuffle_partitions is None:
+        return writer.start()
+    conf = result.sparkSession.conf
+    previous = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(shuffle_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 # ---------------------------------------------------------------- intake by drop date
@@ -92,14 +114,18 @@ def intake_by_drop_date(per_delivery: DataFrame) -> DataFrame:
 
 
 def start_intake_by_drop_date(
-    lines: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count deliveries, files and lines per drop date; publishes ``out``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _overwrite(intake_by_drop_date(batch), out)
 
-    return _start(deliveries(lines), publish, checkpoint, "intake_by_drop_date", available_now)
+    return _start(deliveries(lines), publish, checkpoint, "intake_by_drop_date", available_now, shuffle_partitions)
 
 
 # ---------------------------------------------------------------- running rate by contract type
@@ -112,6 +138,7 @@ def start_rate_by(
     out: str,
     checkpoint: str,
     available_now: bool = True,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running default counts and rates per value of ``by`` over distinct rows; publishes ``out``."""
 
@@ -119,14 +146,19 @@ def start_rate_by(
         _overwrite(with_rates(batch), out)
 
     counts = unique_rows(lines, spec).groupBy(by).agg(*outcome_counts(spec.label))
-    return _start(counts, publish, checkpoint, f"rate_by_{by.lower()}", available_now)
+    return _start(counts, publish, checkpoint, f"rate_by_{by.lower()}", available_now, shuffle_partitions)
 
 
 # ---------------------------------------------------------------- the full report, kept current
 
 
 def start_credit_report(
-    lines: DataFrame, spec: TableSpec, out: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    spec: TableSpec,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the full default-rate report current; publishes ``out``.
 
@@ -146,7 +178,7 @@ def start_credit_report(
         _overwrite(report_from_counts(counts, spec), out)
 
     counts = value_class_counts(unique_rows(lines, spec), spec)
-    return _start(counts, publish, checkpoint, "credit_report", available_now)
+    return _start(counts, publish, checkpoint, "credit_report", available_now, shuffle_partitions)
 
 
 def read_result(spark: SparkSession, out: str) -> DataFrame:

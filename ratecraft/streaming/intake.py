@@ -169,12 +169,14 @@ def start_credit_report(
     """
 
     counts_path = f"{out.rstrip('/')}-counts"
+    session = lines.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The refit runs several jobs; they read the written counts table, not the
-        # streaming plan, which each of them would otherwise run again.
+        # streaming plan, which each of them would otherwise run again, and they run in
+        # the caller's session, where adaptive execution sizes their shuffles.
         _overwrite(batch, counts_path)
-        counts = batch.sparkSession.read.parquet(counts_path)
+        counts = session.read.parquet(counts_path)
         _overwrite(report_from_counts(counts, spec), out)
 
     counts = value_class_counts(unique_rows(lines, spec), spec)

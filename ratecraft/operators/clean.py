@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import nan_to_null
 from ratecraft.operators.dedup import deduplicate
-from ratecraft.operators.fits import medians, modes
+from ratecraft.operators.fits import lower_medians, medians, modes, numeric_long, numeric_stats
 from ratecraft.spec import TableSpec
 
 
@@ -40,8 +40,21 @@ def fit_medians(df: DataFrame, cols: Sequence[str], relative_error: float = 0.0)
 
 
 def fit(df: DataFrame, spec: TableSpec, relative_error: float = 0.0) -> Fills:
-    """Fit every fill on ``df``: modes of categorical and medians of numeric columns."""
-    return Fills(fit_modes(df, spec.categorical), fit_medians(df, spec.numeric, relative_error))
+    """Fit every fill on ``df``: modes of categorical and medians of numeric columns.
+
+    For exact medians the modes and the medians' first counting pass are one job (a
+    union of the two small aggregates); the median refinement continues from there.
+    """
+    if relative_error != 0 or not spec.categorical or not spec.numeric:
+        return Fills(fit_modes(df, spec.categorical), fit_medians(df, spec.numeric, relative_error))
+    long = numeric_long(df, spec.numeric)
+    first = modes(df, spec.categorical).unionByName(numeric_stats(long), allowMissingColumns=True).collect()
+    mode_rows = [r for r in first if r["column_name"] in set(spec.categorical) and r["n"] is None]
+    stat_rows = [r for r in first if r["n"] is not None]
+    fitted = lower_medians(long, stats=stat_rows).collect()
+    numeric = {c: None for c in spec.numeric}
+    numeric.update({r["column_name"]: r["median_value"] for r in fitted})
+    return Fills({r["column_name"]: r["mode_value"] for r in mode_rows}, numeric)
 
 
 def _fill(c: str, dtype: str, value, numeric: bool) -> Column:

@@ -167,15 +167,32 @@ def _state_frame(spark: SparkSession, states: dict) -> DataFrame:
     )
 
 
+def numeric_stats(long: DataFrame) -> DataFrame:
+    """Per column of long-form (column_name, v, w) input: n (total weight), rows, and the
+    smallest and largest finite values (flo, fhi)."""
+    finite = ~F.col("v").isin(float("inf"), float("-inf"))
+    return long.groupBy("column_name").agg(
+        F.sum("w").alias("n"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min(F.when(finite, F.col("v"))).alias("flo"),
+        F.max(F.when(finite, F.col("v"))).alias("fhi"),
+    )
+
+
 def lower_medians(
-    long: DataFrame, levels: int = LEVELS, buckets: int = BUCKETS, exact_limit: int = EXACT_LIMIT
+    long: DataFrame,
+    levels: int = LEVELS,
+    buckets: int = BUCKETS,
+    exact_limit: int = EXACT_LIMIT,
+    stats: list | None = None,
 ) -> DataFrame:
     """Exact lower median per column of long-form (column_name, v, w) input.
 
     Of a column's n values (w copies of each v) sorted ascending, the one at position
     ceil(n/2). Returns a small frame: column_name, median_value, value_count (n).
 
-    A first job counts each column's values. A column with at most ``exact_limit``
+    A first job counts each column's values (or ``stats``, rows of
+    :func:`numeric_stats` already collected, are used). A column with at most ``exact_limit``
     candidate values is resolved by a running count over its distinct values in
     order (a window per column of bounded size). Larger columns are first narrowed
     by bucket refinement: each level is one job that histograms a column's candidates
@@ -186,13 +203,8 @@ def lower_medians(
     holds more than ``exact_limit`` values of a column.
     """
     spark = long.sparkSession
-    finite = ~F.col("v").isin(float("inf"), float("-inf"))
-    stats = long.groupBy("column_name").agg(
-        F.sum("w").alias("n"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.when(finite, F.col("v"))).alias("flo"),
-        F.max(F.when(finite, F.col("v"))).alias("fhi"),
-    ).collect()
+    if stats is None:
+        stats = numeric_stats(long).collect()
     counts = {r["column_name"]: r["n"] for r in stats}
     # Per column: wanted rank within the candidates, candidate range, bucket range, and the
     # number of candidate input rows (what a task holding them would hold).

@@ -10,8 +10,6 @@ its file name and arrival time) serves validation and redelivery checks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from ratecraft.operators import dedup, outcomes, profile
 from ratecraft.operators.clean import apply_fills, fit
 from ratecraft.plans import loans
@@ -19,13 +17,13 @@ from ratecraft.session import scratch_folder
 from ratecraft.sources.csv_files import read_csv
 from ratecraft.sources.csv_lines import redelivered_files, split_good_bad
 from ratecraft.sources.tables import read_table
-from ratecraft.sources.views import register
+from ratecraft.sources.views import register, write_table
 from ratecraft.spec import TableSpec
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a result table into the job's output folder (a new path) and read it back."""
+    return write_table(df, path)
 
 
 def typed_scan(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Publishing frames as session views for SQL, and writing result tables."""
+"""Publishing frames: session views for SQL, written tables and versioned results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
 
 def register(df: DataFrame, name: str) -> DataFrame:
@@ -11,6 +16,42 @@ def register(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path``."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (which must not exist yet) and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number -> path of a completely written version folder under ``root``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    if not fs.exists(path):
+        return found
+    for status in fs.listStatus(path):
+        match = _VERSION.match(status.getPath().getName())
+        if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.setdefault(int(match.group(1)), status.getPath().toString())
+    return found
+
+
+def publish_version(df: DataFrame, root: str, version: int) -> str:
+    """Publish ``df`` as version ``version`` under ``root`` without replacing anything.
+
+    The data goes to a new folder v=<version>-<id>; a version written again (a batch
+    run again after a stop) holds the same rows, so readers may take either copy.
+    Returns the new folder's path.
+    """
+    path = f"{root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest completely written version under ``root``."""
+    versions = _complete_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no published version under {root}")
+    return spark.read.parquet(versions[max(versions)])

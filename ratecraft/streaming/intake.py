@@ -4,9 +4,9 @@ The feed has the columns of :data:`ratecraft.sources.csv_lines.LINE_SCHEMA`
 (line_id, file_name, arrived_at, line_no, line) and arrives as Parquet files in
 a landing folder, each delivery whole. Every job keeps its progress and state
 in a checkpoint folder, so a stopped job restarts where it left off, and
-publishes its result with ``foreachBatch`` by overwriting an output table: a
-batch replayed after a failure rewrites the same result, so nothing is lost or
-counted twice. Nothing is dropped for lateness (no watermark): late files
+publishes each trigger's result with ``foreachBatch`` as a new version folder
+under its output folder, replacing nothing: a batch replayed after a failure
+writes the same version again, so nothing is lost or counted twice. Nothing is dropped for lateness (no watermark): late files
 update the groups they belong to.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratecraft.operators.outcomes import outcome_counts, with_rates
 from ratecraft.operators.rollup import report_from_counts, value_class_counts
 from ratecraft.sources.csv_lines import LINE_SCHEMA, drop_date, is_body, parse_lines
+from ratecraft.sources.views import publish_version, read_latest
 from ratecraft.spec import TableSpec
 
 LATE_AFTER_DAYS = 2
@@ -47,10 +48,6 @@ def unique_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return _normalized(parse_lines(lines, spec.schema())).dropDuplicates()
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def _start(
     result: DataFrame,
     publish,
@@ -120,10 +117,10 @@ def start_intake_by_drop_date(
     available_now: bool = True,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Count deliveries, files and lines per drop date; publishes ``out``."""
+    """Count deliveries, files and lines per drop date; publishes versions under ``out``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(intake_by_drop_date(batch), out)
+        publish_version(intake_by_drop_date(batch), out, batch_id)
 
     return _start(deliveries(lines), publish, checkpoint, "intake_by_drop_date", available_now, shuffle_partitions)
 
@@ -143,7 +140,7 @@ def start_rate_by(
     """Running default counts and rates per value of ``by`` over distinct rows; publishes ``out``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(with_rates(batch), out)
+        publish_version(with_rates(batch), out, batch_id)
 
     counts = unique_rows(lines, spec).groupBy(by).agg(*outcome_counts(spec.label))
     return _start(counts, publish, checkpoint, f"rate_by_{by.lower()}", available_now, shuffle_partitions)
@@ -175,9 +172,8 @@ def start_credit_report(
         # The refit runs several jobs; they read the written counts table, not the
         # streaming plan, which each of them would otherwise run again, and they run in
         # the caller's session, where adaptive execution sizes their shuffles.
-        _overwrite(batch, counts_path)
-        counts = session.read.parquet(counts_path)
-        _overwrite(report_from_counts(counts, spec), out)
+        counts = session.read.parquet(publish_version(batch, counts_path, batch_id))
+        publish_version(report_from_counts(counts, spec), out, batch_id)
 
     counts = value_class_counts(unique_rows(lines, spec), spec)
     return _start(counts, publish, checkpoint, "credit_report", available_now, shuffle_partitions)
@@ -185,4 +181,4 @@ def start_credit_report(
 
 def read_result(spark: SparkSession, out: str) -> DataFrame:
     """The latest published result of a streaming job."""
-    return spark.read.parquet(out)
+    return read_latest(spark, out)

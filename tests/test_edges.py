@@ -14,6 +14,7 @@ from ratecraft.sources.csv_files import read_csv
 from ratecraft.sources.csv_lines import parse_lines, split_good_bad
 from ratecraft.spec import TableSpec
 
+# Deliberately malformed CSV lines, made up for the test.
 DIRTY_LINES = ["z,y,x", "1,a,1.5", "2.0,b,2", "3,,NaN", '4,"",oops', "5,NA", "6,c,1,extra", "", "7, ,3"]
 DIRTY_EXPECTED = [
     (1, "a", 1.5),

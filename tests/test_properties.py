@@ -175,3 +175,33 @@ def test_approx_clean_keeps_everything_but_numeric_fills(spark, odd):
     keep = [spec.id_column, spec.label, *spec.categorical]
     assert _rows(exact.select(*keep)) == _rows(approx.select(*keep))
     assert approx.count() == exact.count()
+
+
+def test_lower_medians_match_brute_force(spark):
+    import random
+
+    from ratecraft.operators.fits import lower_medians
+
+    rng = random.Random(7)
+    rows, values = [], {}
+    makers = {
+        "small_ints": lambda: float(rng.randint(0, 5)),
+        "extremes": lambda: rng.choice([1e308, -1e308, 0.0, 1.5, -2.5, float("inf"), float("-inf")]),
+        "wide": lambda: rng.gauss(0, 1) * 10 ** rng.randint(0, 12),
+        "only_infinite": lambda: rng.choice([float("inf"), float("-inf")]),
+        "unit": lambda: rng.random(),
+        "one_value": lambda: 42.0,
+    }
+    for name, make in makers.items():
+        vals = []
+        for _ in range(rng.randint(1, 2000)):
+            v, w = make(), rng.randint(1, 3)
+            rows.append((name, v, w))
+            vals += [v] * w
+        values[name] = sorted(vals)
+    long = spark.createDataFrame(rows, "column_name string, v double, w bigint")
+    expected = {c: (vals[(len(vals) + 1) // 2 - 1], len(vals)) for c, vals in values.items()}
+    # Tiny buckets and limits force several refinement levels and the exact step.
+    for limit, levels in ((1, 1), (1, 4), (50, 2), (10**9, 1)):
+        got = lower_medians(long, levels=levels, buckets=8, exact_limit=limit).collect()
+        assert {r["column_name"]: (r["median_value"], r["value_count"]) for r in got} == expected

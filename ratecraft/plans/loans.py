@@ -176,8 +176,11 @@ def column_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_medians_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch median of each numeric column (1% rank error): column_name, value_count, median_value."""
     spec = load_spec(spark, folder)
-    return fits.medians(_unique(spark, folder), spec.numeric, APPROX_RELATIVE_ERROR)
+    return fits.medians(_unique(spark, folder), spec.numeric, APPROX_RELATIVE_ERROR).select(
+        "column_name", "value_count", "median_value"
+    )
 
 
 def impute_mode(spark: SparkSession, folder: str) -> DataFrame:

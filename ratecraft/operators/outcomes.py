@@ -180,3 +180,22 @@ def information_value(report_rows: DataFrame) -> DataFrame:
         "dimension", "value", "target_0_count", "target_1_count", "woe", "iv_part",
         F.sum("iv_part").over(per_dim).alias("information_value"),
     )
+
+
+def rate_lift(report_rows: DataFrame) -> DataFrame:
+    """Each segment's label-1 rate and its lift over the rate of its whole dimension.
+
+    From report rows: default_rate = target_1_count / total_count and lift =
+    default_rate / (label-1 rows / all rows of the dimension), NULL when that overall
+    rate is 0. Unrounded doubles; a per-dimension window over aggregated rows.
+    """
+    per_dim = Window.partitionBy("dimension")
+    rate = F.try_divide(F.col("target_1_count"), F.col("total_count"))
+    overall = F.try_divide(F.sum("target_1_count").over(per_dim), F.sum("total_count").over(per_dim))
+    return report_rows.select(
+        "dimension",
+        "value",
+        "total_count",
+        rate.alias("default_rate"),
+        F.when(overall > 0, rate / overall).alias("lift"),
+    )

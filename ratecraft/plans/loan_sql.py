@@ -434,8 +434,19 @@ SELECT dimension, value, target_0_count, target_1_count, woe, (s0 - s1) * woe AS
 FROM parts
 """
 
+# Each report segment's default rate and its lift over the dimension's overall rate.
+DEFAULT_RATE_LIFT = f"""
+WITH report AS ({FULL_REPORT})
+SELECT dimension, value, total_count,
+       target_1_count / total_count AS default_rate,
+       CASE WHEN sum(target_1_count) OVER d = 0 THEN NULL
+            ELSE (target_1_count / total_count) / (sum(target_1_count) OVER d / sum(total_count) OVER d) END AS lift
+FROM report WINDOW d AS (PARTITION BY dimension)
+"""
+
 # Job name in ratecraft.plans.loans -> the SQL stating its result.
 EXPECTED_SQL = {
+    "default_rate_lift": DEFAULT_RATE_LIFT,
     "segment_information_value": SEGMENT_INFORMATION_VALUE,
     "summary_stats": SUMMARY_STATS,
     "impute_mode": IMPUTE_MODE,

@@ -432,6 +432,15 @@ def segment_information_value(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.information_value(full_report(spark, folder))
 
 
+def default_rate_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report segment's default rate and its lift over the overall default rate.
+
+    A lift of 2 means applicants in that segment default twice as often as applicants
+    overall; it ranks segments by relative risk across all 19 dimensions.
+    """
+    return outcomes.rate_lift(full_report(spark, folder))
+
+
 # ---------------------------------------------------------------- chart tables
 
 

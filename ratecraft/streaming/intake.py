@@ -6,8 +6,8 @@ a landing folder, each delivery whole. Every job keeps its progress and state
 in a checkpoint folder, so a stopped job restarts where it left off, and
 publishes each trigger's result with ``foreachBatch`` as a new version folder
 under its output folder, replacing nothing: a batch replayed after a failure
-writes the same version again, so nothing is lost or counted twice. Nothing is dropped for lateness (no watermark): late files
-update the groups they belong to.
+writes the same version again, so nothing is lost or counted twice. Nothing is
+dropped for lateness (no watermark): late files update the groups they belong to.
 """
 
 from __future__ import annotations
@@ -137,7 +137,10 @@ def start_rate_by(
     available_now: bool = True,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Running default counts and rates per value of ``by`` over distinct rows; publishes ``out``."""
+    """Running default counts and rates per value of ``by`` over distinct rows.
+
+    Publishes versions under ``out``.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         publish_version(with_rates(batch), out, batch_id)
@@ -157,7 +160,7 @@ def start_credit_report(
     available_now: bool = True,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the full default-rate report current; publishes ``out``.
+    """Keep the full default-rate report current; publishes versions under ``out``.
 
     State: the distinct rows seen (to judge duplicates) and per-value class counts of
     the report's source columns. Each trigger writes the counts (``out``-counts),

@@ -4,6 +4,8 @@ import csv
 import os
 import re
 
+import pytest
+
 from compare import duckdb_rows, same_rows
 from ratecraft.plans import intake, intake_sql, loans
 from ratecraft.sources.tables import read_table
@@ -35,8 +37,9 @@ def expected_quarantine(rows, types):
     return bad
 
 
-def test_quarantine_matches_plain_python(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_quarantine_matches_plain_python(spark, folder_name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
     spec = loans.load_spec(spark, folder)
     rows = read_table(spark, folder, "application_csv").collect()
     expected = expected_quarantine(rows, [t for _, t in spec.columns])

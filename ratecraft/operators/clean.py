@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import nan_to_null
 from ratecraft.operators.dedup import deduplicate
-from ratecraft.operators.fits import lower_medians, medians, modes, numeric_long, numeric_stats
+from ratecraft.operators.fits import RELATIVE_ERROR, lower_medians, medians, modes, numeric_long, numeric_stats
 from ratecraft.spec import TableSpec
 
 
@@ -33,13 +33,13 @@ def fit_modes(df: DataFrame, cols: Sequence[str]) -> dict:
     return {r["column_name"]: r["mode_value"] for r in modes(df, cols).collect()} if cols else {}
 
 
-def fit_medians(df: DataFrame, cols: Sequence[str], relative_error: float = 0.0) -> dict:
+def fit_medians(df: DataFrame, cols: Sequence[str], relative_error: float = RELATIVE_ERROR) -> dict:
     if not cols:
         return {}
     return {r["column_name"]: r["median_value"] for r in medians(df, cols, relative_error).collect()}
 
 
-def fit(df: DataFrame, spec: TableSpec, relative_error: float = 0.0) -> Fills:
+def fit(df: DataFrame, spec: TableSpec, relative_error: float = RELATIVE_ERROR) -> Fills:
     """Fit every fill on ``df``: modes of categorical and medians of numeric columns.
 
     For exact medians the modes and the medians' first counting pass are one job (a
@@ -96,7 +96,7 @@ def impute_mode(
 def impute_median(
     df: DataFrame,
     spec: TableSpec,
-    relative_error: float = 0.0,
+    relative_error: float = RELATIVE_ERROR,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Deduplicate, then fill numeric gaps with the median (exact lower median when 0)."""
@@ -107,11 +107,13 @@ def impute_median(
 def clean(
     df: DataFrame,
     spec: TableSpec,
-    relative_error: float = 0.0,
+    relative_error: float = RELATIVE_ERROR,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Deduplicate once, fit every fill on the deduplicated rows, then fill.
 
+    ``relative_error`` is the rank error of the median fits (0 for exact lower medians).
+
     ``materialize`` (for instance :func:`ratecraft.session.materialize`) stores the
     deduplicated rows once so that the fit jobs and the final projection read them
     instead of repeating the deduplication. Fits are independent of each other (all

@@ -24,6 +24,9 @@ from ratecraft.functions.columns import nan_to_null
 # Each level narrows a column's candidate range by a factor of BUCKETS.
 BUCKETS = 4096
 LEVELS = 4
+# Default relative rank error of a fitted median: Spark's sketch at 1%; pass 0 for the
+# exact lower median.
+RELATIVE_ERROR = 0.01
 # Most candidate values of one column resolved by a running count in one task;
 # larger columns are narrowed by histogram levels first.
 EXACT_LIMIT = 50_000
@@ -268,7 +271,7 @@ def approx_medians(long: DataFrame, relative_error: float = 0.01) -> DataFrame:
 
 
 def medians(
-    df: DataFrame, cols: Sequence[str], relative_error: float = 0.0
+    df: DataFrame, cols: Sequence[str], relative_error: float = RELATIVE_ERROR
 ) -> DataFrame:
     """Median of each numeric column, NULL and NaN skipped; one row per column in order.
 

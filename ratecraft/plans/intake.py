@@ -54,7 +54,7 @@ def clean_publish(spark: SparkSession, location: str, spec: TableSpec, out: str)
     """
     unique = _write(dedup.deduplicate(typed_scan(spark, location, spec)), f"{out}/unique")
     _write(profile.null_counts(unique, spec.features), f"{out}/null_counts_before")
-    cleaned = _write(apply_fills(unique, fit(unique, spec)), f"{out}/cleaned")
+    cleaned = _write(apply_fills(unique, fit(unique, spec, relative_error=0.0)), f"{out}/cleaned")
     _write(profile.null_counts(cleaned, spec.features), f"{out}/null_counts_after")
     return register(cleaned, loans.VIEW_NAME)
 

@@ -84,15 +84,15 @@ def test_dedup_keeps_rows_sharing_an_id(spark):
 def test_filling_can_make_equal_rows(spark):
     df = spark.createDataFrame([(1, "a"), (1, None)], "y int, s string")
     spec = _small_spec([("y", "int"), ("s", "string")], cat=["s"])
-    rows = [tuple(r) for r in cleaning.clean(df, spec).collect()]
+    rows = [tuple(r) for r in cleaning.clean(df, spec, 0.0).collect()]
     assert rows == [(1, "a"), (1, "a")]
 
 
 def test_nan_and_null(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (float("nan"),), (None,)], "v double")
     assert profile.null_counts(df, ["v"]).first()["v"] == 1
-    assert fits.medians(df, ["v"]).first()["median_value"] == 1.0
-    filled = cleaning.apply_fills(df, cleaning.Fills({}, cleaning.fit_medians(df, ["v"])))
+    assert fits.medians(df, ["v"], 0.0).first()["median_value"] == 1.0
+    filled = cleaning.apply_fills(df, cleaning.Fills({}, cleaning.fit_medians(df, ["v"], 0.0)))
     assert sorted(r["v"] for r in filled.collect()) == [1.0, 1.0, 1.0, 2.0]
 
 
@@ -109,15 +109,15 @@ def test_modes(spark, values, expected):
 def test_all_null_columns_stay(spark):
     df = spark.createDataFrame([(None, None, 1)] * 3, "s string, v double, y int")
     spec = _small_spec([("s", "string"), ("v", "double"), ("y", "int")], cat=["s"], num=["v"])
-    out = cleaning.clean(df, spec)
+    out = cleaning.clean(df, spec, 0.0)
     assert [tuple(r) for r in out.collect()] == [(None, None, 1)]
-    assert fits.medians(df, ["v"]).first()["median_value"] is None
+    assert fits.medians(df, ["v"], 0.0).first()["median_value"] is None
 
 
 def test_even_count_median_is_lower_and_keeps_type(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "n int")
     spec = _small_spec([("n", "int")], num=["n"])
-    out = cleaning.clean(df, spec)
+    out = cleaning.clean(df, spec, 0.0)
     assert dict(out.dtypes)["n"] == "int"
     assert sorted(r["n"] for r in out.collect()) == [1, 2, 2, 3, 4]
 

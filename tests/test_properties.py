@@ -99,7 +99,7 @@ def test_approx_median_rank_bound(spark, sf001):
 def test_exact_medians_agree_with_percentile_disc(spark, odd):
     spec = loans.load_spec(spark, odd)
     unique = dedup.deduplicate(loans.load_applications(spark, odd))
-    mine = {r["column_name"]: r["median_value"] for r in fits.medians(unique, spec.numeric).collect()}
+    mine = {r["column_name"]: r["median_value"] for r in fits.medians(unique, spec.numeric, 0.0).collect()}
     long = fits.numeric_long(unique, spec.numeric)
     theirs = {
         r["column_name"]: r["m"]
@@ -135,7 +135,7 @@ def test_clean_without_storage_is_lazy_and_equal(spark, odd):
     spec = loans.load_spec(spark, odd)
     raw = loans.load_applications(spark, odd)
     stored = loans.cleaned(spark, odd)
-    in_memory = cleaning.clean(raw, spec)
+    in_memory = cleaning.clean(raw, spec, 0.0)
     assert _rows(stored) == _rows(in_memory)
 
 

@@ -64,6 +64,9 @@ class Words:
     end: np.ndarray
     counts: np.ndarray
     offsets: np.ndarray
+    heads: np.ndarray | None = None  # hashes of the words' first bytes, if asked for
+    data: np.ndarray | None = None  # the texts' bytes, one after another
+    places: np.ndarray | None = None  # where each text begins in data, and where the last ends
 
 
 def powers(n: int, base: int) -> np.ndarray:
@@ -73,9 +76,13 @@ def powers(n: int, base: int) -> np.ndarray:
 
 
 class Hasher:
-    """Splits texts into hashed words by a rule; keeps its tables between calls."""
+    """Splits texts into hashed words by a rule; keeps its tables between calls.
 
-    def __init__(self, rule: WordRule) -> None:
+    With ``head``, it also hashes the first ``head`` bytes of each word.
+    """
+
+    def __init__(self, rule: WordRule, head: int = 0) -> None:
+        self.head = head
         self.kept, self.values = rule.tables()
         self.up = powers(SLICE_BYTES, BASE)
         self.down = powers(SLICE_BYTES, pow(BASE, -1, 1 << 64))
@@ -100,23 +107,29 @@ class Hasher:
         after = np.concatenate([inside, [False]])
         begin = np.flatnonzero(after & (~before | edge))
         end = np.flatnonzero(before & (~after | edge))
-        hashes = np.empty(len(begin), np.uint64)
+        hashes = np.empty((2 if self.head else 1, len(begin)), np.uint64)
         done = 0
         while done < len(begin):  # pieces end between words; only a longer word makes a longer piece
             upto = max(done + 1, int(np.searchsorted(end, begin[done] + SLICE_BYTES, "right")))
-            hashes[done:upto] = self.piece(data, begin[done:upto], end[done:upto])
+            hashes[:, done:upto] = self.piece(data, begin[done:upto], end[done:upto])
             done = upto
         offsets = np.searchsorted(begin, places)
         counts = np.diff(offsets)
         text = np.repeat(np.arange(last - first), counts)
-        return Words(first, last, hashes, text, begin - places[text], end - places[text], counts, offsets)
+        heads = hashes[1] if self.head else None
+        begin, end = begin - places[text], end - places[text]
+        return Words(first, last, hashes[0], text, begin, end, counts, offsets, heads, data, places)
 
     def piece(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         start, n = begin[0], end[-1] - begin[0]
         up, down = (self.up, self.down) if n <= SLICE_BYTES else (powers(n, BASE), powers(n, pow(BASE, -1, 1 << 64)))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.values[data[start : end[-1]]] * up[:n], out=sums[1:])
-        return mix((sums[end - start] - sums[begin - start]) * down[begin - start] + (end - begin).astype(np.uint64))
+        ends = [end, np.minimum(end, begin + self.head)] if self.head else [end]
+        return np.stack([
+            mix((sums[upto - start] - sums[begin - start]) * down[begin - start] + (upto - begin).astype(np.uint64))
+            for upto in ends
+        ])
 
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -128,7 +141,7 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def words_udf(result: str, of: Callable[[Words], pa.Array], rule: WordRule) -> Callable[[Column], Column]:
+def words_udf(result: str, of: Callable[[Words], pa.Array], rule: WordRule, head: int = 0) -> Callable[[Column], Column]:
     """A column function that gives each whole text what ``of`` makes of its words.
 
     ``of`` takes the words of some texts and returns an Arrow array with one value for each text.
@@ -136,9 +149,14 @@ def words_udf(result: str, of: Callable[[Words], pa.Array], rule: WordRule) -> C
 
     @F.arrow_udf(result)
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher = Hasher(rule)
+        hasher = Hasher(rule, head)
         for column in columns:
             parts = [of(words) for words in hasher.words(column)]
             yield pa.concat_arrays(parts) if parts else of(hasher.of(NO_BYTES, np.zeros(1, np.int64), 0, 0))
 
     return apply
+
+
+def list_array(owner: np.ndarray, values: pa.Array, n: int) -> pa.Array:
+    """Lists for n rows from values and the row that owns each, in order of the rows."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), values)

@@ -165,7 +165,7 @@ def pattern_lists(words: Words) -> pa.Array:
 def train(docs: DataFrame, text: str = "text", sample: int = 20_000) -> Scorer:
     """Weigh the labellers over all texts, then fit the scorer on about ``sample`` of them.
 
-    The sample is chosen by a hash of the text; smaller tables are used whole.
+    The sample is random; smaller tables are used whole.
     """
     texts = docs.select(F.col(text).alias("text"))
     votes = words_udf("string", vote, BETWEEN_SPACES)
@@ -175,7 +175,7 @@ def train(docs: DataFrame, text: str = "text", sample: int = 20_000) -> Scorer:
     good = weigh_votes(counts)
     share = min(1.0, sample / sum(counts.values()))
     rows = (
-        texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        (texts.sample(share, seed=1) if share < 1 else texts)
         .select(votes("text").alias("votes"), words_udf("array<struct<f:int,v:float>>", pattern_lists, BETWEEN_SPACES)("text").alias("has"))
         .toArrow()
         .combine_chunks()

@@ -63,17 +63,22 @@ def mark_lists(words: Words) -> pa.Array:
 
 
 def train(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    on: str,
     text: str,
     label: str,
     groups: tuple[tuple[str, ...], ...] = GROUPS,
     sample: int = 20_000,
     swap_penalty: float = 10.0,
 ) -> Scorer:
-    """Fit on about ``sample`` labelled texts, chosen by a hash of the text (all, if there are fewer)."""
-    known = labelled.filter(F.col(label).isNotNull())
+    """Fit on a random sample of about ``sample`` labelled texts; smaller tables are used whole.
+
+    ``labels`` has 1 or 0 in ``label`` for values of the column ``on``, which it shares with ``docs``.
+    """
+    known = labels.select(on, F.col(label).cast("double").alias("_label")).filter("_label is not null")
     share = sample / max(known.count(), 1)
-    chosen = known.filter(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
+    chosen = docs.select(on, text).join(F.broadcast(known.sample(share, seed=1) if share < 1 else known), on)
 
     @F.arrow_udf("string")
     def swapped(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -82,7 +87,7 @@ def train(
 
     features = words_udf("array<int>", mark_lists, LETTERS_AND_DIGITS, HEAD_BYTES)
     rows = (
-        chosen.select(F.col(label).cast("double").alias("label"), F.col(text).alias("text"))
+        chosen.select(F.col("_label").alias("label"), F.col(text).alias("text"))
         .withColumn("other", swapped("text"))
         .select("label", features("text").alias("has"), features("other").alias("other_has"), F.col("other").isNotNull().alias("swapped"))
         .toArrow()
@@ -136,6 +141,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
-    model = train(docs.join(labels, "doc_id"), "text", "toxic")
+    model = train(docs, labels, "doc_id", "text", "toxic")
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(spark, model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

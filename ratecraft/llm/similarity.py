@@ -23,9 +23,8 @@ from ratecraft.sources.tables import read_table
 
 RUN = 5
 WIDTH = 64
-ROOTS = 12  # a pair at the limit of 0.8 is missed by one in six roots, so by all with 1e-9; less than 1 % after six splits
+ROOTS = 12  # a pair at the limit of 0.8 is missed by one in six roots, so by all with 1e-9
 SMALL = 2048  # sets compared in full
-LEVELS = 30  # splits before what is left is compared block by block
 FACTORS = mix(np.arange(1, WIDTH + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
 
@@ -79,22 +78,24 @@ def gather(sets: DataFrame, similarity: float, roots: int) -> DataFrame:
     """Small groups (``path``) of sets to compare: every similar pair is in one of them, with high probability."""
     start = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(roots - 1)), lambda root: branches(root, "tokens", similarity)))
     level = sets.select("set", F.explode(start).alias("path"))
-    groups = []
-    for depth in range(LEVELS + 1):
+    groups, left = [], None
+    while True:
         size = level.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("content"))
         members = materialize(level.join(size.filter("n > 1"), "path"), "paths")
         groups.append(members.filter(F.col("n") <= SMALL))
         large = members.filter(F.col("n") > SMALL)
-        if large.isEmpty():
+        before, left = left, large.count()
+        if not left:
             break
-        if depth < LEVELS:
+        if before is None or left < before:
             level = large.join(sets.select("set", "tokens"), "set").select("set", F.explode(branches(F.col("path"), "tokens", similarity)).alias("path")).distinct()
-        else:  # sets too alike to part: compare every two blocks of them
+        else:  # splitting no longer parts these sets, so alike are they: compare every two blocks of them
             blocks = F.ceil(F.col("n") * 2 / SMALL)
             own = F.pmod(F.xxhash64("set", "path"), blocks)
             pairs = large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             cell = F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other"))
             groups.append(pairs.select(cell.alias("path"), "set", "n", cell.alias("content")))
+            break
     found = groups[0]
     for more in groups[1:]:
         found = found.unionByName(more)

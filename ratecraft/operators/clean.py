@@ -40,19 +40,21 @@ def fit_medians(df: DataFrame, cols: Sequence[str], relative_error: float = RELA
 
 
 def fit(df: DataFrame, spec: TableSpec, relative_error: float = RELATIVE_ERROR) -> Fills:
-    """Fit every fill on ``df``: modes of categorical and medians of numeric columns.
+    """Fit every fill on ``df``: modes of its categorical and medians of its numeric columns.
 
     For exact medians the modes and the medians' first counting pass are one job (a
     union of the two small aggregates); the median refinement continues from there.
     """
-    if relative_error != 0 or not spec.categorical or not spec.numeric:
-        return Fills(fit_modes(df, spec.categorical), fit_medians(df, spec.numeric, relative_error))
-    long = numeric_long(df, spec.numeric)
-    first = modes(df, spec.categorical).unionByName(numeric_stats(long), allowMissingColumns=True).collect()
-    mode_rows = [r for r in first if r["column_name"] in set(spec.categorical) and r["n"] is None]
+    categorical = [c for c in spec.categorical if c in df.columns]
+    numbers = [c for c in spec.numeric if c in df.columns]
+    if relative_error != 0 or not categorical or not numbers:
+        return Fills(fit_modes(df, categorical), fit_medians(df, numbers, relative_error))
+    long = numeric_long(df, numbers)
+    first = modes(df, categorical).unionByName(numeric_stats(long), allowMissingColumns=True).collect()
+    mode_rows = [r for r in first if r["column_name"] in set(categorical) and r["n"] is None]
     stat_rows = [r for r in first if r["n"] is not None]
     fitted = lower_medians(long, stats=stat_rows).collect()
-    numeric = {c: None for c in spec.numeric}
+    numeric = {c: None for c in numbers}
     numeric.update({r["column_name"]: r["median_value"] for r in fitted})
     return Fills({r["column_name"]: r["mode_value"] for r in mode_rows}, numeric)
 
@@ -109,15 +111,21 @@ def clean(
     spec: TableSpec,
     relative_error: float = RELATIVE_ERROR,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Deduplicate once, fit every fill on the deduplicated rows, then fill.
 
     ``relative_error`` is the rank error of the median fits (0 for exact lower medians).
+    With ``columns``, duplicates are still judged by every column, but only these are
+    stored, fitted and returned.
 
     ``materialize`` (for instance :func:`ratecraft.session.materialize`) stores the
     deduplicated rows once so that the fit jobs and the final projection read them
     instead of repeating the deduplication. Fits are independent of each other (all
     read the unfilled rows), so filling may leave rows that are equal; they stay.
     """
-    unique = _unique(df, materialize)
+    unique = deduplicate(df)
+    if columns is not None:
+        unique = unique.select(*[c for c in df.columns if c in set(columns)])
+    unique = materialize(unique) if materialize is not None else unique
     return apply_fills(unique, fit(unique, spec, relative_error))

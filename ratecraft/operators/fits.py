@@ -5,7 +5,7 @@ columns into long form (``column_name``, ``value``) with ``unpivot``. All
 aggregates are mergeable, so each map task sends a bounded partial result and
 no single task ever receives every distinct value of a column.
 
-Exact lower medians use a bucket-refinement selection (see
+Exact lower medians narrow a column down between quantiles (see
 :func:`lower_medians`); approximate medians use Spark's quantile sketch.
 """
 
@@ -20,16 +20,11 @@ from pyspark.sql.window import Window
 
 from ratecraft.functions.columns import nan_to_null
 
-# Buckets per refinement level and most levels of the exact median.
-# Each level narrows a column's candidate range by a factor of BUCKETS.
-BUCKETS = 4096
-LEVELS = 4
+# Quantiles that cut a column's candidates at each step of the exact median.
+CUTS = 4096
 # Default relative rank error of a fitted median: Spark's sketch at 1%; pass 0 for the
 # exact lower median.
 RELATIVE_ERROR = 0.01
-# Most candidate values of one column resolved by a running count in one task;
-# larger columns are narrowed by histogram levels first.
-EXACT_LIMIT = 50_000
 
 
 def _names_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -123,134 +118,64 @@ def modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """Bucket of ``v`` within [lo, hi]: a non-decreasing function of v.
-
-    Bucket 0 holds values below lo (-inf) and buckets+1 values above hi (+inf);
-    lo is NULL only when every value is infinite. Halving first keeps the
-    arithmetic finite for any pair of doubles.
-    """
-    pos = F.floor((v / 2 - lo / 2) / (hi / 2 - lo / 2) * F.lit(float(buckets)))
-    return (
-        F.when(lo.isNull(), F.when(v < 0, F.lit(0)).otherwise(F.lit(buckets + 1)))
-        .when(v < lo, F.lit(0))
-        .when(v > hi, F.lit(buckets + 1))
-        .when(hi == lo, F.lit(1))
-        .otherwise(F.lit(1) + F.least(pos, F.lit(buckets - 1)).cast("int"))
-    )
-
-
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType(), False),
-        T.StructField("k", T.LongType(), False),
-        T.StructField("lo", T.DoubleType(), True),
-        T.StructField("hi", T.DoubleType(), True),
-        T.StructField("blo", T.DoubleType(), True),
-        T.StructField("bhi", T.DoubleType(), True),
-    ]
-)
-
-
-def _crossing(counts: DataFrame, order_col: str) -> DataFrame:
-    """Rows where the running count per column first reaches the wanted rank ``k``."""
-    w = Window.partitionBy("column_name").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = F.sum("cnt").over(w)
-    return (
-        counts.withColumn("cum", cum)
-        .where((F.col("cum") - F.col("cnt") < F.col("k")) & (F.col("k") <= F.col("cum")))
-    )
-
+def numeric_stats(long: DataFrame) -> DataFrame:
+    """Per column of long-form (column_name, v, w) input: n, the total weight."""
+    return long.groupBy("column_name").agg(F.sum("w").alias("n"))
 
-def _state_frame(spark: SparkSession, states: dict) -> DataFrame:
-    return spark.createDataFrame(
-        [(c, k, lo, hi, blo, bhi) for c, (k, lo, hi, blo, bhi, _) in states.items()], _STATE_SCHEMA
-    )
 
+def _part(v: Column, cuts: Column, steps: int) -> Column:
+    """Which part of the sorted cuts a value lies in: 2i below cut i, 2i + 1 on it.
 
-def numeric_stats(long: DataFrame) -> DataFrame:
-    """Per column of long-form (column_name, v, w) input: n (total weight), rows, and the
-    smallest and largest finite values (flo, fhi)."""
-    finite = ~F.col("v").isin(float("inf"), float("-inf"))
-    return long.groupBy("column_name").agg(
-        F.sum("w").alias("n"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.when(finite, F.col("v"))).alias("flo"),
-        F.max(F.when(finite, F.col("v"))).alias("fhi"),
+    A binary search, so each value takes ``steps`` comparisons.
+    """
+    strides = F.lit([1 << i for i in reversed(range(steps))])
+    below = F.aggregate(
+        strides, F.lit(0), lambda at, step: at + F.when(F.get(cuts, at + step - 1) < v, step).otherwise(0)
     )
+    return below * 2 + F.coalesce((F.get(cuts, below) == v).cast("int"), F.lit(0))
 
 
-def lower_medians(
-    long: DataFrame,
-    levels: int = LEVELS,
-    buckets: int = BUCKETS,
-    exact_limit: int = EXACT_LIMIT,
-    stats: list | None = None,
-) -> DataFrame:
+def lower_medians(long: DataFrame, cuts: int = CUTS, stats: list | None = None) -> DataFrame:
     """Exact lower median per column of long-form (column_name, v, w) input.
 
     Of a column's n values (w copies of each v) sorted ascending, the one at position
     ceil(n/2). Returns a small frame: column_name, median_value, value_count (n).
 
-    A first job counts each column's values (or ``stats``, rows of
-    :func:`numeric_stats` already collected, are used). A column with at most ``exact_limit``
-    candidate values is resolved by a running count over its distinct values in
-    order (a window per column of bounded size). Larger columns are first narrowed
-    by bucket refinement: each level is one job that histograms a column's candidates
-    (the values in a range [lo, hi]) into ``buckets`` equal-width buckets, a mergeable
-    aggregate with at most ``buckets`` partial rows per column per task, and keeps
-    only the bucket holding the wanted rank, as a new range with the rank offset into
-    it. Every job returns at most one row per column to the driver, and no task ever
-    holds more than ``exact_limit`` values of a column.
+    Each step cuts a column's candidates at approximate quantiles, which are values of
+    the column, and counts the candidates on and between the cuts. The wanted position
+    lies either on a cut, which is then the median, or between two, where about 1 / cuts
+    of the candidates remain for the next step, however the values are spread. All counts
+    are mergeable: a task sends at most 2 * cuts rows per column, and each step returns
+    one row per column. ``stats``, rows of :func:`numeric_stats` already collected, saves
+    a first count.
     """
     spark = long.sparkSession
-    if stats is None:
-        stats = numeric_stats(long).collect()
-    counts = {r["column_name"]: r["n"] for r in stats}
-    # Per column: wanted rank within the candidates, candidate range, bucket range, and the
-    # number of candidate input rows (what a task holding them would hold).
-    states = {
-        r["column_name"]: ((r["n"] + 1) // 2, float("-inf"), float("inf"), r["flo"], r["fhi"], r["rows"])
-        for r in stats
-    }
+    counts = {r["column_name"]: r["n"] for r in (numeric_stats(long).collect() if stats is None else stats)}
+    wanted = {c: ((n + 1) // 2, float("-inf"), float("inf")) for c, n in counts.items()}
     done: dict[str, float] = {}
-    for _ in range(levels):
-        large = {c: st for c, st in states.items() if st[5] > exact_limit}
-        if not large:
-            break
-        cand = long.join(F.broadcast(_state_frame(spark, large)), "column_name").where(
-            F.col("v").between(F.col("lo"), F.col("hi"))
+    steps = cuts.bit_length() + 1
+    while wanted:
+        left = spark.createDataFrame(
+            [(c, *state) for c, state in wanted.items()], "column_name string, k bigint, lo double, hi double"
         )
-        hist = cand.groupBy(
-            "column_name", _bucket(F.col("v"), F.col("blo"), F.col("bhi"), buckets).alias("b")
-        ).agg(
-            F.sum("w").alias("cnt"),
-            F.count(F.lit(1)).alias("rows"),
-            F.min("v").alias("vlo"),
-            F.max("v").alias("vhi"),
-            F.first("k").alias("k"),
+        candidates = long.join(F.broadcast(left), "column_name").where(F.col("v").between(F.col("lo"), F.col("hi")))
+        quantiles = F.percentile_approx("v", F.lit([(i + 0.5) / cuts for i in range(cuts)]), max(10_000, 4 * cuts))
+        edges = candidates.groupBy("column_name").agg(F.array_distinct(quantiles).alias("cuts"))
+        parts = (
+            candidates.join(F.broadcast(edges), "column_name")
+            .groupBy("column_name", _part(F.col("v"), F.col("cuts"), steps).alias("part"))
+            .agg(F.sum("w").alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.first("k").alias("k"))
         )
-        chosen = _crossing(hist, "b").select(
-            "column_name", (F.col("k") - (F.col("cum") - F.col("cnt"))).alias("k_next"), "vlo", "vhi", "rows"
-        ).collect()
-        for r in chosen:
-            c = r["column_name"]
-            del states[c]
-            if r["vlo"] == r["vhi"]:
-                done[c] = r["vlo"]
-            else:
-                states[c] = (r["k_next"], r["vlo"], r["vhi"], r["vlo"], r["vhi"], r["rows"])
-    if states:
-        exact = (
-            long.join(F.broadcast(_state_frame(spark, states)), "column_name")
-            .where(F.col("v").between(F.col("lo"), F.col("hi")))
-            .groupBy("column_name", "v")
-            .agg(F.sum("w").alias("cnt"), F.first("k").alias("k"))
+        upto = F.sum("cnt").over(Window.partitionBy("column_name").orderBy("part"))
+        chosen = parts.withColumn("before", upto - F.col("cnt")).where(
+            (F.col("before") < F.col("k")) & (F.col("k") <= F.col("before") + F.col("cnt"))
         )
-        for r in _crossing(exact, "v").select("column_name", "v").collect():
-            done[r["column_name"]] = r["v"]
+        for r in chosen.collect():
+            del wanted[r["column_name"]]
+            if r["lo"] == r["hi"]:
+                done[r["column_name"]] = r["lo"]
+            else:
+                wanted[r["column_name"]] = (r["k"] - r["before"], r["lo"], r["hi"])
     return spark.createDataFrame(
         [(c, done.get(c), n) for c, n in counts.items()],
         "column_name string, median_value double, value_count bigint",

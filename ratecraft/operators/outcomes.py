@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ratecraft.functions.columns import col_of, percentage
+from ratecraft.functions.columns import col_of, nan_to_null, percentage
 
 MEASURES = ["target_0_count", "target_1_count", "total_count", "target_0_percentage", "target_1_percentage"]
 
@@ -69,17 +69,17 @@ def report(df: DataFrame, dimensions: Sequence[str], label: str) -> DataFrame:
     return with_rates(long.groupBy("dimension", "value").agg(*outcome_counts(label_alias)))
 
 
-def value_range(df: DataFrame, column: str | Column, name: str) -> DataFrame:
-    """One row: min_<name> and max_<name>, typed like the input (NULL when empty)."""
-    c = col_of(column)
-    return df.agg(F.min(c).alias(f"min_{name}"), F.max(c).alias(f"max_{name}"))
-
-
 def ranges(df: DataFrame, named: Sequence[tuple[str, str]]) -> DataFrame:
-    """Several ranges in one aggregate: ``named`` pairs of (column, name)."""
-    aggs = []
+    """One row with min_<name> and max_<name> for each (column, name), typed like the column.
+
+    NULL and NaN are skipped; a column with nothing but NaN has that as its range, an empty
+    one NULL.
+    """
+    types, aggs = dict(df.dtypes), []
     for column, name in named:
-        aggs += [F.min(column).alias(f"min_{name}"), F.max(column).alias(f"max_{name}")]
+        for of, label in ((F.min, "min"), (F.max, "max")):
+            value = F.coalesce(of(nan_to_null(column)), of(column)) if types[column] == "double" else of(column)
+            aggs.append(value.alias(f"{label}_{name}"))
     return df.agg(*aggs)
 
 
@@ -161,20 +161,22 @@ def information_value(report_rows: DataFrame) -> DataFrame:
     """Weight of evidence per segment and information value per dimension.
 
     From report rows (dimension, value, target_0_count, target_1_count, ...): each
-    value's share of the dimension's label-0 rows and of its label-1 rows,
-    woe = ln(share_0 / share_1) (NULL when either share is 0), iv_part =
+    value's share of the dimension's label-0 rows and of its label-1 rows, 0.5 added to
+    both of its counts so that segments with one outcome count too,
+    woe = ln(share_0 / share_1), iv_part =
     (share_0 - share_1) * woe, and information_value, the sum of iv_part over the
     dimension. The input is already aggregated, so the per-dimension window holds
     one row per distinct value.
     """
     per_dim = Window.partitionBy("dimension")
-    share_0 = F.try_divide(F.col("target_0_count"), F.sum("target_0_count").over(per_dim))
-    share_1 = F.try_divide(F.col("target_1_count"), F.sum("target_1_count").over(per_dim))
+    count_0, count_1 = F.col("target_0_count") + 0.5, F.col("target_1_count") + 0.5
+    share_0 = count_0 / F.sum(count_0).over(per_dim)
+    share_1 = count_1 / F.sum(count_1).over(per_dim)
     with_shares = report_rows.select(
         "dimension", "value", "target_0_count", "target_1_count",
         share_0.alias("_s0"), share_1.alias("_s1"),
     )
-    woe = F.when((F.col("_s0") > 0) & (F.col("_s1") > 0), F.log(F.col("_s0") / F.col("_s1")))
+    woe = F.log(F.col("_s0") / F.col("_s1"))
     parts = with_shares.withColumn("woe", woe).withColumn("iv_part", (F.col("_s0") - F.col("_s1")) * F.col("woe"))
     return parts.select(
         "dimension", "value", "target_0_count", "target_1_count", "woe", "iv_part",

@@ -10,6 +10,8 @@ column on the remaining rows, then fill gaps with them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,19 +42,15 @@ CAR_LABELS = (("Y", "With Car"), ("N", "Without Car"))
 # Relative rank error of the sketch median used by the quick cleaning variant.
 APPROX_RELATIVE_ERROR = 0.01
 
-_specs: dict[str, TableSpec] = {}
-
 
 def load_spec(spark: SparkSession, folder: str) -> TableSpec:
-    """The loan spec from the folder's column_roles and band_rules tables (read once per folder)."""
-    if folder not in _specs:
-        _specs[folder] = spec_from_tables(
-            read_table(spark, folder, "column_roles"),
-            read_table(spark, folder, "band_rules"),
-            derived=DERIVED_YEARS,
-            report_numeric=REPORT_NUMERIC,
-        )
-    return _specs[folder]
+    """The loan spec from the folder's column_roles and band_rules tables as they are now."""
+    return spec_from_tables(
+        read_table(spark, folder, "column_roles"),
+        read_table(spark, folder, "band_rules"),
+        derived=DERIVED_YEARS,
+        report_numeric=REPORT_NUMERIC,
+    )
 
 
 def load_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +58,18 @@ def load_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_years(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add each derived whole-years column."""
+    """Add each derived whole-years column whose day count is there."""
     for d in spec.derived:
-        df = df.withColumn(d.name, days_to_years(d.source))
+        if d.source in df.columns:
+            df = df.withColumn(d.name, days_to_years(d.source))
     return df
 
 
+def stored_column(spec: TableSpec, name: str) -> str:
+    """The loaded column that a column comes from: the day count of derived years, else itself."""
+    return next((d.source for d in spec.derived if d.name == name), name)
+
+
 def band_columns(spec: TableSpec) -> list:
     """One labelled column per band of the spec (needs the derived columns present)."""
     return [band_column(b.source, b.rules).alias(b.name) for b in spec.bands]
@@ -79,14 +83,18 @@ def _store_unique(df: DataFrame) -> DataFrame:
     return materialize(df, "unique-applications")
 
 
-def clean_applications(df: DataFrame, spec: TableSpec, relative_error: float = 0.0) -> DataFrame:
-    """Deduplicate (stored once), fit modes and medians, fill."""
-    return cleaning.clean(df.select(*spec.names), spec, relative_error, materialize=_store_unique)
+def clean_applications(
+    df: DataFrame, spec: TableSpec, relative_error: float = 0.0, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Deduplicate (stored once), fit modes and medians, fill; only ``columns``, if given."""
+    return cleaning.clean(df.select(*spec.names), spec, relative_error, materialize=_store_unique, columns=columns)
 
 
-def cleaned(spark: SparkSession, folder: str, relative_error: float = 0.0) -> DataFrame:
+def cleaned(
+    spark: SparkSession, folder: str, relative_error: float = 0.0, columns: Sequence[str] | None = None
+) -> DataFrame:
     spec = load_spec(spark, folder)
-    return clean_applications(load_applications(spark, folder), spec, relative_error)
+    return clean_applications(load_applications(spark, folder), spec, relative_error, columns)
 
 
 def analysed(spark: SparkSession, folder: str, relative_error: float = 0.0) -> DataFrame:
@@ -251,13 +259,13 @@ def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_years(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaned(spark, folder).select(
+    return cleaned(spark, folder, columns=["SK_ID_CURR", "DAYS_BIRTH"]).select(
         "SK_ID_CURR", "DAYS_BIRTH", days_to_years("DAYS_BIRTH").alias("AGE_YEARS")
     )
 
 
 def years_employed(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaned(spark, folder).select(
+    return cleaned(spark, folder, columns=["SK_ID_CURR", "DAYS_EMPLOYED"]).select(
         "SK_ID_CURR", "DAYS_EMPLOYED", days_to_years("DAYS_EMPLOYED").alias("YEARS_EMPLOYED")
     )
 
@@ -265,15 +273,20 @@ def years_employed(spark: SparkSession, folder: str) -> DataFrame:
 def assign_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned application's id and its six band labels."""
     spec = load_spec(spark, folder)
-    return with_years(cleaned(spark, folder), spec).select(spec.id_column, *band_columns(spec))
+    columns = [spec.id_column, *[stored_column(spec, b.source) for b in spec.bands]]
+    return with_years(cleaned(spark, folder, columns=columns), spec).select(spec.id_column, *band_columns(spec))
 
 
 # ---------------------------------------------------------------- ranges
 
 
+def _with_raw_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows. Cleaning never changes a range: duplicates repeat values, and a median is one."""
+    return with_years(load_applications(spark, folder), load_spec(spark, folder))
+
+
 def _range(spark: SparkSession, folder: str, column: str, name: str) -> DataFrame:
-    spec = load_spec(spark, folder)
-    return outcomes.value_range(with_years(cleaned(spark, folder), spec), column, name)
+    return outcomes.ranges(_with_raw_years(spark, folder), [(column, name)])
 
 
 def range_income(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,8 +314,7 @@ def range_years_employed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    spec = load_spec(spark, folder)
-    return outcomes.ranges(with_years(cleaned(spark, folder), spec), RANGES)
+    return outcomes.ranges(_with_raw_years(spark, folder), RANGES)
 
 
 # ---------------------------------------------------------------- default-rate breakdowns
@@ -311,10 +323,10 @@ def all_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def rate_by(spark: SparkSession, folder: str, dimension: str, ordered: bool = False) -> DataFrame:
     """Default counts and rates per value of a column or band of the cleaned rows."""
     spec = load_spec(spark, folder)
-    df = cleaned(spark, folder)
-    band_names = {b.name for b in spec.bands}
-    if dimension in band_names:
-        band = spec.band(dimension)
+    band = spec.band(dimension) if dimension in {b.name for b in spec.bands} else None
+    source = stored_column(spec, band.source if band else dimension)
+    df = cleaned(spark, folder, columns=[source, spec.label])
+    if band:
         df = with_years(df, spec)
         key = band_column(band.source, band.rules).alias(dimension)
     else:
@@ -402,7 +414,8 @@ def rate_by_region_and_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Default counts and rates for each present pair of region rating and age band."""
     spec = load_spec(spark, folder)
     band = spec.band("age_group")
-    df = with_years(cleaned(spark, folder), spec)
+    columns = ["REGION_RATING_CLIENT", stored_column(spec, band.source), spec.label]
+    df = with_years(cleaned(spark, folder, columns=columns), spec)
     return outcomes.breakdown(
         df, ["REGION_RATING_CLIENT", band_column(band.source, band.rules).alias("age_group")], spec.label
     )
@@ -446,19 +459,19 @@ def default_rate_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_series(spark: SparkSession, folder: str) -> DataFrame:
     spec = load_spec(spark, folder)
-    return outcomes.outcome_series(cleaned(spark, folder), "NAME_CONTRACT_TYPE", spec.label)
+    return outcomes.outcome_series(cleaned(spark, folder, columns=["NAME_CONTRACT_TYPE", spec.label]), "NAME_CONTRACT_TYPE", spec.label)
 
 
 def stacked_segments(spark: SparkSession, folder: str) -> DataFrame:
     spec = load_spec(spark, folder)
-    return outcomes.stacked_segments(cleaned(spark, folder), "CODE_GENDER", spec.label)
+    return outcomes.stacked_segments(cleaned(spark, folder, columns=["CODE_GENDER", spec.label]), "CODE_GENDER", spec.label)
 
 
 def default_share(spark: SparkSession, folder: str) -> DataFrame:
     spec = load_spec(spark, folder)
-    return outcomes.outcome_share(cleaned(spark, folder), "FLAG_OWN_CAR", spec.label, CAR_LABELS)
+    return outcomes.outcome_share(cleaned(spark, folder, columns=["FLAG_OWN_CAR", spec.label]), "FLAG_OWN_CAR", spec.label, CAR_LABELS)
 
 
 def normalized_stack(spark: SparkSession, folder: str) -> DataFrame:
     spec = load_spec(spark, folder)
-    return outcomes.normalized_stack(cleaned(spark, folder), "CNT_CHILDREN", spec.label)
+    return outcomes.normalized_stack(cleaned(spark, folder, columns=["CNT_CHILDREN", spec.label]), "CNT_CHILDREN", spec.label)

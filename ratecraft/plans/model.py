@@ -1,7 +1,6 @@
 """A default-risk model: logistic regression on the cleaned applicant features.
 
-Categorical features are one-hot encoded (unseen or rare values get their own
-slot) and numeric features are compressed with a signed log, which keeps
+Categorical features are hashed into a fixed number of inputs, and numeric features are compressed with a signed log, which keeps
 extreme amounts and day counts from dominating the fit. Training uses Spark
 ML's distributed L-BFGS over the labelled rows that are not held out; every
 cleaned row is then scored with its probability of default.
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,16 +46,13 @@ def features(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def pipeline(spec: TableSpec, reg_param: float = 0.01) -> Pipeline:
-    cats = list(spec.categorical)
-    idx = [f"_i_{c}" for c in cats]
-    ohe = [f"_o_{c}" for c in cats]
+def pipeline(spec: TableSpec, reg_param: float = 0.01, width: int = 4096) -> Pipeline:
+    """Categories are hashed into ``width`` inputs, so no list of their values is ever gathered."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep"),
+            FeatureHasher(inputCols=list(spec.categorical), outputCol="_categories", numFeatures=width),
             VectorAssembler(
-                inputCols=ohe + [f"_n_{c}" for c in spec.numeric], outputCol="_features", handleInvalid="keep"
+                inputCols=["_categories", *[f"_n_{c}" for c in spec.numeric]], outputCol="_features", handleInvalid="keep"
             ),
             LogisticRegression(
                 featuresCol="_features", labelCol="_label", maxIter=100, regParam=reg_param, elasticNetParam=0.0

@@ -29,13 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (spark.checkpoint.dir).
 
     On a cluster the folder must be on shared storage and come from the cluster's
-    configuration. Only when none is set (a local run, a test) is a fresh local
-    folder created and made the session's checkpoint folder.
+    configuration; without it, this stops with an error. Only a local session, which has
+    no other machines, gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = sc.getConf().get(CHECKPOINT_KEY, None)
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ratecraft-checkpoints-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -56,13 +56,13 @@ def parse_lines(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] =
     """Typed rows from the body lines of a line feed, one per body line.
 
     Parsing follows Spark's CSV reader: fields bind by position, unparsable fields
-    become NULL, short rows are padded and long rows cut. ``keep`` names line-feed
+    become NULL, short rows are padded, long rows cut and lines of white space skipped. ``keep`` names line-feed
     columns to carry along in front of the typed columns.
     """
     parsed = F.from_csv(line_text("line"), ddl(schema), {"mode": "PERMISSIVE"})
     # inline() parses each line once: filters on the fields cannot be pushed below it,
     # which would repeat the parse inside every field reference.
-    return lines.where(is_body()).select(*keep, F.inline(F.array(parsed)))
+    return lines.where(is_body() & F.col("line").rlike(r"[^\x00-\x20]")).select(*keep, F.inline(F.array(parsed)))
 
 
 def field_count(line: Column) -> Column:

@@ -20,9 +20,6 @@ SIMPLE_TYPES = {
     "string": T.StringType(),
 }
 
-# Config tables are collected to build expressions; they never grow with the data.
-MAX_CONFIG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class BandRule:
@@ -93,13 +90,6 @@ class TableSpec:
         return list(self.categorical) + list(self.report_numeric) + [b.name for b in self.bands]
 
 
-def _collect_small(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a config table")
-    return rows
-
-
 def spec_from_tables(
     roles: DataFrame,
     band_rules: DataFrame | None = None,
@@ -112,7 +102,7 @@ def spec_from_tables(
     (id, label, cat, num). ``band_rules`` has band_name, source_column, rule_order,
     lower, upper, lower_closed, upper_closed, label and is_fallback.
     """
-    rows = sorted(_collect_small(roles, "column roles"), key=lambda r: r["position"])
+    rows = sorted(roles.collect(), key=lambda r: r["position"])
     columns = tuple((r["column_name"], r["data_type"]) for r in rows)
     by_role: dict[str, list[str]] = {}
     for r in rows:
@@ -123,7 +113,7 @@ def spec_from_tables(
         raise ValueError(f"expected one label column, found {labels}")
     bands: tuple[Band, ...] = ()
     if band_rules is not None:
-        rule_rows = _collect_small(band_rules, "band rules")
+        rule_rows = band_rules.collect()
         grouped: dict[str, list] = {}
         for r in rule_rows:
             grouped.setdefault(r["band_name"], []).append(r)

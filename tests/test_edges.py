@@ -169,7 +169,7 @@ def test_rounding(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, y int, x double")
     assert outcomes.breakdown(df, "k", "y").count() == 0
-    assert tuple(outcomes.value_range(df, "x", "x").first()) == (None, None)
+    assert tuple(outcomes.ranges(df, [("x", "x")]).first()) == (None, None)
     assert tuple(dedup.duplicate_audit(df).first()) == (0, 0, 0)
 
 
@@ -194,3 +194,50 @@ def test_csv_round_trip(spark, odd, tmp_path):
     back = read_csv(spark, target, spec.schema())
     assert back.dtypes == cleaned.dtypes
     assert back.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back).count() == 0
+
+
+def test_ranges_skip_nan_unless_alone(spark):
+    import math
+
+    nan = float("nan")
+    df = spark.createDataFrame([(nan, nan, None), (2.0, nan, None), (5.0, None, None)], "a double, b double, c double")
+    row = outcomes.ranges(df, [("a", "a"), ("b", "b"), ("c", "c")]).first()
+    assert (row["min_a"], row["max_a"], row["min_c"], row["max_c"]) == (2.0, 5.0, None, None)
+    assert math.isnan(row["min_b"]) and math.isnan(row["max_b"])
+
+
+def test_segments_with_one_outcome_carry_information(spark):
+    rows = [("d", "a", 28, 0), ("d", "b", 10, 10)]
+    report = spark.createDataFrame(rows, "dimension string, value string, target_0_count long, target_1_count long")
+    got = {r["value"]: r["woe"] for r in outcomes.information_value(report).collect()}
+    assert got["a"] > 0 > got["b"]
+
+
+def test_lines_of_white_space_are_no_rows(spark):
+    from pyspark.sql import types as T
+
+    from ratecraft.sources.csv_lines import parse_lines
+
+    lines = spark.createDataFrame([(1, "a,b"), (2, "   "), (3, "1,x"), (4, "\t\r")], "line_no int, line string")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    assert [tuple(r) for r in parse_lines(lines, schema).collect()] == [(1, "x")]
+
+
+def test_spec_follows_the_tables(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ratecraft.plans import loans
+
+    folder = str(tmp_path)
+    spark.read.parquet(f"{sf001}/column_roles.parquet").write.parquet(f"{folder}/column_roles.parquet")
+    rules = spark.read.parquet(f"{sf001}/band_rules.parquet")
+    for mark in ("one ", "two "):
+        rules.withColumn("label", F.concat(F.lit(mark), "label")).write.mode("overwrite").parquet(f"{folder}/band_rules.parquet")
+        assert all(r.label.startswith(mark) for r in loans.load_spec(spark, folder).bands[0].rules)
+
+
+def test_breakdown_stores_only_its_columns(spark, sf001):
+    from ratecraft.plans import loans
+
+    spec = loans.load_spec(spark, sf001)
+    assert loans.cleaned(spark, sf001, columns=["CODE_GENDER", spec.label]).columns == ["TARGET", "CODE_GENDER"]

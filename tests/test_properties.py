@@ -201,7 +201,20 @@ def test_lower_medians_match_brute_force(spark):
         values[name] = sorted(vals)
     long = spark.createDataFrame(rows, "column_name string, v double, w bigint")
     expected = {c: (vals[(len(vals) + 1) // 2 - 1], len(vals)) for c, vals in values.items()}
-    # Tiny buckets and limits force several refinement levels and the exact step.
-    for limit, levels in ((1, 1), (1, 4), (50, 2), (10**9, 1)):
-        got = lower_medians(long, levels=levels, buckets=8, exact_limit=limit).collect()
+    # Few cuts force several steps.
+    for cuts in (4, 4096):
+        got = lower_medians(long, cuts=cuts).collect()
         assert {r["column_name"]: (r["median_value"], r["value_count"]) for r in got} == expected
+
+
+def test_median_steps_shrink_whatever_the_spread(spark, monkeypatch):
+    from ratecraft.operators import fits
+
+    values = [float(v) for v in range(20_000)] + [10.0**e for e in range(20, 291, 10)]
+    long = spark.createDataFrame([("x", v, 1) for v in values], "column_name string, v double, w bigint")
+    steps = []
+    part = fits._part
+    monkeypatch.setattr(fits, "_part", lambda *args: steps.append(1) or part(*args))
+    row = fits.lower_medians(long, cuts=64).first()
+    assert row["median_value"] == sorted(values)[(len(values) + 1) // 2 - 1]
+    assert len(steps) <= 4  # each leaves about one of 64 candidates

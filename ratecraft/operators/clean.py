@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import nan_to_null
 from ratecraft.operators.dedup import deduplicate
-from ratecraft.operators.fits import RELATIVE_ERROR, lower_medians, medians, modes, numeric_long, numeric_stats
+from ratecraft.operators.fits import RELATIVE_ERROR, lower_medians, median_magnitudes, medians, modes, numeric_long
 from ratecraft.spec import TableSpec
 
 
@@ -50,10 +50,10 @@ def fit(df: DataFrame, spec: TableSpec, relative_error: float = RELATIVE_ERROR)
     if relative_error != 0 or not categorical or not numbers:
         return Fills(fit_modes(df, categorical), fit_medians(df, numbers, relative_error))
     long = numeric_long(df, numbers)
-    first = modes(df, categorical).unionByName(numeric_stats(long), allowMissingColumns=True).collect()
+    first = modes(df, categorical).unionByName(median_magnitudes(long), allowMissingColumns=True).collect()
     mode_rows = [r for r in first if r["column_name"] in set(categorical) and r["n"] is None]
-    stat_rows = [r for r in first if r["n"] is not None]
-    fitted = lower_medians(long, stats=stat_rows).collect()
+    median_rows = [r for r in first if r["n"] is not None]
+    fitted = lower_medians(long, first=median_rows).collect()
     numeric = {c: None for c in numbers}
     numeric.update({r["column_name"]: r["median_value"] for r in fitted})
     return Fills({r["column_name"]: r["mode_value"] for r in mode_rows}, numeric)

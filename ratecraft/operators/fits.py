@@ -5,7 +5,7 @@ columns into long form (``column_name``, ``value``) with ``unpivot``. All
 aggregates are mergeable, so each map task sends a bounded partial result and
 no single task ever receives every distinct value of a column.
 
-Exact lower medians use a bucket-refinement selection (see
+Exact lower medians narrow each column's candidates to one value (see
 :func:`lower_medians`); approximate medians use Spark's quantile sketch.
 """
 
@@ -20,16 +20,12 @@ from pyspark.sql.window import Window
 
 from ratecraft.functions.columns import nan_to_null
 
-# Buckets per refinement level and most levels of the exact median.
-# Each level narrows a column's candidate range by a factor of BUCKETS.
+# Buckets of the exact median: per factor of e in its first cut, equally wide in each later one.
+STEPS_PER_E = 16
 BUCKETS = 4096
-LEVELS = 4
 # Default relative rank error of a fitted median: Spark's sketch at 1%; pass 0 for the
 # exact lower median.
 RELATIVE_ERROR = 0.01
-# Most candidate values of one column resolved by a running count in one task;
-# larger columns are narrowed by histogram levels first.
-EXACT_LIMIT = 50_000
 
 
 def _names_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -123,136 +119,79 @@ def modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """Bucket of ``v`` within [lo, hi]: a non-decreasing function of v.
+def _magnitude(v: Column) -> Column:
+    """Sign and order of magnitude of ``v``: a whole number that never falls as v rises.
 
-    Bucket 0 holds values below lo (-inf) and buckets+1 values above hi (+inf);
-    lo is NULL only when every value is infinite. Halving first keeps the
-    arithmetic finite for any pair of doubles.
+    Zero and each infinity have a number of their own. The smallest double is above e^-745.
     """
-    pos = F.floor((v / 2 - lo / 2) / (hi / 2 - lo / 2) * F.lit(float(buckets)))
+    size = F.floor((F.least(F.log(F.abs(v)), F.lit(1000.0)) + 745) * STEPS_PER_E)
+    return F.coalesce(F.signum(v) * size, F.lit(0.0))
+
+
+def _holding_rank(buckets: DataFrame) -> DataFrame:
+    """Per column, the range of the bucket ``b`` that holds rank ``k``, and the rank within it."""
+    upto = F.sum("cnt").over(Window.partitionBy("column_name").orderBy("b"))
     return (
-        F.when(lo.isNull(), F.when(v < 0, F.lit(0)).otherwise(F.lit(buckets + 1)))
-        .when(v < lo, F.lit(0))
-        .when(v > hi, F.lit(buckets + 1))
-        .when(hi == lo, F.lit(1))
-        .otherwise(F.lit(1) + F.least(pos, F.lit(buckets - 1)).cast("int"))
+        buckets.withColumn("before", upto - F.col("cnt"))
+        .where((F.col("before") < F.col("k")) & (F.col("k") <= F.col("before") + F.col("cnt")))
+        .withColumn("k", F.col("k") - F.col("before"))
+        .drop("b", "cnt", "before")
     )
 
 
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType(), False),
-        T.StructField("k", T.LongType(), False),
-        T.StructField("lo", T.DoubleType(), True),
-        T.StructField("hi", T.DoubleType(), True),
-        T.StructField("blo", T.DoubleType(), True),
-        T.StructField("bhi", T.DoubleType(), True),
-    ]
-)
-
+_BUCKET = (F.sum, "w", "cnt"), (F.min, "v", "lo"), (F.max, "v", "hi")
 
-def _crossing(counts: DataFrame, order_col: str) -> DataFrame:
-    """Rows where the running count per column first reaches the wanted rank ``k``."""
-    w = Window.partitionBy("column_name").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = F.sum("cnt").over(w)
-    return (
-        counts.withColumn("cum", cum)
-        .where((F.col("cum") - F.col("cnt") < F.col("k")) & (F.col("k") <= F.col("cum")))
-    )
 
+def median_magnitudes(long: DataFrame) -> DataFrame:
+    """The first cut of :func:`lower_medians`: per column its count n and the candidates of its median.
 
-def _state_frame(spark: SparkSession, states: dict) -> DataFrame:
-    return spark.createDataFrame(
-        [(c, k, lo, hi, blo, bhi) for c, (k, lo, hi, blo, bhi, _) in states.items()], _STATE_SCHEMA
+    They are the values from lo to hi, and the median is the k-th of them. A factor of
+    e^(1/STEPS_PER_E) at most lies between lo and hi, however far off other values are.
+    """
+    buckets = long.groupBy("column_name", _magnitude(F.col("v")).alias("b")).agg(
+        *[of(c).alias(name) for of, c, name in _BUCKET]
     )
+    n = F.sum("cnt").over(Window.partitionBy("column_name"))
+    return _holding_rank(buckets.withColumn("n", n).withColumn("k", F.ceil(F.col("n") / 2)))
 
 
-def numeric_stats(long: DataFrame) -> DataFrame:
-    """Per column of long-form (column_name, v, w) input: n (total weight), rows, and the
-    smallest and largest finite values (flo, fhi)."""
-    finite = ~F.col("v").isin(float("inf"), float("-inf"))
-    return long.groupBy("column_name").agg(
-        F.sum("w").alias("n"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.when(finite, F.col("v"))).alias("flo"),
-        F.max(F.when(finite, F.col("v"))).alias("fhi"),
+def narrow(long: DataFrame, candidates: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Cut each column's candidates (column_name, k, lo, hi) to one of ``buckets`` equal parts of their range."""
+    part = F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * buckets)
+    return _holding_rank(
+        long.join(F.broadcast(candidates), "column_name")
+        .where(F.col("v").between(F.col("lo"), F.col("hi")))
+        .groupBy("column_name", "k", F.least(part, F.lit(buckets - 1)).alias("b"))
+        .agg(*[of(c).alias(name) for of, c, name in _BUCKET])
     )
 
 
-def lower_medians(
-    long: DataFrame,
-    levels: int = LEVELS,
-    buckets: int = BUCKETS,
-    exact_limit: int = EXACT_LIMIT,
-    stats: list | None = None,
-) -> DataFrame:
+def lower_medians(long: DataFrame, buckets: int = BUCKETS, first: list | None = None) -> DataFrame:
     """Exact lower median per column of long-form (column_name, v, w) input.
 
     Of a column's n values (w copies of each v) sorted ascending, the one at position
     ceil(n/2). Returns a small frame: column_name, median_value, value_count (n).
 
-    A first job counts each column's values (or ``stats``, rows of
-    :func:`numeric_stats` already collected, are used). A column with at most ``exact_limit``
-    candidate values is resolved by a running count over its distinct values in
-    order (a window per column of bounded size). Larger columns are first narrowed
-    by bucket refinement: each level is one job that histograms a column's candidates
-    (the values in a range [lo, hi]) into ``buckets`` equal-width buckets, a mergeable
-    aggregate with at most ``buckets`` partial rows per column per task, and keeps
-    only the bucket holding the wanted rank, as a new range with the rank offset into
-    it. Every job returns at most one row per column to the driver, and no task ever
-    holds more than ``exact_limit`` values of a column.
+    The first job counts values by order of magnitude and keeps those of the median's
+    (``first``: rows of :func:`median_magnitudes` already collected). Each further job
+    counts the candidates in equal parts of their range and keeps one part, until a
+    single value is left. Doubles of one magnitude have 52 bits to tell them apart and a
+    job settles 12, so at most five follow; amounts and day counts take one or two. Each
+    job is a mergeable aggregate that returns one row per column.
     """
     spark = long.sparkSession
-    if stats is None:
-        stats = numeric_stats(long).collect()
-    counts = {r["column_name"]: r["n"] for r in stats}
-    # Per column: wanted rank within the candidates, candidate range, bucket range, and the
-    # number of candidate input rows (what a task holding them would hold).
-    states = {
-        r["column_name"]: ((r["n"] + 1) // 2, float("-inf"), float("inf"), r["flo"], r["fhi"], r["rows"])
-        for r in stats
-    }
-    done: dict[str, float] = {}
-    for _ in range(levels):
-        large = {c: st for c, st in states.items() if st[5] > exact_limit}
-        if not large:
+    cuts = median_magnitudes(long).collect() if first is None else first
+    counts = {r["column_name"]: r["n"] for r in cuts}
+    found = {}
+    while cuts:
+        found.update({r["column_name"]: r["lo"] for r in cuts if r["lo"] == r["hi"]})
+        open_cuts = [(r["column_name"], r["k"], r["lo"], r["hi"]) for r in cuts if r["lo"] != r["hi"]]
+        if not open_cuts:
             break
-        cand = long.join(F.broadcast(_state_frame(spark, large)), "column_name").where(
-            F.col("v").between(F.col("lo"), F.col("hi"))
-        )
-        hist = cand.groupBy(
-            "column_name", _bucket(F.col("v"), F.col("blo"), F.col("bhi"), buckets).alias("b")
-        ).agg(
-            F.sum("w").alias("cnt"),
-            F.count(F.lit(1)).alias("rows"),
-            F.min("v").alias("vlo"),
-            F.max("v").alias("vhi"),
-            F.first("k").alias("k"),
-        )
-        chosen = _crossing(hist, "b").select(
-            "column_name", (F.col("k") - (F.col("cum") - F.col("cnt"))).alias("k_next"), "vlo", "vhi", "rows"
-        ).collect()
-        for r in chosen:
-            c = r["column_name"]
-            del states[c]
-            if r["vlo"] == r["vhi"]:
-                done[c] = r["vlo"]
-            else:
-                states[c] = (r["k_next"], r["vlo"], r["vhi"], r["vlo"], r["vhi"], r["rows"])
-    if states:
-        exact = (
-            long.join(F.broadcast(_state_frame(spark, states)), "column_name")
-            .where(F.col("v").between(F.col("lo"), F.col("hi")))
-            .groupBy("column_name", "v")
-            .agg(F.sum("w").alias("cnt"), F.first("k").alias("k"))
-        )
-        for r in _crossing(exact, "v").select("column_name", "v").collect():
-            done[r["column_name"]] = r["v"]
+        candidates = spark.createDataFrame(open_cuts, "column_name string, k bigint, lo double, hi double")
+        cuts = narrow(long, candidates, buckets).collect()
     return spark.createDataFrame(
-        [(c, done.get(c), n) for c, n in counts.items()],
+        [(c, found[c], n) for c, n in counts.items()],
         "column_name string, median_value double, value_count bigint",
     )
 

@@ -201,7 +201,23 @@ def test_lower_medians_match_brute_force(spark):
         values[name] = sorted(vals)
     long = spark.createDataFrame(rows, "column_name string, v double, w bigint")
     expected = {c: (vals[(len(vals) + 1) // 2 - 1], len(vals)) for c, vals in values.items()}
-    # Tiny buckets and limits force several refinement levels and the exact step.
-    for limit, levels in ((1, 1), (1, 4), (50, 2), (10**9, 1)):
-        got = lower_medians(long, levels=levels, buckets=8, exact_limit=limit).collect()
+    # Few buckets force many cuts.
+    for buckets in (8, 4096):
+        got = lower_medians(long, buckets=buckets).collect()
         assert {r["column_name"]: (r["median_value"], r["value_count"]) for r in got} == expected
+
+
+def test_far_outliers_do_not_slow_the_median(spark):
+    outliers = [10.0**e for e in range(20, 300, 10)]
+    values = spark.range(1, 200_001).select(F.col("id").cast("double").alias("v"))
+    long = values.union(spark.createDataFrame([(v,) for v in outliers], "v double")).select(
+        F.lit("amount").alias("column_name"), "v", F.lit(1).cast("bigint").alias("w")
+    )
+    left = [long.count()]
+    cut = fits.median_magnitudes(long)
+    for _ in range(2):
+        r = cut.first()
+        left.append(long.where(F.col("v").between(r["lo"], r["hi"])).count())
+        cut = fits.narrow(long, cut.drop("n"))
+    assert left[1] < left[0] / 10 and left[2] < left[1] / 1000
+    assert fits.lower_medians(long).first()["median_value"] == 100_014.0

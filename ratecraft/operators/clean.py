@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import nan_to_null
@@ -59,6 +59,21 @@ def fit(df: DataFrame, spec: TableSpec, relative_error: float = RELATIVE_ERROR)
     return Fills({r["column_name"]: r["mode_value"] for r in mode_rows}, numeric)
 
 
+def save_fills(spark: SparkSession, fills: Fills, path: str) -> None:
+    """Keep fitted fills as a small table at ``path`` (which must not exist yet)."""
+    rows = [(c, v, None) for c, v in fills.categorical.items()] + [(c, None, v) for c, v in fills.numeric.items()]
+    frame = spark.createDataFrame(rows, "column_name string, mode string, median double")
+    frame.withColumn("numeric", F.col("column_name").isin(list(fills.numeric))).write.parquet(path)
+
+
+def load_fills(spark: SparkSession, path: str) -> Fills:
+    rows = spark.read.parquet(path).collect()
+    return Fills(
+        {r["column_name"]: r["mode"] for r in rows if not r["numeric"]},
+        {r["column_name"]: r["median"] for r in rows if r["numeric"]},
+    )
+
+
 def _fill(c: str, dtype: str, value, numeric: bool) -> Column:
     if value is None:
         return F.col(c)

@@ -8,6 +8,7 @@ per group and hot groups cost nothing extra.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -201,3 +202,57 @@ def rate_lift(report_rows: DataFrame) -> DataFrame:
         rate.alias("default_rate"),
         F.when(overall > 0, rate / overall).alias("lift"),
     )
+
+
+def chi_square_tail(x: float | None, degrees: int | None) -> float | None:
+    """Chance that a chi-square variable with whole ``degrees`` exceeds ``x``; NULL without degrees.
+
+    The tail with two degrees more exceeds the tail by one positive term, starting from the
+    closed forms for one and two degrees.
+    """
+    if x is None or not degrees:
+        return None
+    half = max(x, 0.0) / 2
+    if half == 0:
+        return 1.0
+    shape, tail = (0.5, math.erfc(math.sqrt(half))) if degrees % 2 else (1.0, math.exp(-half))
+    while shape < degrees / 2:
+        tail += math.exp(shape * math.log(half) - half - math.lgamma(shape + 1))
+        shape += 1
+    return min(tail, 1.0)
+
+
+def dependence(report_rows: DataFrame) -> DataFrame:
+    """Pearson's chi-square test, per dimension, of whether the label depends on the value.
+
+    From report rows; only rows labelled 0 or 1 count, and only values and classes that have
+    some. Few expected rows in a cell (``smallest_expected`` below about 5) make the test
+    unreliable. A dimension with one value or one class has no degrees of freedom, and then
+    chi_square, p_value and cramers_v are NULL. The tail is computed for one row a dimension.
+    """
+    per_dim = Window.partitionBy("dimension")
+    n0, n1 = F.col("target_0_count"), F.col("target_1_count")
+    rows = report_rows.where(n0 + n1 > 0).select(
+        "dimension", n1.alias("ones"), (n0 + n1).alias("size"),
+        F.sum(n1).over(per_dim).alias("all_ones"), F.sum(n0 + n1).over(per_dim).alias("n"),
+    )
+    expected_1 = F.col("size") * F.col("all_ones") / F.col("n")
+    expected_0 = F.col("size") * (F.col("n") - F.col("all_ones")) / F.col("n")
+    gap = F.col("ones") - expected_1  # the other class is off by as much
+    present = [F.when(e > 0, e) for e in (expected_0, expected_1)]
+    tests = rows.groupBy("dimension").agg(
+        F.max("n").alias("tested_rows"),
+        F.count(F.lit(1)).alias("value_count"),
+        F.min(F.least(*present)).alias("smallest_expected"),
+        F.sum(gap * gap * (F.try_divide(F.lit(1.0), expected_0) + F.try_divide(F.lit(1.0), expected_1))).alias("x"),
+        F.max(F.col("all_ones").between(1, F.col("n") - 1).cast("bigint")).alias("more_classes"),
+    )
+    degrees = (F.col("value_count") - 1) * F.col("more_classes")
+    tail = F.udf(lambda x, n: chi_square_tail(x, n), "double")
+    return tests.select(
+        "dimension", "tested_rows", "value_count", "smallest_expected",
+        F.when(degrees > 0, F.col("x")).alias("chi_square"),
+        degrees.alias("degrees_of_freedom"),
+        F.round(tail("x", degrees), 6).alias("p_value"),
+        F.when(degrees > 0, F.sqrt(F.col("x") / F.col("tested_rows"))).alias("cramers_v"),
+    )

@@ -10,12 +10,13 @@ its file name and arrival time) serves validation and redelivery checks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from ratecraft.operators import dedup, outcomes, profile
+
+from ratecraft.operators import dedup, history, outcomes, profile
 from ratecraft.operators.clean import apply_fills, fit
 from ratecraft.plans import loans
 from ratecraft.session import scratch_folder
 from ratecraft.sources.csv_files import read_csv
-from ratecraft.sources.csv_lines import redelivered_files, split_good_bad
+from ratecraft.sources.csv_lines import is_late, reconcile, redelivered_files, split_good_bad
 from ratecraft.sources.tables import read_table
 from ratecraft.sources.views import register, write_table
 from ratecraft.spec import TableSpec
@@ -83,3 +84,23 @@ def csv_validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def redelivered(spark: SparkSession, folder: str) -> DataFrame:
     """Files delivered more than once in the folder's application_csv, and whether identical."""
     return redelivered_files(read_table(spark, folder, "application_csv"))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every line of the folder's deliveries: why a load holds more rows than expected."""
+    return reconcile(read_table(spark, folder, "application_csv"), loans.load_spec(spark, folder))
+
+
+def applicant_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated history of every applicant in the folder's deliveries.
+
+    Files that arrived on time are written as a first history; the late ones then correct it,
+    the way later deliveries would.
+    """
+    spec = loans.load_spec(spark, folder)
+    lines = read_table(spark, folder, "application_csv")
+    states = None
+    for batch in (lines.where(~is_late()), lines.where(is_late())):
+        states = write_table(history.daily_states(batch, spec, states), scratch_folder(spark, "applicant-states"))
+        versions = write_table(history.versions(states, spec), scratch_folder(spark, "applicant-history"))
+    return versions

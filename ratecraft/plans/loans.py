@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import band_column, days_to_years
@@ -454,6 +454,56 @@ def default_rate_lift(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.rate_lift(full_report(spark, folder))
 
 
+def default_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether default depends on each of the 19 dimensions, and where groups are too small to tell."""
+    return outcomes.dependence(full_report(spark, folder))
+
+
+def _figures(df: DataFrame, section: str, item: str | Column, value: str | Column | None, measures: dict) -> DataFrame:
+    """One row per row and measure of ``df``: section, item, value, measure, number."""
+    entries = [F.struct(F.lit(m).alias("measure"), F.col(c).cast("double").alias("number")) for m, c in measures.items()]
+    return df.select(
+        F.lit(section).alias("section"), item, F.lit(value).cast("string").alias("value"), F.inline(F.array(*entries))
+    )
+
+
+def credit_analysis_session(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole analysis from applications cleaned once: duplicates, gaps, ranges and default rates.
+
+    One row per figure, named by section, item, value and measure. The cleaned rows stay
+    published as the view credit_data, with ages and years employed, for further questions.
+    """
+    spec = load_spec(spark, folder)
+    raw = load_applications(spark, folder)
+    unique = _store_unique(_unique(spark, folder))
+    filled = cleaning.apply_fills(unique, cleaning.fit(unique, spec, 0.0))
+    view = publish(materialize(filled, "clean-applications"), spec)
+
+    counts = dedup.row_count(raw).unionByName(
+        dedup.row_count(unique).withColumnRenamed("row_count", "distinct_rows"), allowMissingColumns=True
+    )
+    rows = counts.agg(F.max("row_count").alias("total_rows"), F.max("distinct_rows").alias("distinct_rows"))
+    rows = rows.withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))
+    figures = _figures(
+        rows, "duplicates", F.lit("rows").alias("item"), None,
+        {m: m for m in ("total_rows", "distinct_rows", "duplicate_rows")},
+    )
+    for measure, df in (("before", unique), ("after", view)):
+        gaps = profile.null_counts(df, spec.features).unpivot([], spec.features, "item", "gaps")
+        figures = figures.unionByName(_figures(gaps, "missing", "item", None, {measure: "gaps"}))
+    ranges = [
+        F.struct(F.lit(name).alias("item"), *[F.col(f"{m}_{name}").cast("double").alias(m) for m in ("min", "max")])
+        for _, name in RANGES
+    ]
+    extremes = outcomes.ranges(view, RANGES).select(F.inline(F.array(*ranges)))
+    figures = figures.unionByName(_figures(extremes, "range", "item", None, {"min": "min", "max": "max"}))
+    report = outcomes.report(with_bands(view, spec), spec.report_dimensions(), spec.label)
+    measures = {m: m for m in outcomes.MEASURES}
+    return figures.unionByName(
+        _figures(report, "rate", F.col("dimension").alias("item"), F.col("value"), measures)
+    )
+
+
 # ---------------------------------------------------------------- chart tables
 
 

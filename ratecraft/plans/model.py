@@ -15,8 +15,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.functions.columns import nan_to_null
+from ratecraft.operators import clean as cleaning
+from ratecraft.operators.dedup import deduplicate
 from ratecraft.plans import loans
-from ratecraft.session import scratch_folder
+from ratecraft.session import materialize, scratch_folder
+from ratecraft.sources.csv_lines import parse_lines
+from ratecraft.sources.tables import read_table
 from ratecraft.spec import TableSpec
 
 # Rows whose id is NULL or divisible by HOLDOUT_MODULUS are kept out of training.
@@ -33,8 +38,9 @@ def labelled(spec: TableSpec) -> Column:
 
 
 def _signed_log(c: str) -> Column:
-    x = F.col(c).cast("double")
-    return F.signum(x) * F.log1p(F.abs(x))
+    """Finite for every input: infinities count as the largest doubles, a value missing after filling as 0."""
+    x = nan_to_null(F.col(c).cast("double"))
+    return F.coalesce(F.signum(x) * F.least(F.log1p(F.abs(x)), F.lit(710.0)), F.lit(0.0))
 
 
 def features(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -62,8 +68,8 @@ def pipeline(spec: TableSpec, reg_param: float = 0.01, width: int = 4096) -> Pip
 
 
 def fit(cleaned: DataFrame, spec: TableSpec) -> PipelineModel:
-    """Fit on labelled cleaned rows outside the holdout."""
-    train = features(cleaned, spec).where(labelled(spec) & ~held_out(spec)).persist()
+    """Fit on the labelled rows of ``cleaned``."""
+    train = features(cleaned, spec).where(labelled(spec)).persist()
     try:
         return pipeline(spec).fit(train)
     finally:
@@ -84,7 +90,34 @@ def default_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the folder's cleaned applications, write every row's score, return the scores."""
     spec = loans.load_spec(spark, folder)
     cleaned = loans.cleaned(spark, folder)
-    model = fit(cleaned, spec)
+    model = fit(cleaned.where(~held_out(spec)), spec)
     out = scratch_folder(spark, "default-scores")
     score(model, cleaned, spec).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def keep_scorer(spark: SparkSession, history: DataFrame, spec: TableSpec, path: str) -> None:
+    """Fit fills and model on ``history`` (unique rows) and keep both under ``path`` for later deliveries."""
+    fills = cleaning.fit(history, spec, relative_error=0.0)
+    cleaning.save_fills(spark, fills, f"{path}/fills")
+    fit(cleaning.apply_fills(history, fills), spec).write().save(f"{path}/model")
+
+
+def score_with(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str) -> DataFrame:
+    """Score the unique rows of ``rows`` with what :func:`keep_scorer` kept under ``path``."""
+    fills = cleaning.load_fills(spark, f"{path}/fills")
+    filled = cleaning.apply_fills(deduplicate(rows), fills)
+    return score(PipelineModel.load(f"{path}/model"), filled, spec)
+
+
+def score_new_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn default risk from the folder's applications and score those delivered as CSV lines.
+
+    Gaps in new rows take the values fitted on the loaded applications, and new categories
+    are hashed like known ones.
+    """
+    spec = loans.load_spec(spark, folder)
+    kept = scratch_folder(spark, "default-scorer")
+    keep_scorer(spark, materialize(loans.drop_duplicates(spark, folder), "unique-applications"), spec, kept)
+    arrived = parse_lines(read_table(spark, folder, "application_csv"), spec.schema())
+    return materialize(score_with(spark, arrived, spec, kept), "new-application-scores")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ratecraft.spec import TableSpec
 
@@ -25,6 +26,8 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
+LATE_AFTER_DAYS = 2
+
 # Valid text of numbers in a delivered file (NA and empty fields are allowed everywhere).
 INT_PATTERN = r"^-?[0-9]+$"
 DOUBLE_PATTERN = r"^[-+]?(([0-9]+(\.[0-9]*)?)|(\.[0-9]+))([eE][-+]?[0-9]+)?$|^[-+]?Infinity$|^NaN$"
@@ -47,6 +50,12 @@ def drop_date(file_name: str | Column = "file_name") -> Column:
     return F.to_date(F.regexp_extract(c, r"(\d{4}-\d{2}-\d{2})", 1))
 
 
+def is_late(file_name: str = "file_name", arrived_at: str = "arrived_at") -> Column:
+    """True for a delivery at least LATE_AFTER_DAYS after midnight UTC starting its drop date."""
+    due = (F.unix_date(drop_date(file_name)).cast("bigint") + LATE_AFTER_DAYS) * 86400
+    return F.coalesce(F.unix_seconds(F.col(arrived_at)) >= due, F.lit(False))
+
+
 def ddl(schema: T.StructType) -> str:
     """The schema as a DDL column list, e.g. "`a` int, `b` string"."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -122,14 +131,14 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
     One row per file_name with two or more deliveries: deliveries, first_arrived_at,
     last_arrived_at and identical (same number of lines and the same text at every
-    line_no, byte for byte). Per (file_name, line_no) the deliveries agree exactly when
-    every delivery has that line (its row count equals the number of deliveries) and
-    the smallest and largest text are equal, so only mergeable aggregates are needed
-    and no group ever holds a whole file.
+    line_no, byte for byte). The deliveries of a file agree exactly when each of them has
+    every line number (the fewest copies of a number equal the number of deliveries) and
+    the smallest and largest text of each are equal. These are mergeable aggregates: no
+    task ever holds a whole file, and only one row per file is joined.
     """
-    per_delivery = lines.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("_lines"))
     per_file = (
-        per_delivery.groupBy("file_name")
+        lines.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("_lines"))
+        .groupBy("file_name")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("arrived_at").alias("first_arrived_at"),
@@ -137,19 +146,59 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("deliveries") >= 2)
     )
-    per_line = lines.join(per_file.select("file_name"), "file_name", "left_semi")
-    line_checks = per_line.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("line").alias("lo"), F.max("line").alias("hi")
-    )
-    differs = (
-        line_checks.join(per_file.select("file_name", "deliveries"), "file_name")
+    agreement = (
+        lines.groupBy("file_name", "line_no")
+        .agg(F.count(F.lit(1)).alias("copies"), (F.min("line") == F.max("line")).alias("same"))
         .groupBy("file_name")
-        .agg(F.max((F.col("copies") < F.col("deliveries")) | (F.col("lo") != F.col("hi"))).alias("_differs"))
+        .agg(F.min("copies").alias("fewest"), F.bool_and("same").alias("same"))
     )
-    return per_file.join(differs, "file_name", "left").select(
+    return per_file.join(agreement, "file_name").select(
         "file_name",
         "deliveries",
         "first_arrived_at",
         "last_arrived_at",
-        (~F.coalesce(F.col("_differs"), F.lit(False))).alias("identical"),
+        ((F.col("fewest") >= F.col("deliveries")) & F.col("same")).alias("identical"),
+    )
+
+
+def reconcile(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Where every line of every delivery went, one row per (file_name, arrived_at).
+
+    total_lines = header_lines + blank_lines + loaded_rows, and ``bad_rows`` of the loaded
+    rows break the declared schema. Each loaded row counts once more, by where an equal row
+    (in all typed columns) was first: redelivered_rows were in an earlier delivery of the
+    same file, other_file_rows in an earlier one of another file; of the rest, new_rows is
+    the first copy in this delivery and repeated_rows its further copies. Deliveries follow
+    each other by arrival, then by file name. Copies are counted before rows are compared,
+    so a row in every file costs one record per delivery.
+    """
+    delivery = ["file_name", "arrived_at"]
+    checked = validate_lines(lines, spec).withColumn("_bad", F.col("reason").isNotNull())
+    rows = parse_lines(checked, spec.schema(), keep=(*delivery, "_bad"))
+    copies = rows.groupBy(*delivery, *spec.names).agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if("_bad").alias("bad")
+    )
+    equal = Window.partitionBy(*spec.names)
+    here = F.struct("arrived_at", "file_name")
+    seen = copies.select(
+        *delivery, "copies", "bad",
+        (F.col("arrived_at") > F.min("arrived_at").over(Window.partitionBy(*spec.names, "file_name"))).alias("in_file"),
+        (here > F.min(here).over(equal)).alias("anywhere"),
+    )
+    elsewhere, fresh = ~F.col("in_file") & F.col("anywhere"), ~F.col("anywhere")
+    loads = seen.groupBy(*delivery).agg(
+        F.sum("copies").alias("loaded_rows"),
+        F.sum("bad").alias("bad_rows"),
+        F.sum(F.when(F.col("in_file"), F.col("copies"))).alias("redelivered_rows"),
+        F.sum(F.when(elsewhere, F.col("copies"))).alias("other_file_rows"),
+        F.count_if(fresh).alias("new_rows"),
+        F.sum(F.when(fresh, F.col("copies") - 1)).alias("repeated_rows"),
+    )
+    totals = lines.groupBy(*delivery).agg(
+        F.count(F.lit(1)).alias("total_lines"), F.count_if(F.col("line_no") == 1).alias("header_lines")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in loads.columns if c not in delivery]
+    blank = F.col("total_lines") - F.col("header_lines") - F.col("loaded_rows")
+    return totals.join(loads, delivery, "left").select(*delivery, "total_lines", "header_lines", *counts).select(
+        *delivery, "total_lines", "header_lines", blank.alias("blank_lines"), *[c for c in loads.columns if c not in delivery]
     )

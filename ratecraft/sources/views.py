@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,29 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no published version under {root}")
     return spark.read.parquet(versions[max(versions)])
+
+
+def add_changes(
+    spark: SparkSession,
+    changes: DataFrame,
+    root: str,
+    version: int,
+    merge: Callable[[DataFrame], DataFrame],
+    merge_every: int = 32,
+) -> DataFrame:
+    """Store what ``version`` adds to a growing table under ``root``; return the table up to it.
+
+    Only the changes are written, so each write follows its input. ``merge`` sums rows that
+    belong together; the result may hold them apart. Every ``merge_every`` versions the
+    merged table is stored, which bounds the folders that a reader opens. A version stored
+    again (after a stop) counts once.
+    """
+    root = root.rstrip("/")
+    publish_version(changes, f"{root}/changes", version)
+    totals = {v: path for v, path in _complete_versions(spark, f"{root}/totals").items() if v < version}
+    since = max(totals, default=-1)
+    paths = [p for v, p in _complete_versions(spark, f"{root}/changes").items() if since < v <= version]
+    table = spark.read.schema(changes.schema).parquet(*paths, *[totals[v] for v in totals if v == since])
+    if (version + 1) % merge_every == 0:
+        return spark.read.parquet(publish_version(merge(table), f"{root}/totals", version))
+    return table

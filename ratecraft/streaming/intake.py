@@ -8,6 +8,10 @@ publishes each trigger's result with ``foreachBatch`` as a new version folder
 under its output folder, replacing nothing: a batch replayed after a failure
 writes the same version again, so nothing is lost or counted twice. Nothing is
 dropped for lateness (no watermark): late files update the groups they belong to.
+
+Tables that grow with the data are kept as changes: a trigger writes only what its input
+adds (see :func:`ratecraft.sources.views.add_changes`). At scale, keep the state of
+:func:`unique_rows` in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -16,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratecraft.functions.columns import band_column, nan_to_null
+from ratecraft.operators.fits import lower_medians
 from ratecraft.operators.outcomes import outcome_counts, with_rates
 from ratecraft.operators.rollup import report_from_counts, value_class_counts
-from ratecraft.sources.csv_lines import LINE_SCHEMA, drop_date, is_body, parse_lines
-from ratecraft.sources.views import publish_version, read_latest
+from ratecraft.sources.csv_lines import LINE_SCHEMA, drop_date, is_body, is_late, parse_lines
+from ratecraft.sources.views import add_changes, publish_version, read_latest
 from ratecraft.spec import TableSpec
 
-LATE_AFTER_DAYS = 2
+CLASS_COUNTS = ("target_0_count", "target_1_count", "total_count")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -55,15 +61,16 @@ def _start(
     name: str,
     available_now: bool,
     shuffle_partitions: int | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Start a complete-mode query publishing through ``publish``.
+    """Start a query publishing each trigger through ``publish``.
 
     ``shuffle_partitions`` sets the number of state-store partitions (and of shuffle
     partitions inside each trigger) for this query only; Spark fixes it when the query
     first starts and keeps it in the checkpoint.
     """
     writer = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .foreachBatch(publish)
@@ -84,20 +91,15 @@ def _start(
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
-    """Per delivery (file_name, arrived_at): drop date, body line count and whether it is late.
+    """Per delivery (file_name, arrived_at): drop date, whether it is late, and body line count."""
+    return lines.groupBy(
+        drop_date("file_name").alias("drop_date"), "file_name", "arrived_at", is_late().alias("late")
+    ).agg(F.count_if(is_body()).alias("body_lines"))
 
-    A delivery is late when it arrives at least two days after midnight UTC starting
-    its drop date.
-    """
-    late = F.unix_seconds(F.col("arrived_at")) >= (
-        F.unix_date(F.col("drop_date")).cast("bigint") + LATE_AFTER_DAYS
-    ) * 86400
-    return (
-        lines.withColumn("drop_date", drop_date("file_name"))
-        .groupBy("drop_date", "file_name", "arrived_at")
-        .agg(F.count_if(is_body()).alias("body_lines"))
-        .withColumn("late", late)
-    )
+
+def _whole_deliveries(parts: DataFrame) -> DataFrame:
+    """One row per delivery, also when its lines came in several triggers."""
+    return parts.groupBy("drop_date", "file_name", "arrived_at", "late").agg(F.sum("body_lines").alias("body_lines"))
 
 
 def intake_by_drop_date(per_delivery: DataFrame) -> DataFrame:
@@ -111,18 +113,19 @@ def intake_by_drop_date(per_delivery: DataFrame) -> DataFrame:
 
 
 def start_intake_by_drop_date(
-    lines: DataFrame,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
-    shuffle_partitions: int | None = None,
+    lines: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Count deliveries, files and lines per drop date; publishes versions under ``out``."""
+    """Count deliveries, files and lines per drop date; publishes versions under ``out``.
+
+    The query keeps no state: each trigger stores its own deliveries (``out``-deliveries).
+    """
+    session = lines.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(intake_by_drop_date(batch), out, batch_id)
+        parts = add_changes(session, deliveries(batch), f"{out.rstrip('/')}-deliveries", batch_id, _whole_deliveries)
+        publish_version(intake_by_drop_date(_whole_deliveries(parts)), out, batch_id)
 
-    return _start(deliveries(lines), publish, checkpoint, "intake_by_drop_date", available_now, shuffle_partitions)
+    return _start(lines, publish, checkpoint, "intake_by_drop_date", available_now)
 
 
 # ---------------------------------------------------------------- running rate by contract type
@@ -146,7 +149,7 @@ def start_rate_by(
         publish_version(with_rates(batch), out, batch_id)
 
     counts = unique_rows(lines, spec).groupBy(by).agg(*outcome_counts(spec.label))
-    return _start(counts, publish, checkpoint, f"rate_by_{by.lower()}", available_now, shuffle_partitions)
+    return _start(counts, publish, checkpoint, f"rate_by_{by.lower()}", available_now, shuffle_partitions, "complete")
 
 
 # ---------------------------------------------------------------- the full report, kept current
@@ -162,24 +165,81 @@ def start_credit_report(
 ) -> StreamingQuery:
     """Keep the full default-rate report current; publishes versions under ``out``.
 
-    State: the distinct rows seen (to judge duplicates) and per-value class counts of
-    the report's source columns. Each trigger writes the counts (``out``-counts),
-    refits modes and medians from them and rebuilds the report, so fills always
-    reflect every row seen.
+    State: the distinct rows seen (to judge duplicates). Each trigger stores the per-value
+    class counts of its new rows (``out``-counts), then refits modes and medians from all
+    counts and rebuilds the report, so fills always reflect every row seen.
     """
-
-    counts_path = f"{out.rstrip('/')}-counts"
     session = lines.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The refit runs several jobs; they read the written counts table, not the
-        # streaming plan, which each of them would otherwise run again, and they run in
-        # the caller's session, where adaptive execution sizes their shuffles.
-        counts = session.read.parquet(publish_version(batch, counts_path, batch_id))
+        # The refit runs several jobs; they read stored counts, not the streaming plan, which
+        # each of them would otherwise run again, and they run in the caller's session, where
+        # adaptive execution sizes their shuffles.
+        counts = add_changes(
+            session, value_class_counts(batch, spec), f"{out.rstrip('/')}-counts", batch_id,
+            lambda df: _summed(df, "column_name", "text", "num"),
+        )
         publish_version(report_from_counts(counts, spec), out, batch_id)
 
-    counts = value_class_counts(unique_rows(lines, spec), spec)
-    return _start(counts, publish, checkpoint, "credit_report", available_now, shuffle_partitions)
+    return _start(unique_rows(lines, spec), publish, checkpoint, "credit_report", available_now, shuffle_partitions)
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in CLASS_COUNTS])
+
+
+# ---------------------------------------------------------------- drift of a band's rates by drop month
+
+
+def _band_rates_by_month(counts: DataFrame, spec: TableSpec, band_name: str) -> DataFrame:
+    """Rates per drop month and band label from class counts per (overall, drop_month, amount)."""
+    band = spec.band(band_name)
+    everything = counts.where("overall").select(
+        F.lit(band.source).alias("column_name"), nan_to_null("amount").alias("v"), F.col("total_count").alias("w")
+    )
+    fitted = lower_medians(everything.where(F.col("v").isNotNull())).first()
+    median = F.lit(fitted["median_value"] if fitted else None).cast("double")
+    filled = F.coalesce(nan_to_null("amount"), median)
+    labelled = counts.where(~F.col("overall")).withColumn(band_name, band_column(filled, band.rules))
+    return with_rates(_summed(labelled, "drop_month", band_name))
+
+
+def start_band_rate_by_month(
+    lines: DataFrame,
+    spec: TableSpec,
+    band_name: str,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    shuffle_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep default rates per drop month and label of a band current, to watch drift.
+
+    A row counts once in each month that delivered it, however often; the median that fills
+    missing amounts is fitted on rows counted once over all months. The stream therefore
+    carries each row twice, for its month and for the whole, and one state removes the
+    duplicates of both. Late files correct earlier months. The band must read a loaded column.
+    """
+    session = lines.sparkSession
+    source = spec.band(band_name).source
+    month = F.trunc(drop_date("file_name"), "month")
+    rows = parse_lines(lines.withColumn("drop_month", month), spec.schema(), keep=("drop_month",))
+    scopes = F.array(
+        F.struct(F.lit(False).alias("overall"), F.col("drop_month").alias("month")),
+        F.struct(F.lit(True).alias("overall"), F.lit(None).cast("date").alias("month")),
+    )
+    scoped = rows.select(*spec.names, F.inline(scopes)).withColumnRenamed("month", "drop_month")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy("overall", "drop_month", F.col(source).cast("double").alias("amount"))
+        counts = add_changes(
+            session, new.agg(*outcome_counts(spec.label)), f"{out.rstrip('/')}-counts", batch_id,
+            lambda df: _summed(df, "overall", "drop_month", "amount"),
+        )
+        publish_version(_band_rates_by_month(counts, spec, band_name), out, batch_id)
+
+    unique = _normalized(scoped).dropDuplicates()
+    return _start(unique, publish, checkpoint, f"{band_name}_by_month", available_now, shuffle_partitions)
 
 
 def read_result(spark: SparkSession, out: str) -> DataFrame:

@@ -211,6 +211,11 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of similar ones: that with the smallest id."""
-    kept = similar_documents(docs).filter("doc_id <=> class_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept["_kept"]), "left_semi")
+    """One document of each class of similar ones: that with the smallest id.
+
+    Rows equal in id and text are one document, of which one row stays. An id that different texts share
+    names several documents, each judged by its own class.
+    """
+    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    kept = similar_documents(marked, "_row").filter("_row = class_id").select("_row").distinct()
+    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

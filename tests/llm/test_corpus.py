@@ -63,6 +63,14 @@ def test_large_group_of_near_copies_is_split_and_found(spark, monkeypatch):
     assert sum(r.n_links for r in found) >= 0.9 * 300 * 299
 
 
+def test_one_document_of_each_class_stays(spark):
+    text = made_up(random.Random(11), 60)
+    rows = [(1, text), (2, text), (2, text + " more"), (2, "another text"), (2, "another text"), (None, "nobody's"), (None, "nobody's"), (3, None), (4, None)]
+    left = similarity.drop_similar(spark, frame(spark, rows), "").collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in left) == sorted([("1", text), ("2", "another text"), ("None", "nobody's"), ("3", "None")])
+    assert similarity.drop_similar(spark, frame(spark, rows).limit(0), "").count() == 0
+
+
 def test_contamination_matches_brute_force(spark, corpus):
     rng = random.Random(6)
     items = [("a", made_up(rng, 30)), ("b", " ".join(corpus[0][1].split()[:12] + ["z"] * 9)), ("c", "w1 W2"), ("d", None), (None, "one"), ("e", "")]

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)  # folders made inside temporary_tables
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "ratecraft") -> SparkSession:
@@ -56,5 +60,26 @@ def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
+    made = _stored.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the intermediate tables that jobs store inside the block when it ends.
+
+    Write or collect results inside the block: the DataFrames that jobs return there may read
+    these tables. Without such a block, intermediate tables stay under the checkpoint folder.
+    """
+    made: list[str] = []
+    outer = _stored.set(made)
+    try:
+        yield
+    finally:
+        _stored.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,37 +1,37 @@
-"""Scores texts with an n-gram language model, run as a weighted automaton with failure arcs.
-
-States are the frequent contexts of up to two words. A state has an arc for each word that often
-follows it, weighted with the smoothed log-probability, and a failure arc, weighted with the mass left
-for all other words, to the state of the context without its first word. The last state knows only how
-frequent words are. Reading a text from left to right follows one arc for each word, after as many
-failure arcs as it takes, and sums their weights.
-
-N-grams are counted over all training texts. The automaton holds those with at least SHARE of all
-tokens, so it has at most 1 / SHARE words and as many arcs of each length, whatever the corpus. Rarer
-words end a context; their own frequencies stay in a table and are joined.
+"""Scores texts with an n-gram language model, a weighted automaton with failure arcs.
+
+Its states are all contexts of up to two words in the training texts. A state has an arc for each word
+that follows it there, and a failure arc, weighted with the mass left for all other words, to the state
+of the context without its first word. The last state knows only how frequent words are. All weights
+follow from how often n-grams occur, so the automaton is kept as their counts, and every n-gram counts,
+however rare.
+
+No machine holds all counts. Texts are dealt into blocks and n-grams, by their hash, into ranges. A
+block sends each range its distinct n-grams once, with their number in its training texts; the range
+adds up what all blocks send and returns the sums. So a frequent n-gram moves no more often than there
+are blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratecraft.llm.words import BETWEEN_SPACES, Hasher, Words, list_array, words_udf
-from ratecraft.session import materialize
+from ratecraft.llm.words import BASE, BETWEEN_SPACES, Hasher, Words, mix
 from ratecraft.sources.tables import read_table
 
 ORDER = 3
-BITS = 21  # a frequent word's number; three make one 64-bit key
-SHARE = 5e-7
-FEWEST = 2  # an n-gram seen once tells nothing
-DISCOUNT = 0.5  # taken from each arc's count for words that do not have one
+# how many occurrences of a context its shorter one is worth, by the context's length
+PRIOR = {1: 2000.0, 2: 20.0}
 END = np.uint64(0x5E17)  # stands for the end of a text
 TALLY = 1 << 22  # keys counted at a time before they are shuffled
+BLOCK_BYTES = 8 << 20  # text in a block; there are as many ranges as blocks
+FOUND = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -42,77 +42,6 @@ def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.repeat(np.arange(n), words.counts + 1)
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value lies in the sorted keys; -1 if it does not."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-@dataclass
-class Automaton:
-    """words and grams[n] are sorted; a gram's key packs its words' numbers, the first highest."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
-    grams: dict[int, np.ndarray] = field(default_factory=dict)
-    weights: dict[int, np.ndarray] = field(default_factory=dict)  # log10 weight of each arc, by length
-    fails: dict[int, np.ndarray] = field(default_factory=dict)  # and of the failure arc of each context
-    seen: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.weights[1] = np.log10((self.counts + 0.5) / self.scale)
-        self.grams[1], self.seen[1] = np.arange(len(self.words)), self.counts
-
-    @property
-    def scale(self) -> float:
-        return self.total + 0.5 * (self.distinct + 1)
-
-    def keys(self, tokens: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
-        """The key of the gram of this length that ends at each token; -1 where a word is rare or missing."""
-        ids = find(self.words, tokens)
-        key = ids.copy()
-        for i in range(1, length):
-            before = np.full(len(ids), -1)
-            before[i:] = np.where(text[i:] == text[:-i], ids[:-i], -1)
-            key = np.where((key < 0) | (before < 0), -1, key | before << (BITS * i))
-        return key
-
-    def add(self, length: int, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Arcs for grams of this length, given those of all shorter lengths."""
-        context = find(self.grams[length - 1], grams >> BITS)
-        rest = find(self.grams[length - 1], grams & ((1 << BITS * (length - 1)) - 1))
-        own = (counts - DISCOUNT) / self.seen[length - 1][context]
-        left = np.maximum(1 - np.bincount(context, own, len(self.grams[length - 1])), 1e-9)
-        self.fails[length] = np.log10(left)
-        self.weights[length] = np.log10(own + left[context] * 10 ** self.weights[length - 1][rest])
-        self.grams[length], self.seen[length] = grams, counts
-
-    def read(self, tokens: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token its weight in the automaton, and by frequency alone; and which are rare.
-
-        A rare token's weights lack its own frequency.
-        """
-        weight, waiting = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-        for length in sorted(self.fails, reverse=True):
-            key = self.keys(tokens, text, length - 1)
-            context = np.full(len(tokens), -1)
-            context[1:] = np.where(text[1:] == text[:-1], key[:-1], -1)
-            state = find(self.grams[length - 1], context)
-            arc = find(self.grams[length], self.keys(tokens, text, length))
-            taken = waiting & (arc >= 0)
-            weight[taken] += self.weights[length][arc[taken]]
-            waiting &= ~taken
-            failed = waiting & (state >= 0)
-            weight[failed] += self.fails[length][state[failed]]
-        word = find(self.words, tokens)
-        alone = np.where(word >= 0, self.weights[1][word] if len(self.words) else 0.0, 0.0)
-        return weight + np.where(waiting, alone, 0.0), alone, word < 0
-
-
 def tally(texts: DataFrame, keys: Callable[[Words], np.ndarray]) -> DataFrame:
     """How often each key occurs in all texts; counts are summed in each task before they move."""
 
@@ -135,99 +64,113 @@ def tally(texts: DataFrame, keys: Callable[[Words], np.ndarray]) -> DataFrame:
     return texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.select("key", "count").toArrow()
-    return np.asarray(table["key"]), np.asarray(table["count"])
+def grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's text, and the keys of the n-grams that end there, a row for each length; 0 for none."""
+    hasher, owners, keys = Hasher(BETWEEN_SPACES), [], []
+    for words in hasher.words(pa.concat_arrays(texts.cast(pa.large_string()).chunks)):
+        tokens, text = with_ends(words)
+        found, total, factor = np.zeros((ORDER, len(tokens)), np.uint64), np.zeros(len(tokens), np.uint64), 1
+        for i in range(ORDER):
+            factor = factor * BASE % (1 << 64)
+            total[i:] += tokens[: len(tokens) - i] * np.uint64(factor)
+            found[i, i:] = np.where(text[i:] == text[: len(text) - i], mix(total[i:]), 0)
+        owners.append(text + words.first)
+        keys.append(found)
+    return np.concatenate(owners), np.concatenate(keys, axis=1)
 
 
-def train(texts: DataFrame, order: int = ORDER) -> tuple[Automaton, DataFrame]:
-    """The automaton, and the table of all tokens' counts, from the texts in the only column."""
-    spark = texts.sparkSession
-    vocabulary = materialize(tally(texts, lambda words: with_ends(words)[0]), "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(FEWEST, total * SHARE)
-    key, count = arrays(vocabulary.filter(F.col("count") >= least))
-    key = key.view(np.uint64)
-    order_of = np.argsort(key)
-    model = Automaton(key[order_of], count[order_of], total, distinct)
-    for length in range(2, order + 1):
-        shared = spark.sparkContext.broadcast(model)
-
-        def grams(words: Words, length: int = length, shared=shared) -> np.ndarray:
-            tokens, text = with_ends(words)
-            known = shared.value
-            key = known.keys(tokens, text, length)
-            key = key[key >= 0]
-            if length > 2:  # a frequent gram has frequent parts
-                part = known.grams[length - 1]
-                key = key[(find(part, key >> BITS) >= 0) & (find(part, key & ((1 << BITS * (length - 1)) - 1)) >= 0)]
-            return key
-
-        key, count = arrays(tally(texts, grams).filter(F.col("count") >= least))
-        order_of = np.argsort(key)
-        model.add(length, key[order_of], count[order_of])
-    return model, vocabulary
-
-
-FOUND = "n_tokens long, n_known long, alone double, weight double, rare array<long>"
-
-
-def score_texts(docs: DataFrame, text: str, model: Automaton, vocabulary: DataFrame, into: str = "lm") -> DataFrame:
-    """The rows with a struct column ``into``: n_tokens, n_known, base_score and score.
-
-    Scores are sums of log10-probabilities over all words and the end of a text: by the frequency of
-    each token alone (base_score) and by the automaton (score). n_known counts tokens seen in training.
-    NULL counts as an empty text. Repeated rows stay. A column named ``into`` is replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def read(words: Words) -> pa.Array:
-        tokens, owner = with_ends(words)
-        weight, alone, rare = shared.value.read(tokens, owner)
-        n = len(words.counts)
-        columns = [
-            pa.array(words.counts + 1),
-            pa.array(np.bincount(owner[~rare], minlength=n)),
-            pa.array(np.bincount(owner, alone, n)),
-            pa.array(np.bincount(owner, weight, n)),
-            list_array(owner[rare], pa.array(tokens[rare].view(np.int64)), n),
-        ]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "alone", "weight", "rare"])
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, the lowest byte of each first, then the next: small values take little room."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
 
+def weights(keys: np.ndarray, counts: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """The log10-probability of each token by its frequency alone, and after the words before it."""
+    chance = (counts[0] + 0.5) / scale
+    alone = np.log10(chance)
+    for i, prior in PRIOR.items():
+        context = np.zeros(len(chance))
+        context[1:] = np.where(keys[i, 1:] != 0, counts[i - 1, :-1], 0)
+        chance = (counts[i] + prior * chance) / (context + prior)
+    return alone, np.log10(chance)
+
+
+def score_texts(docs: DataFrame, text: str, training: Column, into: str = "lm") -> DataFrame:
+    """The rows with a struct column ``into``: n_tokens, n_known, train_tokens, base_score and score.
+
+    The model is that of the rows for which ``training`` holds; all rows are scored. Scores are sums of
+    log10-probabilities over all words and the end of a text: by the frequency of each token alone
+    (base_score) and by the automaton (score). A training text's own n-grams count in its score.
+    n_known counts tokens seen in training, train_tokens all tokens there. NULL counts as an empty text.
+    Repeated rows stay. A column named ``into`` is replaced.
+    """
     kept = [c for c in docs.columns if c != into]
-    found = docs.select(
-        F.struct(*kept).alias("row"), F.xxhash64(text).alias("text_key"), words_udf(FOUND, read, BETWEEN_SPACES)(text).alias("found")
-    )
-    found = materialize(found, "lm-found")
-    rare = (  # once for each distinct text
-        found.groupBy("text_key").agg(F.first("found.rare").alias("rare")).select("text_key", F.explode("rare").alias("key"))
-    )
-    known = (
-        rare.join(vocabulary, "key")
-        .groupBy("text_key")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 0.5)).alias("rare_sum"))
-    )
-    rare_known, rare_sum = F.coalesce("rare_known", F.lit(0)), F.coalesce("rare_sum", F.lit(0.0))
-    n_rare = F.size("found.rare")
-    scale = float(np.log10(model.scale))
-    rest = rare_sum + (n_rare - rare_known) * float(np.log10(0.5)) - n_rare * scale
-    return found.join(known, "text_key", "left").select(
-        "row.*",
-        F.struct(
-            F.col("found.n_tokens").alias("n_tokens"),
-            (F.col("found.n_known") + rare_known).alias("n_known"),
-            (F.col("found.alone") + rest).alias("base_score"),
-            (F.col("found.weight") + rest).alias("score"),
-        ).alias(into),
-    )
+    fields = StructType([docs.schema[c] for c in kept])
+    plain = [f.name for f in fields if isinstance(f.dataType.jsonValue(), str)]
+    learned = F.coalesce(training, F.lit(False))
+    vocabulary = tally(docs.filter(learned).select(text), lambda words: with_ends(words)[0])
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    scale = total + 0.5 * (distinct + 1)
+    size = docs.agg(F.sum(F.octet_length(text) + F.lit(1))).first()[0] or 0
+    n = size // BLOCK_BYTES + 1
+    dealt = docs.select(*kept, learned.alias("_training"), F.pmod(F.xxhash64(*plain), F.lit(n)).alias("_block"))
+
+    def ask(table: pa.Table) -> pa.Table:
+        owner, keys = grams(table[text])
+        learned = np.asarray(table["_training"])[owner] & (keys != 0)
+        key, at = np.unique(keys.ravel(), return_inverse=True)
+        count = np.bincount(at, learned.ravel(), len(key)).astype(np.uint64)
+        part = ((key >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(key))
+        spans = list(zip(edges[:-1], edges[1:], strict=True))
+        return pa.table({
+            "block": pa.array([table["_block"][0].as_py()] * len(spans), pa.int64()),
+            "part": part[edges[:-1]],
+            "n": np.diff(edges),
+            "keys": pa.array([pack(np.diff(key[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "counts": pa.array([pack(count[a:b]) for a, b in spans], pa.binary()),
+        })
+
+    def add_up(table: pa.Table) -> pa.Table:
+        sizes = table["n"].to_pylist()
+        keys = np.concatenate([np.cumsum(unpack(k.as_py(), m), dtype=np.uint64) for k, m in zip(table["keys"], sizes, strict=True)])
+        counts = np.concatenate([unpack(c.as_py(), m) for c, m in zip(table["counts"], sizes, strict=True)])
+        at = np.unique(keys, return_inverse=True)[1]
+        sums = np.bincount(at, counts).astype(np.uint64)[at]
+        packed = [pack(x) for x in np.split(sums, np.cumsum(sizes)[:-1])]
+        return table.select(["block", "part", "n"]).append_column("sums", pa.array(packed, pa.binary()))
+
+    def score(table: pa.Table, sums: pa.Table) -> pa.Table:
+        owner, keys = grams(table[text])
+        at = np.unique(keys.ravel(), return_inverse=True)[1]
+        sums = sums.sort_by("part")
+        counts = np.concatenate([unpack(s.as_py(), m) for s, m in zip(sums["sums"], sums["n"].to_pylist(), strict=True)])
+        counts = counts[at].reshape(keys.shape).astype(np.float64)
+        alone, weight = weights(keys, counts, scale)
+        rows = table.num_rows
+        found = {
+            "n_tokens": np.bincount(owner, minlength=rows),
+            "n_known": np.bincount(owner[counts[0] > 0], minlength=rows),
+            "train_tokens": np.full(rows, total),
+            "base_score": np.bincount(owner, alone, rows),
+            "score": np.bincount(owner, weight, rows),
+        }
+        return table.select(kept).append_column(into, pa.StructArray.from_arrays([pa.array(x) for x in found.values()], list(found)))
+
+    asked = dealt.groupBy("_block").applyInArrow(ask, "block long, part long, n long, keys binary, counts binary")
+    sums = asked.groupBy("part").applyInArrow(add_up, "block long, part long, n long, sums binary")
+    return dealt.groupBy("_block").cogroup(sums.groupBy("block")).applyInArrow(score, fields.add(into, StructType.fromDDL(FOUND)))
 
 
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of each document under a model of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     docs = read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    model, vocabulary = train(docs.filter("not held_out").select("text"))
-    scored = score_texts(docs, "text", model, vocabulary)
-    return scored.select(
-        "doc_id", "held_out", "lm.n_tokens", "lm.n_known", F.lit(model.total).cast("long").alias("train_tokens"), "lm.base_score", "lm.score"
+    return score_texts(docs, "text", ~F.col("held_out")).select(
+        "doc_id", "held_out", "lm.n_tokens", "lm.n_known", "lm.train_tokens", "lm.base_score", "lm.score"
     )

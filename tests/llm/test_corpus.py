@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,22 +147,44 @@ def test_fingerprints_match_brute_force(spark, corpus):
         assert by_text.setdefault(r.text, r.fingerprint) == r.fingerprint
 
 
-def test_language_model_is_a_distribution_and_beats_frequencies(spark):
+def test_language_model_is_a_distribution_and_beats_frequencies(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 200)  # n-grams meet from several blocks
     texts = ["the cat sat on the mat"] * 30 + ["a dog ran"] * 10
-    docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    model, vocabulary = language_model.train(docs)
     words = "the cat sat on mat a dog ran".split()
-    # after "the cat", the probabilities of all next tokens, the unknown one included, sum to 1
     ends = [("the cat " + w) for w in words] + ["the cat", "the cat zebra"]
-    asked = spark.createDataFrame([(t,) for t in [*ends, texts[0], None]], "text string")
-    scored = {r.text: r.lm for r in language_model.score_texts(asked, "text", model, vocabulary).collect()}
-    assert scored[None].n_tokens == 1 and scored[None].score == pytest.approx(scored[None].base_score)
-    assert scored[texts[0]].score > scored[texts[0]].base_score
-    tokens, text = next((language_model.with_ends(w) for w in language_model.Hasher(language_model.BETWEEN_SPACES).words(language_model.pa.array(ends))))
-    weight, _, rare = model.read(tokens, text)
-    weight = weight + rare * math.log10(0.5 / model.scale)
-    third = [weight[[i for i in range(len(tokens)) if text[i] == t][2]] for t in range(len(ends))]
-    assert sum(10**w for w in third) == pytest.approx(1.0)
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, t, False) for i, t in enumerate([*ends, texts[0], None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, known boolean")
+    scored = {r.doc_id: r for r in language_model.score_texts(docs, "text", F.col("known")).collect()}
+    assert len(scored) == len(rows) and all(scored[i].text == t for i, t, _ in rows)
+    empty, seen = scored[rows[-1][0]].lm, scored[0].lm
+    assert empty.n_tokens == 1 and empty.score == pytest.approx(empty.base_score)
+    assert seen.score > seen.base_score and seen.train_tokens == 30 * 7 + 10 * 4
+
+    counts = Counter(tuple(t[i : i + n]) for t in ([*x.split(), "</s>"] for x in texts) for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    scale = 250 + 0.5 * (len({g for g in counts if len(g) == 1}) + 1)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.5) / scale
+        prior = language_model.PRIOR[len(gram) - 1]
+        return (counts[gram] + prior * chance(gram[1:])) / (counts[gram[:-1]] + prior)
+
+    for i, text, _ in rows:
+        tokens = [*(text or "").split(), "</s>"]
+        expected = sum(math.log10(chance(tuple(tokens[max(0, k - 2) : k + 1]))) for k in range(len(tokens)))
+        assert scored[i].lm.score == pytest.approx(expected)
+    # after "the cat", the probabilities of all next tokens, the unknown one included, sum to 1
+    assert sum(chance(("the", "cat", w)) for w in [*words, "</s>", "zebra"]) == pytest.approx(1.0)
+
+
+def test_rare_word_runs_count_in_a_large_corpus(spark):
+    rare = "lark ember quill"
+    rows = [(i, "so it goes on " * 5000, True) for i in range(250)] + [(1000 + i, f"{rare} {i}", True) for i in range(2)]
+    rows += [(2000, rare, False), (2001, "quill ember lark", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, known boolean")
+    score = {r.doc_id: r.lm for r in language_model.score_texts(docs, "text", F.col("known")).filter("doc_id >= 2000").collect()}
+    assert score[2000].base_score == pytest.approx(score[2001].base_score)
+    assert score[2000].score > score[2001].score + 1
 
 
 def test_quality_rejects_junk_without_labels(spark):

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +28,32 @@ FEWEST_PAGES = 5  # a run on fewer pages is never the site's
 SLICE_CHARS = 4_000_000  # pages of a host compared at once, by the length of their markup
 
 # elements that never hold the article, those that do, and those that begin a new block of text
-CHROME = set("nav footer aside form script style noscript template iframe svg button select textarea head title dialog menu object canvas".split())
+CHROME = set("nav footer aside script style noscript template iframe svg button select textarea head title dialog menu canvas".split())
 CONTENT = {"article", "main"}
 BLOCKS = set(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# an element ends where one of these begins inside it, unless one of the latter lies between
+ROWS = {"tbody", "thead", "tfoot"}
+FLOW = BLOCKS - {"address", "div", "p"}
+SCOPE = {"table", "td", "th", "caption", "button", "object", "template"}
+ENDS = {
+    "li": ({"li"}, FLOW - {"li"}),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, FLOW - {"dd", "dt"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
+    "tr": ({"td", "th", "tr"}, {"table"}),
+    **dict.fromkeys(ROWS, ({"td", "th", "tr", *ROWS}, {"table"})),
+}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-# words in a class, id or role that mark an element as something other than the article
+# classes, ids and roles that mark an element as something other than the article
 CHROME_NAMES = set(
     "ad ads adv advert adverts advertisement advertising sponsored sponsor promo promotion banner cookie cookies consent gdpr "
     "notice notices popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead complementary "
     "contentinfo search comment comments disqus replies respond share sharing social related recommended newsletter subscribe "
-    "subscription signup login pagination pager widget".split()
+    "subscription signup login pagination pager widget cookie-banner cookie-notice cookie-consent site-footer page-footer site-header "
+    "main-menu main-nav nav-menu site-navigation search-form comment-list comments-area share-buttons social-share social-links "
+    "related-posts related-articles newsletter-signup".split()
 )
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>|<[/a-zA-Z!?][^<>]*\Z""", re.S)
@@ -46,53 +61,102 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
-def is_chrome(tag: str, attributes: str, in_content: bool) -> bool:
-    if tag in CHROME or (tag == "header" and not in_content):
+def is_marked(tag: str, attributes: str, in_content: bool) -> bool:
+    """Whether markup names the element as something other than the article."""
+    if tag in ("form", "object") or (tag == "header" and not in_content):
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    names = {x for m in NAMED.finditer(attributes) for x in re.split(r"[^a-z]+", m[1].lower())}
+    names = {x for m in NAMED.finditer(attributes) for x in m[1].strip("\"'").lower().split()}
     return not names.isdisjoint(CHROME_NAMES) or bool(HIDDEN.search(attributes))
 
 
+def element_ends(tags: list[re.Match]) -> list[int]:
+    """For each start tag the tag at which its element ends: its own end tag, or one that implies it."""
+    ends = [len(tags)] * len(tags)
+    names: list[str] = []
+    starts: list[int] = []
+    count: Counter[str] = Counter()
+
+    def end(wanted: set[str], barriers: set[str], at: int) -> None:
+        if not any(count[x] for x in wanted):
+            return
+        found = None
+        for i in range(len(names) - 1, -1, -1):
+            if names[i] in wanted:
+                found = i
+                if len(wanted) < 3:  # a row or group of rows ends its cell and all around that
+                    break
+            elif names[i] in barriers:
+                break
+        while found is not None and len(names) > found:
+            count[names.pop()] -= 1
+            ends[starts.pop()] = at
+
+    for at, m in enumerate(tags):
+        tag = (m[2] or "").lower()
+        if not tag or tag in VOID - {"hr"}:
+            continue
+        if m[1]:
+            tabular = tag == "table" or tag in ROWS or tag in ("td", "th", "tr")
+            end({tag}, {"table"} if tabular else {"table", "td", "th"} if tag in BLOCKS or tag in CHROME else BLOCKS, at)
+            continue
+        if tag in ENDS:
+            end(*ENDS[tag], at)
+        if tag in BLOCKS:
+            end({"p"}, SCOPE, at)
+        if tag != "hr":
+            names.append(tag)
+            starts.append(at)
+            count[tag] += 1
+    return ends
+
+
 def blocks_of(page: str) -> list[tuple[str, bool]]:
-    """The text blocks of a page outside its chrome, and whether each lies in an article element."""
+    """The text blocks of a page outside its chrome, and whether each lies in an article element.
+
+    An element that is, or holds, the article is never chrome by its name alone. Articles inside an
+    article are such things as comments, and may be.
+    """
     found: list[tuple[str, bool]] = []
     parts: list[str] = []
-    skipped, depth, content, at = "", 0, 0, 0
+    tags = list(iter_tags(page))
+    ends = element_ends(tags)
+    holders = [i for i, m in enumerate(tags) if not m[1] and (m[2] or "").lower() in CONTENT]
+    i = at = content = article = 0  # content and article: the tags at which these elements end
 
-    def close() -> None:
+    def close(in_content: bool) -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, content > 0))
+            found.append((text, in_content))
         parts.clear()
 
-    for m in iter_tags(page):
-        if not skipped:
-            parts.append(page[at : m.start()])
+    while i < len(tags):
+        m = tags[i]
+        parts.append(page[at : m.start()])
         at = m.end()
         tag = (m[2] or "").lower()
-        if not tag:
-            continue
-        if skipped:
-            if tag == skipped:
-                depth += -1 if m[1] else 1
-                skipped = skipped if depth else ""
-            continue
         if tag in BLOCKS or tag in CHROME:
-            close()
+            close(i <= content and content > 0)
         elif tag == "br":
             parts.append(" ")
-        if m[1]:
-            content -= tag in CONTENT and content > 0
-        elif tag not in VOID and is_chrome(tag, m[3], content > 0):
-            close()
-            skipped, depth = tag, 1
-        else:
-            content += tag in CONTENT
-    if not skipped:
-        parts.append(page[at:])
-    close()
+        if tag and not m[1] and tag not in VOID:
+            holds = i >= article and bisect_left(holders, ends[i]) > bisect_left(holders, i)
+            if tag in CHROME or (not holds and is_marked(tag, m[3], i < content)):
+                close(i < content)
+                i = ends[i]
+                if i == len(tags):
+                    return found
+                own = tags[i][1] and tags[i][2].lower() == tag
+                at = tags[i].end() if own else tags[i].start()
+                i += bool(own)
+                continue
+            if tag in CONTENT:
+                content = max(content, ends[i])
+                article = max(article, ends[i]) if tag == "article" else article
+        i += 1
+    parts.append(page[at:])
+    close(len(tags) <= content and content > 0)
     return found
 
 

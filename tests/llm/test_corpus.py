@@ -228,3 +228,26 @@ def test_page_text_leaves_out_chrome_and_site_text(spark):
     assert texts[1] == "Head & line\nFirst part 1\nLast"
     assert all(notice not in texts[10 + i] and texts[10 + i].startswith("own text") for i in range(12))
     assert (texts[50], texts[51], texts[52]) == ("", "", "cut off")
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='no-sidebar'><article>kept</article></div>",
+        "<article class='has-comments'>kept</article>",
+        "<div class='sidebar'><main>kept</main></div>",
+        "<form id=f><main class=widget>kept</main></form>",
+        "<p class=notice>gone<p>kept",
+        "<ul><li class=share>gone<li>kept</ul>",
+        "<div><p class=notice>gone</div>kept",
+        "<dl><dt class=share>gone<dd>kept</dl>",
+        "<table><tr><td class=ad>gone<td>kept</table>",
+        "<table><tr class=ad><td>gone<td>gone<tr><td>kept</table>",
+        "<ul><li class=share><ul><li>gone<li>gone</ul>gone<li>kept</ul>",
+        "<article>kept<div class=comments><article>gone</article></div></article>",
+        "<div class=ad><div>gone</div>gone</div>kept",
+        "kept<span class=share>gone",
+    ],
+)
+def test_chrome_ends_where_its_element_does(page):
+    assert [text for text, _ in pages.blocks_of(page)] == ["kept"]

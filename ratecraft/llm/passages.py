@@ -2,8 +2,9 @@
 
 A gear hash rolls over the bytes of a text; where it hits a pattern at the start of a word, a chunk
 begins. The cuts depend on the last bytes alone, so equal passages fall into equal chunks wherever
-they stand, and inserted text shifts nothing after the next cut. Chunks are matched by digest. The
-document with the smallest id keeps a passage; in all others, runs of matched chunks go.
+they stand, and inserted text shifts nothing after the next cut. Neighbouring chunks are joined to runs
+just long enough to tell a passage from a common phrase, and matched by the digest of the whole run. The
+document with the smallest id keeps a run; in all others, it goes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ RULE = WordRule(BETWEEN_SPACES.kept, fold=False)
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 REACH = 16  # bytes that a cut depends on: the gear hash has as many bits
 WORDS_PER_CHUNK = 6  # on average
-SHORTEST = 16  # words of a run of chunks that is removed; a repeat of 50 words holds one almost surely
+SHORTEST = 16  # words that a run of chunks has at least; a repeat of 50 words holds one almost surely
 
 
 def chunk_starts(words: Words) -> np.ndarray:
@@ -41,52 +42,67 @@ def chunk_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(hit)
 
 
-def digests(words: Words) -> pa.Array:
-    """The digest of each chunk of each text. A run of several chunks is removed or none, so 64 bits will do."""
-    start = chunk_starts(words)
-    if not len(start):
-        return list_array(start, pa.array([], pa.int64()), len(words.counts))
-    size = np.diff(np.append(start, len(words.hashes)))
-    place = np.arange(len(words.hashes)) - np.repeat(start, size)
-    digest = mix(np.add.reduceat(words.hashes * powers(int(size.max()), BASE)[place], start))
-    return list_array(words.text[start], pa.array(digest.view(np.int64)), len(words.counts))
+def chunk_runs(words: Words) -> pa.Array:
+    """The runs of chunks of each text: their first word, the one after their last, and their digest.
 
-
-def without(text: str, words: Words, repeated: np.ndarray) -> tuple[str, int]:
-    """The text less runs of repeated chunks, and how many words went."""
-    start = chunk_starts(words)
-    chunk = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(words.hashes))))
-    gone = np.isin(chunk, repeated)
+    From each chunk on, and up to each chunk, the shortest run of SHORTEST words or more. A text with fewer
+    words is one run. By 64 bits, about 3 pairs among 10^10 different runs look alike.
+    """
+    start, n = chunk_starts(words), len(words.hashes)
+    edges = np.append(start, n)
+    head, tail = (words.offsets[words.text[start] + i] for i in (0, 1))  # where the text of each chunk begins and ends
+    fits = start + SHORTEST <= tail
+    onward = start[fits], edges[np.searchsorted(edges, start[fits] + SHORTEST)]
+    stop = edges[1:]
+    fits = stop - SHORTEST >= head
+    back = edges[np.searchsorted(edges, stop[fits] - SHORTEST, "right") - 1], stop[fits]
+    few = (words.counts > 0) & (words.counts < SHORTEST)
+    whole = words.offsets[:-1][few], words.offsets[1:][few]
+    begin, end = (np.concatenate(x).astype(np.int64) for x in zip(onward, back, whole, strict=True))
+    begin, end = np.divmod(np.unique(begin * (n + 1) + end), n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words.hashes * powers(n, BASE), out=sums[1:])
+    digest = mix((sums[end] - sums[begin]) * powers(n + 1, pow(BASE, -1, 1 << 64))[begin])
+    text = words.text[begin]
+    places = [pa.array((x - words.offsets[text]).astype(np.int32)) for x in (begin, end)]
+    found = pa.StructArray.from_arrays([*places, pa.array(digest.view(np.int64))], ["begin", "end", "digest"])
+    return list_array(text, found, len(words.counts))
+
+
+def without(text: str, words: Words, begin: np.ndarray, end: np.ndarray) -> tuple[str, int]:
+    """The text less the runs of words from begin to end (exclusive), and how many words went."""
+    depth = np.zeros(len(words.hashes) + 1, np.int64)
+    np.add.at(depth, begin, 1)
+    np.add.at(depth, end, -1)
+    gone = np.cumsum(depth)[:-1] > 0
     edge = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
-    parts, at, removed, raw = [], 0, 0, text.encode()
+    parts, at, raw = [], 0, text.encode()
     for first, last in edge.reshape(-1, 2):
-        if last - first >= SHORTEST or last - first == len(gone):
-            parts.append(raw[at : words.begin[first]])
-            at = words.begin[last] if last < len(gone) else len(raw)
-            removed += int(last - first)
-    return b"".join([*parts, raw[at:]]).decode(), removed
+        parts.append(raw[at : words.begin[first]])
+        at = words.begin[last] if last < len(gone) else len(raw)
+    return b"".join([*parts, raw[at:]]).decode(), int(gone.sum())
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "repeats") -> DataFrame:
     """The rows with a struct column ``into``: the ``text`` left and ``n_removed``, the words removed.
 
     Words lie between white space, and case counts. Passages of SHORTEST words or more that a document
-    with a smaller key has too are removed; a copy of a whole document becomes empty. Passages that
-    repeat only within one document stay, as do all rows: those equal in key and text are one document
+    with a smaller key has too are removed; a copy of a whole document becomes empty. Short phrases
+    from several documents stay, however they line up, and so do passages that repeat only within one
+    document. All rows stay: those equal in key and text are one document
     here. NULL keys come first and count as one. NULL texts stay NULL. A column named ``into`` is replaced.
     """
     kept = [c for c in docs.columns if c != into]
     row_key = F.xxhash64(key, text)
-    chunks = docs.select(
-        F.col(key).alias("key"), row_key.alias("row_key"), F.posexplode(words_udf("array<long>", digests, RULE)(text)).alias("chunk", "digest")
-    )
+    found = words_udf("array<struct<begin:int,end:int,digest:long>>", chunk_runs, RULE)(text)
+    runs = docs.select(F.col(key).alias("key"), row_key.alias("row_key"), F.inline(found))
     holder = F.struct(F.col("key").isNotNull().alias("known"), "key")
-    shared = chunks.groupBy("digest").agg(F.min(holder).alias("first"), F.max(holder).alias("last")).filter("first != last")
+    shared = runs.groupBy("digest").agg(F.min(holder).alias("first"), F.max(holder).alias("last")).filter("first != last")
     repeated = (
-        chunks.join(shared.select("digest", F.col("first.key").alias("keeper")), "digest")
+        runs.join(shared.select("digest", F.col("first.key").alias("keeper")), "digest")
         .filter(~F.col("key").eqNullSafe(F.col("keeper")))
         .groupBy("row_key")
-        .agg(F.collect_set("chunk").alias("chunks"))  # at most the chunks of one text
+        .agg(F.collect_set(F.struct("begin", "end")).alias("runs"))  # at most the runs of one text
     )
 
     @F.arrow_udf("text string, n_removed int")
@@ -94,10 +110,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", int
         hasher = Hasher(RULE)
         for texts, lists in columns:
             found = []
-            for value, chunk in zip(texts, lists, strict=True):
-                if chunk.is_valid and value.is_valid:
+            for value, runs in zip(texts, lists, strict=True):
+                if runs.is_valid and value.is_valid:
                     (words,) = hasher.words(pa.array([value.as_py()], pa.string()))
-                    left, removed = without(value.as_py(), words, np.asarray(chunk.values))
+                    left, removed = without(value.as_py(), words, *(np.asarray(runs.values.field(x)) for x in ("begin", "end")))
                 else:
                     left, removed = value.as_py(), 0
                 found.append({"text": left, "n_removed": removed})
@@ -106,7 +122,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", int
     return (
         docs.select(F.struct(*kept).alias("row"), row_key.alias("row_key"))
         .join(repeated, "row_key", "left")
-        .select("row.*", cut(F.col(f"row.{text}"), "chunks").alias(into))
+        .select("row.*", cut(F.col(f"row.{text}"), "runs").alias(into))
     )
 
 

@@ -106,6 +106,22 @@ def test_repeated_passages_leave_all_but_the_first(spark):
     assert sorted((str(r.doc_id), r.repeats.text or "") for r in odd if r.doc_id != 8) == sorted((str(k), t or "") for k, t in ODD)
 
 
+def test_phrases_from_several_documents_are_no_repeat(spark):
+    rng = random.Random(13)
+    phrases = [made_up(rng, 40, 10**6) for _ in range(6)]
+    rows = [(i, f"{made_up(rng, 30, 10**6)} {p} {made_up(rng, 30, 10**6)}") for i, p in enumerate(phrases)]
+    # chunks of the earlier documents, in an order that none of them has
+    (words,) = passages.Hasher(passages.RULE).words(passages.pa.array(phrases))
+    edges = [*passages.chunk_starts(words).tolist(), len(words.hashes)]
+    every = " ".join(phrases).split()
+    chunks = [every[a:b] for a, b in zip(edges, edges[1:]) if b - a < 12]
+    rng.shuffle(chunks)
+    mixed = " ".join(w for c in chunks for w in c)
+    found = {r.doc_id: r.repeats for r in passages.remove_repeats(frame(spark, [*rows, (100, mixed), (101, rows[0][1])])).collect()}
+    assert found[100].text == mixed and found[100].n_removed == 0
+    assert found[101].text == "" and found[101].n_removed == 100
+
+
 def test_shards_are_even_gapless_and_keep_groups(spark, corpus):
     docs = frame(spark, corpus)
     rows = sharding.assign_shards(docs, sharding.text_bytes(), F.col("text"), 5, order=F.struct("doc_id", "text")).collect()

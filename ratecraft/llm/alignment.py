@@ -13,32 +13,33 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from ratecraft.llm.subwords import SPACES, tokenizer_file
+from ratecraft.llm.subwords import LONG, SPACES, byte_letters, remember, tokenizer_file
 from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table
 
 # a text is cut wherever a space follows something other than white space
 OTHER_SPACES = SPACES.replace(" ", "")
 STRETCH = re.compile(f"[{SPACES}]*[^{SPACES}]+(?:[{OTHER_SPACES}][{SPACES}]*[^{SPACES}]*)*|[{SPACES}]+")
-KEPT = 1 << 18  # stretches that a process remembers
 PIECE = 1 << 16  # token ends merged at a time
-BATCH = 1 << 20  # characters of text aligned at a time, or one longer text
+BATCH = 1 << 20  # bytes of text aligned at a time, or one longer text
 PART = 1 << 22  # pairs whose counts reach the tasks at once, 16 bytes each
 SIGNS = ",|;"  # between tokens, after a group's last of A, after its last of B
-ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
+ALIGNED = "n_a:long, n_b:long, n_groups:long, n_links:long, groups:string, pairs:array<long>, times:array<long>"
 
 
 class Vocabularies(dict):
@@ -71,10 +72,8 @@ class Vocabularies(dict):
         a, b = self.a.encode(stretch, add_special_tokens=False).ids, self.b.encode(stretch)
         raw = stretch.encode()
         found = a, b, b"".join([self.bytes_a[i] for i in a]) == raw == b"".join([self.bytes_b[i] for i in b])
-        if len(self) >= KEPT:
-            self.clear()
-        if len(stretch) < 100:
-            self[stretch] = found
+        if len(stretch) < LONG:
+            remember(self, stretch, found)
         return found
 
     def tokens(self, text: str) -> tuple[Iterator[int], Iterator[int]]:
@@ -85,13 +84,6 @@ class Vocabularies(dict):
         return tuple(chain.from_iterable(map(itemgetter(i), found)) for i in (0, 1))
 
 
-def byte_letters() -> str:
-    """The letters that stand for the bytes 0 to 255 in byte-level vocabularies: itself where it can be seen, else one above."""
-    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    above = iter(range(256, 512))
-    return "".join(chr(i if i in seen else next(above)) for i in range(256))
-
-
 @lru_cache(maxsize=1)
 def vocabularies(a: bytes, b: bytes) -> Vocabularies:
     """Two tokenizer files, ready for use; a process reads them once."""
@@ -189,30 +181,31 @@ def align(texts: list[str], both: Vocabularies) -> pa.StructArray:
     )
 
 
-def aligned(text: Column | str, a: bytes, b: bytes) -> Column:
-    """How the tokens of each whole text under tokenizer files A and B cover the same bytes.
+def align_texts(docs: DataFrame, text: str, a: bytes, b: bytes, into: str = "alignment") -> DataFrame:
+    """The rows with a struct column ``into``: how the tokens of each whole text under tokenizer files A and B align.
 
-    A struct: the numbers of tokens (n_a, n_b), of groups, and of links, the pairs of tokens in a group;
+    It holds the numbers of tokens (n_a, n_b), of groups, and of links, the pairs of tokens in a group;
     ``groups`` lists the ids, as in ``a1,a2|b1;a3|b2,b3``; ``pairs`` holds each linked pair of ids once, as
     id of A * size of B + id of B, and ``times`` how often it is linked. A space comes before a text. NULL and
-    empty texts have no tokens, nor have those that a vocabulary cannot give back byte by byte.
+    empty texts have no tokens, nor have those that a vocabulary cannot give back byte by byte. Repeated rows
+    stay. A column named ``into`` is replaced.
     """
-    shared = SparkSession.active().sparkContext.broadcast((a, b))  # as large as the vocabularies
+    docs = docs.select(*[c for c in docs.columns if c != into])
+    shared = docs.sparkSession.sparkContext.broadcast((a, b))  # as large as the vocabularies
 
-    @F.arrow_udf(ALIGNED)
-    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = vocabularies(*shared.value)
-        for column in columns:
-            found, texts, held = [], [], 0
-            for value in column:
-                texts.append(value.as_py() or "")
-                held += len(texts[-1])
-                if held >= BATCH:
-                    found.append(align(texts, both))
-                    texts, held = [], 0
-            yield pa.concat_arrays([*found, align(texts, both)])
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
+            edges = np.append(np.flatnonzero(np.diff(sizes // BATCH, prepend=0)) + 1, len(batch))
+            begin = 0
+            for end in edges.tolist():  # what comes out is several times larger than the texts
+                part = batch.slice(begin, end - begin)
+                if len(part):
+                    yield part.append_column(into, align([x or "" for x in part[text].to_pylist()], both))
+                begin = end
 
-    return apply(text)
+    return docs.mapInArrow(apply, StructType([*docs.schema, *StructType.fromDDL(f"`{into}` struct<{ALIGNED}>")]))
 
 
 def link_counts(rows: DataFrame, b_size: int) -> DataFrame:
@@ -269,7 +262,7 @@ def rate_links(rows: DataFrame, b_size: int) -> DataFrame:
 def document_alignment(spark: SparkSession, folder: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> DataFrame:
     """How each document's tokens under two vocabularies align, and how usual its links are in the corpus."""
     files = tokenizer_file(a), tokenizer_file(b)
-    docs = read_table(spark, folder, "documents").select("doc_id", aligned("text", *files).alias("found"))
+    docs = align_texts(read_table(spark, folder, "documents").select("doc_id", "text"), "text", *files, into="found")
     digest = F.when(F.col("found.n_a") > 0, F.sha2(F.col("found.groups").cast("binary"), 256)).otherwise("")
     columns = [F.col(f"found.{c}") for c in ("n_a", "n_b", "n_groups", "n_links", "pairs", "times")]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", *columns, digest.alias("groups_sha256"))

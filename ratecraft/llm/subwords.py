@@ -15,8 +15,9 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
+from unicodedata import normalize
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -29,7 +30,8 @@ from ratecraft.sources.tables import read_table
 SPACES = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # what Unicode calls white space
 CHUNK = re.compile(f"[^{SPACES}]+")
 END = " "  # ends a word inside the automaton; no word holds one
-KEPT = 1 << 19  # encoded chunks, words and judged pairs that a process remembers
+KEPT = 1 << 18  # encoded chunks, words and judged pairs that a process remembers
+SETTLED = "\u0370"  # Latin letters and their accents are the same in every version of Unicode
 LONG = 100  # characters of words that it does not remember
 NEVER = math.inf
 
@@ -40,8 +42,61 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-class Codec(dict):
-    """Encodes and decodes by one tokenizer file; as a dictionary, maps chunks between white space to their ids.
+def byte_letters() -> str:
+    """The letters that stand for the bytes 0 to 255 in byte-level vocabularies: itself where it can be seen, else one above."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    above = iter(range(256, 512))
+    return "".join(chr(i if i in seen else next(above)) for i in range(256))
+
+
+class Endings:
+    """An automaton over tokens that tells, at each place of a word, the longest token that ends there.
+
+    ``shorter`` leads from a token to the next shorter one that it ends in.
+    """
+
+    def __init__(self, tokens: dict[str, int]) -> None:
+        self.steps: list[dict[str, int]] = [{}]
+        self.longest: list[int | None] = [None]
+        for token, number in tokens.items():
+            state = 0
+            for letter in token:
+                state = self.steps[state].setdefault(letter, len(self.steps))
+                if state == len(self.steps):
+                    self.steps.append({})
+                    self.longest.append(None)
+            self.longest[state] = number
+        self.back = [0] * len(self.steps)  # to the longest end of what was read that begins a token
+        self.shorter: dict[int, int | None] = {}
+        level = [0]
+        while level:
+            for state in level:
+                for letter, after in self.steps[state].items():
+                    back = self.back[state]
+                    while back and letter not in self.steps[back]:
+                        back = self.back[back]
+                    self.back[after] = back = self.steps[back].get(letter, 0) if state else 0
+                    if self.longest[after] is None:
+                        self.longest[after] = self.longest[back]
+                    else:
+                        self.shorter[self.longest[after]] = self.longest[back]
+            level = [after for state in level for after in self.steps[state].values()]
+
+    def read(self, word: str) -> list[int | None]:
+        """For each prefix of the word, the longest token that ends it; the first is that of the empty prefix."""
+        steps, back, longest, state, found = self.steps, self.back, self.longest, 0, [None]
+        for letter in word:
+            after = steps[state].get(letter)
+            while after is None and state:
+                state = back[state]
+                after = steps[state].get(letter)
+            state = after or 0
+            found.append(longest[state])
+        return found
+
+
+class Encoder(dict):
+    """Encodes by one tokenizer file; as a dictionary, maps chunks between white space to their ids.
 
     The file's own rules normalise a chunk and split it into words. The vocabulary must be one of byte pairs
     with marked word ends, in lower case and without a decoder; white space separates words and is dropped.
@@ -57,14 +112,13 @@ class Codec(dict):
             raise ValueError("not a lower-case byte-pair vocabulary with word ends")
         library = Tokenizer.from_str(source.decode())
         self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        self.ascii_words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.words: dict[str, list[int]] = {}
-        ids = model["vocab"]
+        self.find_words = regex.compile(rules[3]["pattern"]["Regex"]).findall
+        self.letters = dict(enumerate(byte_letters()))
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.texts = {number: token for token, number in [*ids.items(), *self.special.items()]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
 
+        ids = model["vocab"]
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}  # left and right half of a token, and the rank of their merge
         for rank, merge in enumerate(model["merges"]):
@@ -72,14 +126,15 @@ class Codec(dict):
             pair = ids[left], ids[right]
             self.rank[pair] = rank
             self.halves.setdefault(ids[left + right], (*pair, rank))
-        self.judged: dict[tuple[int, int], bool] = {}
-        self.endings = ahocorasick.Automaton()
+        tokens = {}
         for token, number in ids.items():
             left, right, rank = self.halves.get(number, (None, None, 0))
             if left is None or self.stay_apart(left, right, rank):  # else merging its text never gives this token
-                word = token[: -len(suffix)] + END if token.endswith(suffix) else token
-                self.endings.add_word(word, (len(word), number))
-        self.endings.make_automaton()
+                tokens[token[: -len(suffix)] + END if token.endswith(suffix) else token] = number
+        self.size = {number: len(token) for token, number in tokens.items()}
+        self.endings = Endings(tokens)
+        self.judged: dict[tuple[int, int], bool] = {}
+        self.words: dict[str, list[int]] = {}
 
     def stay_apart(self, left: int, right: int, before: float = NEVER) -> bool:
         """Whether no merge of a rank below ``before`` joins the end of one token to the start of the next.
@@ -102,38 +157,48 @@ class Codec(dict):
             _, ending, taken = self.halves[ending]
 
     def word(self, word: str) -> list[int]:
-        """The tokens of one word."""
-        judged = self.judged
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 2)  # length and id of each prefix's last token
-        for at, token in self.endings.iter(word + END):
-            if last[at + 1]:
-                continue
-            size, number = token
-            if size <= at:
-                before = last[at + 1 - size]
-                if not before:
+        """The tokens of one word.
+
+        Each prefix tries the tokens that end it, longest first, against the last token of what is before them.
+        Only prefixes that the whole word comes to ask for are looked at.
+        """
+        judged, size = self.judged, self.size
+        tried = self.endings.read(word + END)
+        last: list[int | None] = [None] * len(tried)
+        asked = [len(tried) - 1]
+        while asked:
+            upto = asked[-1]
+            token = tried[upto]
+            if token is None:
+                raise ValueError(f"the vocabulary lacks a part of {word[:50]!r}")
+            before = upto - size[token]
+            if before:
+                if last[before] is None:
+                    asked.append(before)
                     continue
-                pair = before[1], number
+                pair = last[before], token
                 fits = judged.get(pair)
                 if fits is None:
                     fits = judged[pair] = self.stay_apart(*pair)
                 if not fits:
+                    tried[upto] = self.endings.shorter[token]
                     continue
-            last[at + 1] = token
-        found, at = [], len(word) + 1
+            last[upto] = token
+            asked.pop()
+        found, at = [], len(tried) - 1
         while at:
-            if last[at] is None:
-                raise ValueError(f"the vocabulary lacks a part of {word[:50]!r}")
-            size, number = last[at]
-            found.append(number)
-            at -= size
+            found.append(last[at])
+            at -= size[last[at]]
         if len(judged) > KEPT:
             judged.clear()
         return found[::-1]
 
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
+    def __missing__(self, chunk: str) -> list[int]:
         if chunk.isascii() and chunk.isprintable():  # as the file's rules do it, only faster
-            words = self.ascii_words(chunk.lower())
+            words = self.find_words(chunk.lower())
+        elif max(chunk) < SETTLED:
+            words = self.find_words(normalize("NFC", chunk).lower())
+            words = [word.encode().decode("latin-1").translate(self.letters) for word in words]
         else:
             words = [word for word, _ in self.split(self.normalize(chunk))]
         ids: list[int] = []
@@ -141,16 +206,12 @@ class Codec(dict):
             known = self.words.get(word)
             if known is None:
                 known = self.word(word)
-                if len(self.words) >= KEPT:
-                    self.words.clear()
                 if len(word) < LONG:
-                    self.words[word] = known
+                    remember(self.words, word, known)
             ids += known
-        if len(self) >= KEPT:
-            self.clear()
         if len(chunk) < LONG:
-            self[chunk] = tuple(ids)
-        return tuple(ids)
+            remember(self, chunk, known if len(words) == 1 else ids)
+        return ids
 
     def encode(self, text: str) -> array:
         """The token ids of a text. The names of special tokens inside it count as these tokens."""
@@ -159,22 +220,29 @@ class Codec(dict):
             if part in self.special:
                 ids.append(self.special[part])
             else:
-                for chunk in CHUNK.findall(part):
-                    ids.extend(self[chunk])
+                ids.extend(chain.from_iterable(map(self.__getitem__, CHUNK.findall(part))))
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens as the vocabulary writes them, one space between; unknown ids are left out."""
-        try:
-            return " ".join(map(self.texts.__getitem__, ids))
-        except KeyError:
-            return " ".join(self.texts[i] for i in ids if i in self.texts)
+
+def remember(known: dict, key: str, value: list[int]) -> None:
+    """Keep a value; once there are KEPT, the older half goes."""
+    if len(known) >= KEPT:
+        for old in list(islice(known, KEPT // 2)):
+            del known[old]
+    known[key] = value
 
 
 @lru_cache(maxsize=2)
-def codec(source: bytes) -> Codec:
-    """The codec of a tokenizer file; a process builds its tables once, not for each task."""
-    return Codec(source)
+def encoder(source: bytes) -> Encoder:
+    """The encoder of a tokenizer file; a process builds its tables once, not for each task."""
+    return Encoder(source)
+
+
+@lru_cache(maxsize=2)
+def token_texts(source: bytes) -> dict[int, str]:
+    """What a tokenizer file writes for each id."""
+    spec = json.loads(source)
+    return {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
 
 def encoded(text: Column | str, source: bytes) -> Column:
@@ -186,7 +254,7 @@ def encoded(text: Column | str, source: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = codec(shared.value).encode
+        encode_text = encoder(shared.value).encode
         for column in columns:
             ids, places = array("i"), [0]
             for value in column:
@@ -198,14 +266,18 @@ def encoded(text: Column | str, source: bytes) -> Column:
 
 
 def decoded(ids: Column | str, source: bytes) -> Column:
-    """The text that token ids stand for; empty for NULL and for no ids."""
+    """The tokens of an id list as the tokenizer file writes them, one space between.
+
+    Unknown ids are left out. NULL and no ids give an empty text.
+    """
     shared = SparkSession.active().sparkContext.broadcast(source)
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode_ids = codec(shared.value).decode
+        known = token_texts(shared.value)
         for column in columns:
-            yield pa.array([decode_ids(value.as_py() or []) for value in column], pa.string())
+            lists = (filter(None, map(known.get, value.as_py() or [])) for value in column)
+            yield pa.array(map(" ".join, lists), pa.string())
 
     return decode(ids)
 

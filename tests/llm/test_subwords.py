@@ -57,7 +57,7 @@ def test_document_tokens_are_digested(spark, tmp_path):
 
 def test_other_vocabularies_are_refused():
     with pytest.raises(ValueError):
-        subwords.Codec(subwords.tokenizer_file(SIDES[0]))
+        subwords.Encoder(subwords.tokenizer_file(SIDES[0]))
 
 
 @pytest.mark.parametrize("piece", [1, 2, 3, 7, 100])

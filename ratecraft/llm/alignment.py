@@ -11,6 +11,7 @@ tables of bounded size.
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -20,23 +21,23 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
-from tokenizers import Tokenizer
 
-from ratecraft.llm.subwords import LONG, SPACES, byte_letters, remember, tokenizer_file
+from ratecraft.llm.subwords import LONG, SPACES, byte_letters, remember, slices, tokenizer_file
 from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table
 
 # a text is cut wherever a space follows something other than white space
 OTHER_SPACES = SPACES.replace(" ", "")
 STRETCH = re.compile(f"[{SPACES}]*[^{SPACES}]+(?:[{OTHER_SPACES}][{SPACES}]*[^{SPACES}]*)*|[{SPACES}]+")
+# how byte-level vocabularies split text into words
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = 1 << 16  # token ends merged at a time
-BATCH = 1 << 20  # bytes of text aligned at a time, or one longer text
 PART = 1 << 22  # pairs whose counts reach the tasks at once, 16 bytes each
 SIGNS = ",|;"  # between tokens, after a group's last of A, after its last of B
 ALIGNED = "n_a:long, n_b:long, n_groups:long, n_links:long, groups:string, pairs:array<long>, times:array<long>"
@@ -50,26 +51,32 @@ class Vocabularies(dict):
     """
 
     def __init__(self, a: bytes, b: bytes) -> None:
-        self.a = Tokenizer.from_str(a.decode())
-        self.a.encode_special_tokens = True  # their names in a text are plain text
+        spec = json.loads(a)
+        if spec["model"]["type"] != "BPE" or spec["normalizer"] or not spec["pre_tokenizer"].get("use_regex"):
+            raise ValueError("A is not a byte-level vocabulary")
+        as_bytes = {letter: i for i, letter in enumerate(byte_letters())}
+        special = {token["id"] for token in spec["added_tokens"]}  # their names in a text are plain text
+        ranks = {bytes(map(as_bytes.get, t)): i for t, i in spec["model"]["vocab"].items() if i not in special}
+        self.a = tiktoken.Encoding("a", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         model = sentencepiece_model_pb2.ModelProto.FromString(b)
         model.normalizer_spec.add_dummy_prefix = False  # the space before a text is in its first stretch
         self.b = SentencePieceProcessor(model_proto=model.SerializeToString())
-        as_bytes = {c: i for i, c in enumerate(byte_letters())}
-        self.sizes = self.a.get_vocab_size(), self.b.get_piece_size()
-        self.bytes_a = [bytes(as_bytes.get(c, 0) for c in self.a.id_to_token(i) or "") for i in range(self.sizes[0])]
+        self.sizes = max(ranks.values()) + 1, self.b.get_piece_size()
+        self.bytes_a = [b""] * self.sizes[0]
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(self.sizes[1])))
         ]
         self.lengths = tuple(np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
         late_space = re.compile(f"[^{SPACES}] ")
-        if any(late_space.search(x.decode("utf-8", "ignore")) for x in self.bytes_a[:-1] + self.bytes_b):
+        if any(late_space.search(x.decode("utf-8", "ignore")) for x in self.bytes_a + self.bytes_b):
             raise ValueError("a token has a space after other characters")
         self.written = [f"{i}{sign}" for sign in SIGNS for i in range(max(self.sizes))]
 
     def __missing__(self, stretch: str) -> tuple[list[int], list[int], bool]:
-        a, b = self.a.encode(stretch, add_special_tokens=False).ids, self.b.encode(stretch)
+        a, b = self.a.encode_ordinary(stretch), self.b.encode(stretch)
         raw = stretch.encode()
         found = a, b, b"".join([self.bytes_a[i] for i in a]) == raw == b"".join([self.bytes_b[i] for i in b])
         if len(stretch) < LONG:
@@ -195,15 +202,8 @@ def align_texts(docs: DataFrame, text: str, a: bytes, b: bytes, into: str = "ali
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = vocabularies(*shared.value)
-        for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
-            edges = np.append(np.flatnonzero(np.diff(sizes // BATCH, prepend=0)) + 1, len(batch))
-            begin = 0
-            for end in edges.tolist():  # what comes out is several times larger than the texts
-                part = batch.slice(begin, end - begin)
-                if len(part):
-                    yield part.append_column(into, align([x or "" for x in part[text].to_pylist()], both))
-                begin = end
+        for part, texts in slices(batches, text):
+            yield part.append_column(into, align(texts, both))
 
     return docs.mapInArrow(apply, StructType([*docs.schema, *StructType.fromDDL(f"`{into}` struct<{ALIGNED}>")]))
 

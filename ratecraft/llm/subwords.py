@@ -13,18 +13,21 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from ratecraft.llm.words import SLICE_BYTES
 from ratecraft.sources.tables import read_table
 
 SPACES = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # what Unicode calls white space
@@ -245,50 +248,51 @@ def token_texts(source: bytes) -> dict[int, str]:
     return {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
 
-def encoded(text: Column | str, source: bytes) -> Column:
-    """The token ids (array of int) of each whole text, by the tokenizer file with this content.
+def decode(ids: Iterable[int], texts: dict[int, str]) -> str:
+    """The tokens of an id list as the tokenizer file writes them, one space between; unknown ids are left out."""
+    return " ".join(filter(None, map(texts.get, ids)))
 
-    NULL, empty and white texts have none. Texts may have any length: time grows in step with it.
-    """
-    shared = SparkSession.active().sparkContext.broadcast(source)  # as large as the vocabulary
-
-    @F.arrow_udf("array<int>")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = encoder(shared.value).encode
-        for column in columns:
-            ids, places = array("i"), [0]
-            for value in column:
-                ids += encode_text(value.as_py() or "")
-                places.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
-    return encode(text)
+def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """The rows of the batches with at most SLICE_BYTES of text at a time, or one longer text; NULL counts as empty."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
+        begin = 0
+        while begin < len(batch):
+            before = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            part = batch.slice(begin, end - begin)
+            yield part, [value or "" for value in part[text].to_pylist()]
+            begin = end
 
 
-def decoded(ids: Column | str, source: bytes) -> Column:
-    """The tokens of an id list as the tokenizer file writes them, one space between.
+def add_tokens(docs: DataFrame, text: str, source: bytes, into: str = "tokens") -> DataFrame:
+    """The rows with a struct column ``into``: the token ``ids`` of each whole text, and what they are ``decoded`` to.
 
-    Unknown ids are left out. NULL and no ids give an empty text.
+    ``source`` is the content of the tokenizer file. NULL, empty and white texts have no ids. Texts may have any
+    length: time grows in step with it. Repeated rows stay. A column named ``into`` is replaced.
     """
-    shared = SparkSession.active().sparkContext.broadcast(source)
+    docs = docs.select(*[c for c in docs.columns if c != into])
+    shared = docs.sparkSession.sparkContext.broadcast(source)  # as large as the vocabulary
 
-    @F.arrow_udf("string")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = token_texts(shared.value)
-        for column in columns:
-            lists = (filter(None, map(known.get, value.as_py() or [])) for value in column)
-            yield pa.array(map(" ".join, lists), pa.string())
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, known = encoder(shared.value).encode, token_texts(shared.value)
+        for part, texts in slices(batches, text):
+            found = [encode(value) for value in texts]
+            places = np.cumsum([0, *map(len, found)])
+            ids = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(np.concatenate(found).astype(np.int32)))
+            back = pa.array([decode(x, known) for x in found], pa.string())
+            yield part.append_column(into, pa.StructArray.from_arrays([ids, back], ["ids", "decoded"]))
 
-    return decode(ids)
+    return docs.mapInArrow(add, StructType([*docs.schema, *StructType.fromDDL(f"`{into}` struct<ids:array<int>,decoded:string>")]))
 
 
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str = "word_bpe_49k.json") -> DataFrame:
     """How many tokens each document has, and digests of its ids and of the text they decode to."""
-    source = tokenizer_file(vocabulary)
-    docs = read_table(spark, folder, "documents").select("doc_id", encoded("text", source).alias("ids"))
-    return docs.select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return add_tokens(docs, "text", tokenizer_file(vocabulary)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", source).cast("binary"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

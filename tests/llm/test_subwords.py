@@ -39,8 +39,8 @@ def docs(spark, texts):
 
 def test_tokens_and_round_trip_equal_the_library(docs, texts):
     source, library = subwords.tokenizer_file(WORDS), Tokenizer.from_file(path(WORDS))
-    rows = docs.select("doc_id", subwords.encoded("text", source).alias("found")).withColumn("back", subwords.decoded("found", source))
-    got = {r.doc_id: (r.found, r.back) for r in rows.collect()}
+    rows = subwords.add_tokens(docs, "text", source, into="ids").withColumnRenamed("ids", "found")
+    got = {r.doc_id: (r.found.ids, r.found.decoded) for r in rows.collect()}
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[i] == (ids, library.decode(ids, skip_special_tokens=False)), text

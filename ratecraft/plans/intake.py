@@ -10,15 +10,17 @@ its file name and arrival time) serves validation and redelivery checks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecraft.operators import dedup, history, outcomes, profile
 from ratecraft.operators.clean import apply_fills, fit
+from ratecraft.operators.summaries import profile_spans, summarize_by
 from ratecraft.plans import loans
 from ratecraft.session import scratch_folder
 from ratecraft.sources.csv_files import read_csv
-from ratecraft.sources.csv_lines import is_late, reconcile, redelivered_files, split_good_bad
+from ratecraft.sources.csv_lines import drop_date, is_late, parse_lines, reconcile, redelivered_files, split_good_bad
 from ratecraft.sources.tables import read_table
-from ratecraft.sources.views import register, write_table
+from ratecraft.sources.views import add_changes, register, write_table
 from ratecraft.spec import TableSpec
 
 
@@ -104,3 +106,29 @@ def applicant_history(spark: SparkSession, folder: str) -> DataFrame:
         states = write_table(history.daily_states(batch, spec, states), scratch_folder(spark, "applicant-states"))
         versions = write_table(history.versions(states, spec), scratch_folder(spark, "applicant-history"))
     return versions
+
+
+def add_daily_summaries(spark: SparkSession, lines: DataFrame, spec: TableSpec, root: str, version: int) -> DataFrame:
+    """Add the summaries of newly arrived lines to those under ``root``; returns the summaries of all drop dates.
+
+    A late file's lines become one more summary of their drop date, and nothing stored is read for it. A ``version``
+    stored again counts once. All summaries are returned, as they are or merged.
+    """
+    rows = parse_lines(lines, spec.schema(), keep=("file_name",)).withColumn("drop_date", drop_date("file_name"))
+    return add_changes(spark, summarize_by(rows, "drop_date", spec.columns), root, version, lambda table: table)
+
+
+def intake_profile_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """A profile of each column for every drop month of the deliveries, and for all of them together.
+
+    Files that arrived on time are summarized first; late ones then add to their dates. Months are answered from the
+    stored summaries alone, as any other span would be.
+    """
+    spec = loans.load_spec(spark, folder)
+    lines, root = read_table(spark, folder, "application_csv"), scratch_folder(spark, "daily-summaries")
+    for version, batch in enumerate((lines.where(~is_late()), lines.where(is_late()))):
+        summaries = add_daily_summaries(spark, batch, spec, root, version)
+    spans = F.array_distinct(F.array(F.trunc("drop_date", "month"), F.lit(None).cast("date")))
+    return profile_spans(summaries.withColumn("drop_month", F.explode(spans)), "drop_month").select(
+        "drop_month", "column_name", "row_count", "null_count", "distinct_count", "median"
+    )

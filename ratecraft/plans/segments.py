@@ -8,19 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.columns import percentage
+from ratecraft.functions.columns import band_column, nan_to_null, percentage
 from ratecraft.operators import dedup
+from ratecraft.operators.balance import balance
 from ratecraft.operators.combinations import frequent_risks
+from ratecraft.operators.drift import stability
 from ratecraft.operators.intervals import rate_intervals
 from ratecraft.operators.linkage import near_copies
 from ratecraft.operators.monotone import RULES, as_rules, monotone_bands
 from ratecraft.operators.spellings import spellings, with_preferred
 from ratecraft.plans import loans
 from ratecraft.session import materialize, scratch_folder
+from ratecraft.sources.csv_lines import drop_date, parse_lines
+from ratecraft.sources.tables import read_table
 from ratecraft.sources.views import write_table
+from ratecraft.spec import TableSpec
 
 # What the years employed of applicants without a job come to; it is no length of employment.
 NOT_EMPLOYED = {"YEARS_EMPLOYED": (-1000.0, "Not employed")}
+OWNS_CAR = "FLAG_OWN_CAR"
 
 
 def stored_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +103,45 @@ def merge_spellings(spark: SparkSession, folder: str, out: str | None = None) ->
     known = materialize(spellings(unique, spec.categorical), "spellings")
     write_table(with_preferred(unique, known, spec.categorical), out or scratch_folder(spark, "merged-spellings"))
     return known
+
+
+def car_owner_comparison(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Labelled applicants with and without a car, weighted so that those without resemble the owners in all else.
+
+    The default rates of both, and their difference, are written to ``out`` (else a new folder under the checkpoint
+    folder). Labels play no part in the weights.
+    """
+    spec = loans.load_spec(spark, folder)
+    rows = loans.cleaned(spark, folder).where(F.col(spec.label).isin(0, 1) & F.col(OWNS_CAR).isin("Y", "N"))
+    rows = materialize(rows.select(*spec.names), "car-comparison")
+    categorical = [c for c in spec.categorical if c != OWNS_CAR]
+    owner = F.col(OWNS_CAR) == "Y"
+    weighted = balance(rows, owner, categorical, spec.numeric, "comparison_weight").select(*spec.names, "comparison_weight")
+    weighted = materialize(weighted, "comparison-weights")
+    rate = lambda group: F.try_divide(
+        F.sum(F.when(group, F.col("comparison_weight") * F.col(spec.label))), F.sum(F.when(group, F.col("comparison_weight")))
+    )
+    rates = weighted.agg(rate(owner).alias("owner_default_rate"), rate(~owner).alias("comparable_default_rate"))
+    rates = rates.withColumn("difference", F.col("owner_default_rate") - F.col("comparable_default_rate"))
+    write_table(rates, out or scratch_folder(spark, "car-owner-rates"))
+    return weighted
+
+
+def drift_dimensions(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows with their bands, which are NULL where the number is missing: nothing was filled."""
+    df = loans.with_years(df, spec)
+    for band in spec.bands:
+        number = nan_to_null(F.col(band.source).cast("double"))
+        df = df.withColumn(band.name, F.when(number.isNotNull(), band_column(band.source, band.rules)))
+    return df
+
+
+def population_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """For each drop month of the delivered files and each report dimension, how far applicants differ from the loaded ones."""
+    spec = loans.load_spec(spark, folder)
+    history = dedup.deduplicate(loans.load_applications(spark, folder).select(*spec.names))
+    rows = parse_lines(read_table(spark, folder, "application_csv"), spec.schema(), keep=("file_name",))
+    month = F.trunc(drop_date("file_name"), "month").alias("drop_month")
+    arrived = dedup.deduplicate(rows.select(month, *spec.names))
+    found = stability(drift_dimensions(history, spec), drift_dimensions(arrived, spec), "drop_month", spec.report_dimensions())
+    return found.select("drop_month", "dimension", "new_rows", "unseen_rows", "stability_index")

@@ -16,8 +16,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -75,20 +73,19 @@ class Vocabularies(dict):
             raise ValueError("a token has a space after other characters")
         self.written = [f"{i}{sign}" for sign in SIGNS for i in range(max(self.sizes))]
 
-    def __missing__(self, stretch: str) -> tuple[list[int], list[int], bool]:
+    def __missing__(self, stretch: str) -> tuple[bytes, bytes, bool]:
         a, b = self.a.encode_ordinary(stretch), self.b.encode(stretch)
         raw = stretch.encode()
-        found = a, b, b"".join([self.bytes_a[i] for i in a]) == raw == b"".join([self.bytes_b[i] for i in b])
+        whole = b"".join([self.bytes_a[i] for i in a]) == raw == b"".join([self.bytes_b[i] for i in b])
+        found = array("i", a).tobytes(), array("i", b).tobytes(), whole
         if len(stretch) < LONG:
             remember(self, stretch, found)
         return found
 
-    def tokens(self, text: str) -> tuple[Iterator[int], Iterator[int]]:
-        """The ids of both for a space and the text; none where a side's bytes are not those of the text."""
-        found = [self[x] for x in STRETCH.findall(" " + text)] if text else []
-        if not all(map(itemgetter(2), found)):
-            found = []
-        return tuple(chain.from_iterable(map(itemgetter(i), found)) for i in (0, 1))
+    def tokens(self, text: str) -> tuple[bytes, bytes]:
+        """The ids of both, four bytes each, for a space and the text; none where a side's bytes are not the text's."""
+        a, b, whole = zip(*map(self.__getitem__, STRETCH.findall(" " + text)), strict=True)
+        return (b"".join(a), b"".join(b)) if text and all(whole) else (b"", b"")
 
 
 @lru_cache(maxsize=1)
@@ -141,13 +138,9 @@ def counted(keys: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarr
 
 
 def align(texts: list[str], both: Vocabularies) -> pa.StructArray:
-    ids, places = (array("i"), array("i")), ([0], [0])
-    for text in texts:
-        for side, tokens in enumerate(both.tokens(text)):
-            ids[side].extend(tokens)
-            places[side].append(len(ids[side]))
-    a, b = (np.frombuffer(x, np.int32).astype(np.int64) if len(x) else np.zeros(0, np.int64) for x in ids)
-    a_places, b_places = map(np.array, places)
+    found = [both.tokens(text) for text in texts]
+    a, b = (np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in zip((b"", b""), *found, strict=True))
+    a_places, b_places = (np.cumsum([0, *(len(x[side]) // 4 for x in found)]) for side in (0, 1))
     last_a, last_b = borders(np.cumsum(both.lengths[0][a]), np.cumsum(both.lengths[1][b]))
     groups = np.arange(len(last_a))
     a_size, b_size = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)

@@ -56,19 +56,33 @@ CHROME_NAMES = set(
     "related-posts related-articles newsletter-signup".split()
 )
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>|<[/a-zA-Z!?][^<>]*\Z""", re.S)
+# words that mark an element as part of a longer name, such as ad-slot or comment-12, and those that deny it
+CHROME_PARTS = set(
+    "ad ads advert adverts advertisement sponsored promo cookie cookies consent gdpr comment comments disqus newsletter "
+    "sidebar breadcrumb breadcrumbs popup pagination".split()
+)
+DENIALS = set("no not non has have with without hide hidden is".split())
+
+# a quote opens a value only after an equals sign; nothing is read twice
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[/a-zA-Z][^>]*+>|<[!?][^>]*+>""", re.S
+)
+OPEN_TAG = re.compile("<[/a-zA-Z!?]")
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
-def is_marked(tag: str, attributes: str, in_content: bool) -> bool:
-    """Whether markup names the element as something other than the article."""
+def is_marked(tag: str, attributes: str, in_content: bool, small: bool) -> bool:
+    """Whether markup names the element as something other than the article; ``small`` if it can't be most of one."""
     if tag in ("form", "object") or (tag == "header" and not in_content):
         return True
     if not attributes or tag in ("html", "body"):
         return False
     names = {x for m in NAMED.finditer(attributes) for x in m[1].strip("\"'").lower().split()}
-    return not names.isdisjoint(CHROME_NAMES) or bool(HIDDEN.search(attributes))
+    if not names.isdisjoint(CHROME_NAMES) or HIDDEN.search(attributes) or (not in_content and "header" in names):
+        return True
+    parts = [set(re.split("[-_]+", name)) for name in names]
+    return small and any(not part.isdisjoint(CHROME_PARTS) and part.isdisjoint(DENIALS) for part in parts)
 
 
 def element_ends(tags: list[re.Match]) -> list[int]:
@@ -118,12 +132,14 @@ def blocks_of(page: str) -> list[tuple[str, bool]]:
     An element that is, or holds, the article is never chrome by its name alone. Articles inside an
     article are such things as comments, and may be.
     """
+    if unclosed := OPEN_TAG.search(page, page.rfind(">") + 1):  # a tag that never ends takes the rest with it
+        page = page[: page.rfind("<!--") if page.rfind("<!--") > page.rfind("-->") else unclosed.start()]
     found: list[tuple[str, bool]] = []
     parts: list[str] = []
     tags = list(iter_tags(page))
     ends = element_ends(tags)
     holders = [i for i, m in enumerate(tags) if not m[1] and (m[2] or "").lower() in CONTENT]
-    i = at = content = article = 0  # content and article: the tags at which these elements end
+    i = at = content = article = whole = 0  # content and article: the tags at which these end; whole: its length
 
     def close(in_content: bool) -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -142,7 +158,9 @@ def blocks_of(page: str) -> list[tuple[str, bool]]:
             parts.append(" ")
         if tag and not m[1] and tag not in VOID:
             holds = i >= article and bisect_left(holders, ends[i]) > bisect_left(holders, i)
-            if tag in CHROME or (not holds and is_marked(tag, m[3], i < content)):
+            size = (tags[ends[i]].start() if ends[i] < len(tags) else len(page)) - m.start()
+            small = size < 0.5 * (whole if i < content else len(page))
+            if tag in CHROME or (not holds and is_marked(tag, m[3], i < content, small)):
                 close(i < content)
                 i = ends[i]
                 if i == len(tags):
@@ -152,6 +170,8 @@ def blocks_of(page: str) -> list[tuple[str, bool]]:
                 i += bool(own)
                 continue
             if tag in CONTENT:
+                if i >= content:
+                    whole = size
                 content = max(content, ends[i])
                 article = max(article, ends[i]) if tag == "article" else article
         i += 1
@@ -161,7 +181,7 @@ def blocks_of(page: str) -> list[tuple[str, bool]]:
 
 
 def iter_tags(page: str) -> Iterator[re.Match]:
-    """Tags and comments in order; what scripts and styles hold is no markup."""
+    """Tags and comments in order; what scripts and styles hold is no markup. The page must end its last tag."""
     at = 0
     while m := TAG.search(page, at):
         yield m
@@ -213,6 +233,14 @@ def cut_site_text(blocks: list[list[dict]], share: float) -> list[str]:
     # a copy of another page is no boilerplate: that never makes up most of a page
     mostly = np.bincount(page, cut, len(texts)) > 0.5 * np.bincount(page, minlength=len(texts))
     cut &= ~mostly[page]
+    # inside an article a repeated phrase is the author's; only whole blocks are the site's
+    lines = [np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10) for text in texts]
+    first = np.searchsorted(page, np.arange(len(texts) + 1))
+    line = np.concatenate([np.searchsorted(x, begin[a:b]) for x, a, b in zip(lines, first[:-1], first[1:], strict=True)])
+    block = np.cumsum((np.diff(line, prepend=-1) != 0) | (np.diff(page, prepend=-1) != 0)) - 1
+    partly = np.bincount(block, ~cut) > 0
+    in_article = np.array([any(b["main"] for b in blocks_of_page) for blocks_of_page in blocks])
+    cut &= ~(partly[block] & in_article[page])
     for i in np.unique(page[cut]):
         raw, of = texts[i].encode(), np.flatnonzero(page == i)
         keep = np.ones(len(raw), bool)

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -267,3 +268,33 @@ def test_page_text_leaves_out_chrome_and_site_text(spark):
 )
 def test_chrome_ends_where_its_element_does(page):
     assert [text for text, _ in pages.blocks_of(page)] == ["kept"]
+
+
+def test_page_tags_end_where_markup_says():
+    blocks = lambda page: [text for text, _ in pages.blocks_of(page)]
+    assert blocks("<p data-x=it's>Hello we don't stop</p>") == ["Hello we don't stop"]
+    assert blocks("<p>an <b class=\"x>unclosed quote</b></p><p>a < b > c</p><a never ends") == ["an unclosed quote", "a < b > c"]
+    prose = "word " * 60
+    extras = "<div class='ad-slot'>Buy</div><p class=cookie-bar>ok</p><section class='comments-section'>x</section><div id='comment-12'>y</div>"
+    assert blocks(f"<article><p>{prose}</p>{extras}<div class='no-comments'>kept</div></article>") == [prose.strip(), "kept"]
+    assert blocks(f"<article><div class='comments-open'><p>{prose}</p></div></article>") == [prose.strip()]
+    assert blocks("<div class='header'>Top</div><p>text</p>") == ["text"]
+
+
+@pytest.mark.parametrize("part", ["<a x ", "<a x=' ", '<a x=" ', "<a>", "<p>", "<li>", "<!", "< "])
+def test_long_broken_pages_take_no_longer_than_their_length(part):
+    began = time.process_time()
+    pages.blocks_of(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 30  # seconds on a slow machine; time that grows with the square takes hours
+
+
+def test_phrases_inside_articles_stay_and_repeated_blocks_go(spark):
+    rng = random.Random(12)
+    phrase = "as the editors of this paper have so often said in their columns"
+    notice = "this site is run by volunteers and lives on gifts from its many readers"
+    rows = []
+    for i in range(10):
+        own = made_up(rng, 40, 10**6)
+        rows.append((i, f"https://news.example/{i}", f"<article><p>{own} {phrase} {own[:9]}</p><p>{notice}</p></article>"))
+    texts = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(phrase in text and notice not in text for text in texts.values())

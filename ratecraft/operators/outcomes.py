@@ -158,6 +158,16 @@ def normalized_stack(df: DataFrame, by: str, label: str) -> DataFrame:
     ).orderBy(by)
 
 
+def with_dimension_totals(rows: DataFrame, **totals: Column) -> DataFrame:
+    """The rows with aggregates over their whole dimension.
+
+    The aggregates are summed up in the tasks and come back as one row for each dimension, so a dimension with
+    very many values never meets in one task. Spark computes ``rows`` once for both.
+    """
+    sums = rows.groupBy(F.col("dimension").alias("_of")).agg(*[c.alias(name) for name, c in totals.items()])
+    return rows.join(F.broadcast(sums), F.col("dimension") == F.col("_of")).drop("_of")
+
+
 def information_value(report_rows: DataFrame) -> DataFrame:
     """Weight of evidence per segment and information value per dimension.
 
@@ -166,22 +176,17 @@ def information_value(report_rows: DataFrame) -> DataFrame:
     both of its counts so that segments with one outcome count too,
     woe = ln(share_0 / share_1), iv_part =
     (share_0 - share_1) * woe, and information_value, the sum of iv_part over the
-    dimension. The input is already aggregated, so the per-dimension window holds
-    one row per distinct value.
+    dimension.
     """
-    per_dim = Window.partitionBy("dimension")
     count_0, count_1 = F.col("target_0_count") + 0.5, F.col("target_1_count") + 0.5
-    share_0 = count_0 / F.sum(count_0).over(per_dim)
-    share_1 = count_1 / F.sum(count_1).over(per_dim)
-    with_shares = report_rows.select(
+    with_shares = with_dimension_totals(report_rows, _all_0=F.sum(count_0), _all_1=F.sum(count_1)).select(
         "dimension", "value", "target_0_count", "target_1_count",
-        share_0.alias("_s0"), share_1.alias("_s1"),
+        (count_0 / F.col("_all_0")).alias("_s0"), (count_1 / F.col("_all_1")).alias("_s1"),
     )
     woe = F.log(F.col("_s0") / F.col("_s1"))
     parts = with_shares.withColumn("woe", woe).withColumn("iv_part", (F.col("_s0") - F.col("_s1")) * F.col("woe"))
-    return parts.select(
-        "dimension", "value", "target_0_count", "target_1_count", "woe", "iv_part",
-        F.sum("iv_part").over(per_dim).alias("information_value"),
+    return with_dimension_totals(parts, information_value=F.sum("iv_part")).select(
+        "dimension", "value", "target_0_count", "target_1_count", "woe", "iv_part", "information_value"
     )
 
 
@@ -190,12 +195,11 @@ def rate_lift(report_rows: DataFrame) -> DataFrame:
 
     From report rows: default_rate = target_1_count / total_count and lift =
     default_rate / (label-1 rows / all rows of the dimension), NULL when that overall
-    rate is 0. Unrounded doubles; a per-dimension window over aggregated rows.
+    rate is 0. Unrounded doubles.
     """
-    per_dim = Window.partitionBy("dimension")
     rate = F.try_divide(F.col("target_1_count"), F.col("total_count"))
-    overall = F.try_divide(F.sum("target_1_count").over(per_dim), F.sum("total_count").over(per_dim))
-    return report_rows.select(
+    overall = F.try_divide(F.col("_ones"), F.col("_all"))
+    return with_dimension_totals(report_rows, _ones=F.sum("target_1_count"), _all=F.sum("total_count")).select(
         "dimension",
         "value",
         "total_count",
@@ -230,12 +234,9 @@ def dependence(report_rows: DataFrame) -> DataFrame:
     unreliable. A dimension with one value or one class has no degrees of freedom, and then
     chi_square, p_value and cramers_v are NULL. The tail is computed for one row a dimension.
     """
-    per_dim = Window.partitionBy("dimension")
     n0, n1 = F.col("target_0_count"), F.col("target_1_count")
-    rows = report_rows.where(n0 + n1 > 0).select(
-        "dimension", n1.alias("ones"), (n0 + n1).alias("size"),
-        F.sum(n1).over(per_dim).alias("all_ones"), F.sum(n0 + n1).over(per_dim).alias("n"),
-    )
+    rows = report_rows.where(n0 + n1 > 0).select("dimension", n1.alias("ones"), (n0 + n1).alias("size"))
+    rows = with_dimension_totals(rows, all_ones=F.sum("ones"), n=F.sum("size"))
     expected_1 = F.col("size") * F.col("all_ones") / F.col("n")
     expected_0 = F.col("size") * (F.col("n") - F.col("all_ones")) / F.col("n")
     gap = F.col("ones") - expected_1  # the other class is off by as much

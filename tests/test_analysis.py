@@ -50,3 +50,21 @@ def test_dependence_of_made_up_counts(spark):
     assert got["one class"]["smallest_expected"] == 4.0
     for d in ("one value", "one class"):
         assert [got[d][c] for c in ("chi_square", "degrees_of_freedom", "p_value", "cramers_v")] == [None, 0, None, None]
+
+
+def test_statistics_of_made_up_segments(spark):
+    rows = [("a", "x", 8, 2, 10), ("a", None, 27, 3, 31), ("b", "only", 0, 0, 4)]
+    report = spark.createDataFrame(rows, "dimension string, value string, target_0_count bigint, target_1_count bigint, total_count bigint")
+    lift = {(r.dimension, r.value): (r.default_rate, r.lift) for r in outcomes.rate_lift(report).collect()}
+    assert lift["a", "x"] == pytest.approx((0.2, 0.2 / (5 / 41))) and lift["b", "only"] == (0, None)
+    shares = [(8.5 / 36, 2.5 / 6), (27.5 / 36, 3.5 / 6)]  # half a row added to each count
+    value = sum((a - b) * math.log(a / b) for a, b in shares)
+    got = {(r.dimension, r.value): r for r in outcomes.information_value(report).collect()}
+    assert got["a", "x"].woe == pytest.approx(math.log(shares[0][0] / shares[0][1]))
+    assert got["a", "x"].information_value == got["a", None].information_value == pytest.approx(value)
+
+
+@pytest.mark.parametrize("statistic", [outcomes.information_value, outcomes.rate_lift, outcomes.dependence])
+def test_values_of_a_dimension_do_not_meet_in_one_task(spark, odd, statistic):
+    plan = statistic(loans.full_report(spark, odd))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan

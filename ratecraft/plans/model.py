@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import nan_to_null
 from ratecraft.operators import clean as cleaning
+from ratecraft.operators import scorecard
 from ratecraft.operators.dedup import deduplicate
 from ratecraft.plans import loans
 from ratecraft.session import materialize, scratch_folder
 from ratecraft.sources.csv_lines import parse_lines
 from ratecraft.sources.tables import read_table
+from ratecraft.sources.views import write_table
 from ratecraft.spec import TableSpec
 
 # Rows whose id is NULL or divisible by HOLDOUT_MODULUS are kept out of training.
@@ -121,3 +123,20 @@ def score_new_applications(spark: SparkSession, folder: str) -> DataFrame:
     keep_scorer(spark, materialize(loans.drop_duplicates(spark, folder), "unique-applications"), spec, kept)
     arrived = parse_lines(read_table(spark, folder, "application_csv"), spec.schema())
     return materialize(score_with(spark, arrived, spec, kept), "new-application-scores")
+
+
+def credit_scorecard(spark: SparkSession, folder: str, scores_out: str | None = None) -> DataFrame:
+    """Points for each value or range of each applicant feature; their sum ranks applicants, more meaning less risk.
+
+    Learned without the rows held out from the risk model. The score of every cleaned application is written to
+    ``scores_out`` and the scorecard to a folder of its own, both under the checkpoint folder if not given.
+    """
+    spec = loans.load_spec(spark, folder)
+    rows = materialize(loans.cleaned(spark, folder), "scorecard-applications")
+    train = rows.where(~held_out(spec) & labelled(spec))
+    features = scorecard.fit_scorecard(train, spec.categorical, spec.numeric, spec.label)
+    scores = rows.select(spec.id_column, spec.label, scorecard.score(features).alias("score"))
+    write_table(scores, scores_out or scratch_folder(spark, "credit-scores"))
+    card = [(g.feature, g.value, g.lower, g.upper, g.points) for groups in features for g in groups]
+    table = spark.createDataFrame(card, "feature string, value string, lower double, upper double, points int")
+    return write_table(table.coalesce(1), scratch_folder(spark, "credit-scorecard"))

@@ -23,11 +23,12 @@ RULE = WordRule(BETWEEN_SPACES.kept, fold=False)
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 REACH = 16  # bytes that a cut depends on: the gear hash has as many bits
 WORDS_PER_CHUNK = 6  # on average
+LONGEST = 24  # words without a cut, as in one word said over and over, after which a chunk ends all the same
 SHORTEST = 16  # words that a run of chunks has at least; a repeat of 50 words holds one almost surely
 
 
 def chunk_starts(words: Words) -> np.ndarray:
-    """The words that begin a chunk: the first of each text, and those before which the gear hash hits."""
+    """The words that begin a chunk: the first of each text, those before which the gear hash hits, and each LONGEST on."""
     gear = GEAR[words.data]
     place = np.arange(len(gear)) - np.repeat(words.places[:-1], np.diff(words.places))
     step = 1
@@ -39,7 +40,8 @@ def chunk_starts(words: Words) -> np.ndarray:
     at = words.begin + words.places[words.text]
     hit = (gear[np.maximum(at - 1, 0)].astype(np.int64) * WORDS_PER_CHUNK) >> REACH == 0
     hit[words.offsets[:-1][words.counts > 0]] = True
-    return np.flatnonzero(hit)
+    word = np.arange(len(hit))
+    return np.flatnonzero((word - np.maximum.accumulate(np.where(hit, word, 0))) % LONGEST == 0)
 
 
 def chunk_runs(words: Words) -> pa.Array:
@@ -96,10 +98,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", int
     row_key = F.xxhash64(key, text)
     found = words_udf("array<struct<begin:int,end:int,digest:long>>", chunk_runs, RULE)(text)
     runs = docs.select(F.col(key).alias("key"), row_key.alias("row_key"), F.inline(found))
-    holder = F.struct(F.col("key").isNotNull().alias("known"), "key")
-    shared = runs.groupBy("digest").agg(F.min(holder).alias("first"), F.max(holder).alias("last")).filter("first != last")
+    holders = runs.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.max(F.isnull("key")).alias("nobody"))
+    shared = holders.filter(F.when(F.col("nobody"), F.col("last").isNotNull()).otherwise(F.col("first") != F.col("last")))
     repeated = (
-        runs.join(shared.select("digest", F.col("first.key").alias("keeper")), "digest")
+        runs.join(shared.select("digest", F.when(~F.col("nobody"), F.col("first")).alias("keeper")), "digest")
         .filter(~F.col("key").eqNullSafe(F.col("keeper")))
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("begin", "end")).alias("runs"))  # at most the runs of one text

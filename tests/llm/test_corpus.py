@@ -107,6 +107,26 @@ def test_repeated_passages_leave_all_but_the_first(spark):
     assert sorted((str(r.doc_id), r.repeats.text or "") for r in odd if r.doc_id != 8) == sorted((str(k), t or "") for k, t in ODD)
 
 
+def test_one_word_said_over_and_over_is_a_repeat(spark):
+    rng = random.Random(14)
+    rows = [(i, f"{made_up(rng, 30, 10**6)} {'and ' * n}") for i, n in enumerate((400, 150, 333))]
+    left = {r.doc_id: r.repeats.text.split().count("and") for r in passages.remove_repeats(frame(spark, rows)).collect()}
+    assert left[0] == 400 and max(left[1], left[2]) < 50
+
+
+def test_passages_match_brute_force(spark):
+    rng = random.Random(15)
+    shared = [made_up(rng, 60, 10**6) for _ in range(8)]
+    rows = [(i, " ".join(made_up(rng, 20, 10**6) + " " + rng.choice(shared) for _ in range(2))) for i in range(40)]
+    left = {r.doc_id: r.repeats.text.split() for r in passages.remove_repeats(frame(spark, rows)).collect()}
+    runs = lambda words: {tuple(words[i : i + 50]) for i in range(len(words) - 49)}
+    kept = [runs(left[i]) for i, _ in rows]
+    earlier = set()
+    for i, text in rows:
+        assert not kept[i] & earlier  # no passage of 50 words that an earlier document holds is left
+        earlier |= runs(text.split())
+
+
 def test_phrases_from_several_documents_are_no_repeat(spark):
     rng = random.Random(13)
     phrases = [made_up(rng, 40, 10**6) for _ in range(6)]

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
@@ -58,6 +59,17 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(versions[max(versions)])
 
 
+def read_changes(spark: SparkSession, root: str, schema: StructType, version: int | None = None) -> DataFrame:
+    """What :func:`add_changes` stored under ``root`` up to ``version`` (or all of it), each version once."""
+    root = root.rstrip("/")
+    changes = _complete_versions(spark, f"{root}/changes")
+    version = max(changes, default=-1) if version is None else version
+    totals = {v: path for v, path in _complete_versions(spark, f"{root}/totals").items() if v < version}
+    since = max(totals, default=-1)
+    paths = [p for v, p in changes.items() if since < v <= version] + [totals[v] for v in totals if v == since]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def add_changes(
     spark: SparkSession,
     changes: DataFrame,
@@ -75,10 +87,7 @@ def add_changes(
     """
     root = root.rstrip("/")
     publish_version(changes, f"{root}/changes", version)
-    totals = {v: path for v, path in _complete_versions(spark, f"{root}/totals").items() if v < version}
-    since = max(totals, default=-1)
-    paths = [p for v, p in _complete_versions(spark, f"{root}/changes").items() if since < v <= version]
-    table = spark.read.schema(changes.schema).parquet(*paths, *[totals[v] for v in totals if v == since])
+    table = read_changes(spark, root, changes.schema, version)
     if (version + 1) % merge_every == 0:
         return spark.read.parquet(publish_version(merge(table), f"{root}/totals", version))
     return table

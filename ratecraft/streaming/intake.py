@@ -19,13 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ratecraft.functions.columns import band_column, nan_to_null
 from ratecraft.operators.fits import lower_medians
 from ratecraft.operators.outcomes import outcome_counts, with_rates
 from ratecraft.operators.rollup import report_from_counts, value_class_counts
+from ratecraft.operators.shifts import rate_shifts
 from ratecraft.sources.csv_lines import LINE_SCHEMA, drop_date, is_body, is_late, parse_lines
-from ratecraft.sources.views import add_changes, publish_version, read_latest
+from ratecraft.sources.views import add_changes, publish_version, read_changes, read_latest
 from ratecraft.spec import TableSpec
 
 CLASS_COUNTS = ("target_0_count", "target_1_count", "total_count")
@@ -242,6 +244,64 @@ def start_band_rate_by_month(
     return _start(unique, publish, checkpoint, f"{band_name}_by_month", available_now, shuffle_partitions)
 
 
+# ---------------------------------------------------------------- alarms on shifted default rates
+
+SEGMENT_MONTH = ("column_name", "value", "drop_month")
+ALARM_SCHEMA = (
+    "column_name string, value string, drop_month date, row_count bigint, default_rate double, earlier_rate double, shift double"
+)
+
+
+def segment_month_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows and defaults per value of each categorical column and drop month."""
+    segments = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in spec.categorical])
+    return (
+        rows.select("drop_month", F.col(spec.label).alias("label"), F.inline(segments))
+        .groupBy(*SEGMENT_MONTH)
+        .agg(F.count(F.lit(1)).alias("row_count"), F.sum("label").cast("bigint").alias("default_count"))
+    )
+
+
+def start_rate_alarms(
+    lines: DataFrame,
+    spec: TableSpec,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    shuffle_partitions: int | None = None,
+) -> StreamingQuery:
+    """Watch the default rate of every segment by drop month, and raise an alarm where it shifts.
+
+    Segments are the values of the categorical columns. A row counts once in each month that delivered
+    it. Late files correct their month and all that follow. Publishes all segments and months as versions
+    under ``out``. An alarm is written to a log (:func:`read_alarms`) when its segment and month first
+    shift; it is not written again when a late file moves the rate, nor after a restart.
+    """
+    session = lines.sparkSession
+    month = F.trunc(drop_date("file_name"), "month")
+    rows = parse_lines(lines.withColumn("drop_month", month), spec.schema(), keep=("drop_month",))
+    unique = _normalized(rows.where(F.col(spec.label).isin(0, 1))).dropDuplicates()
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*SEGMENT_MONTH).agg(*[F.sum(c).alias(c) for c in ("row_count", "default_count")])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        root = out.rstrip("/")
+        counts = add_changes(session, segment_month_counts(batch, spec), f"{root}-counts", batch_id, summed)
+        path = publish_version(rate_shifts(summed(counts), ["column_name", "value"], "drop_month"), out, batch_id)
+        raised = session.read.parquet(path).where("alarm").drop("alarm").alias("new")
+        known = read_changes(session, f"{root}-alarms", raised.schema, batch_id - 1).alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in SEGMENT_MONTH]
+        add_changes(session, raised.join(known, same, "left_anti"), f"{root}-alarms", batch_id, lambda log: log.coalesce(1))
+
+    return _start(unique, publish, checkpoint, "rate_alarms", available_now, shuffle_partitions)
+
+
+def read_alarms(spark: SparkSession, out: str) -> DataFrame:
+    """All alarms that :func:`start_rate_alarms` has raised, each once, with the rates at that time."""
+    return read_changes(spark, f"{out.rstrip('/')}-alarms", StructType.fromDDL(ALARM_SCHEMA))
+
+
 def read_result(spark: SparkSession, out: str) -> DataFrame:
     """The latest published result of a streaming job."""
     return read_latest(spark, out)

@@ -88,3 +88,37 @@ def test_intake_counts_late_and_repeated_deliveries(spark):
     rows = [tuple(r) for r in streaming.read_result(spark, out).collect()]
     # Three deliveries of two files; a2 arrives exactly two days after the drop date began.
     assert [r[1:] for r in rows] == [(3, 2, 5, 1)]
+
+
+def test_alarms_are_raised_once_and_late_files_correct_months(spark, sf001):
+    spec = loans.load_spec(spark, sf001)
+    root = tempfile.mkdtemp(prefix="alarm-test-")
+    landing, out, checkpoint = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
+    rates = {"01": 10, "02": 10, "03": 2}  # every 10th applicant defaults, from March on every 2nd
+
+    def start(s, o, c):
+        return streaming.start_rate_alarms(s, spec, o, c)
+
+    def month(name, first, step):
+        bodies = [_body(first + i, "Cash loans", int(i % step == 0)) for i in range(200)]
+        return _delivery(spark, f"intake/2026-{name}-05/a.csv", f"2026-{name}-05 10:00:00", bodies, first)
+
+    for name in ("01", "03"):
+        month(name, 1000 * int(name), rates[name]).write.parquet(f"{landing}/{name}")
+        _run(start, spark, landing, out, checkpoint)
+    first = sorted(map(tuple, streaming.read_alarms(spark, out).collect()), key=str)
+    month("02", 2000, rates["02"]).write.parquet(f"{landing}/late")
+    month("03", 3000, rates["03"]).write.parquet(f"{landing}/twice")
+    _run(start, spark, landing, out, checkpoint)
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):  # as if stopped before the last trigger was committed
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+    _run(start, spark, landing, out, checkpoint)
+    assert sorted(map(tuple, streaming.read_alarms(spark, out).collect()), key=str) == first
+    assert len(first) == len(spec.categorical) and {r[2].month for r in first} == {3}
+    found = {r.drop_month.month: r for r in streaming.read_result(spark, out).where("column_name = 'CODE_GENDER'").collect()}
+    assert [found[m].row_count for m in (1, 2, 3)] == [200, 200, 200] and found[1].shift is None
+    assert found[2].shift == 0 and not found[2].alarm and found[3].alarm
+    pooled = (100 + 40) / 600
+    assert abs(found[3].shift - (0.5 - 0.1) / (pooled * (1 - pooled) * (1 / 200 + 1 / 400)) ** 0.5) < 1e-9

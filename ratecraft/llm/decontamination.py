@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.words import LETTERS_AND_DIGITS, Hasher, Words, runs, words_udf
+from ratecraft.llm.words import LETTERS_AND_DIGITS, Hasher, Words, runs, spare_name, words_udf
 from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table
 
@@ -210,5 +210,6 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that share no window with the benchmark."""
-    marked = mark_contaminated(docs, read_table(spark, folder, "benchmark"), into="_contamination")
-    return marked.filter(F.col("_contamination")["n_hit"] == 0).select(*docs.columns)
+    into = spare_name(docs.columns, "contamination")
+    marked = mark_contaminated(docs, read_table(spark, folder, "benchmark"), into=into)
+    return marked.filter(F.col(into)["n_hit"] == 0).select(*docs.columns)

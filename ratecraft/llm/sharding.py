@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratecraft.llm.words import spare_name
 from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table
 
@@ -146,5 +147,12 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
 
 
 def shard_corpus(spark: SparkSession, docs: DataFrame, folder: str, shards: int = 40) -> DataFrame:
-    """The documents with the shard of nearly equal bytes that each belongs to, and its place there."""
-    return assign_shards(docs, text_bytes(), F.col("text"), shards, order=F.struct("doc_id", F.xxhash64("text")))
+    """The documents with the shard of nearly equal bytes that each belongs to, and its random place there.
+
+    Copies that a mix holds count one by one: they lie apart, and every shard has the sources at about the
+    weights of the whole. Columns named shard and slot are replaced.
+    """
+    place = spare_name(docs.columns, "place")
+    # written before it decides anything, so that a task that runs again finds the same places
+    placed = materialize(docs.withColumn(place, F.xxhash64(F.monotonically_increasing_id())), "places")
+    return assign_shards(placed, text_bytes(), F.col(place), shards, order=F.col(place)).drop(place)

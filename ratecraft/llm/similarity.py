@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.components import components
-from ratecraft.llm.words import BASE, LETTERS_AND_DIGITS, Hasher, Words, list_array, mix, runs, words_udf
+from ratecraft.llm.words import BASE, LETTERS_AND_DIGITS, Hasher, Words, list_array, mix, runs, spare_name, words_udf
 from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table
 
@@ -216,6 +216,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     Rows equal in id and text are one document, of which one row stays. An id that different texts share
     names several documents, each judged by its own class.
     """
-    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    kept = similar_documents(marked, "_row").filter("_row = class_id").select("_row").distinct()
-    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    row = spare_name(docs.columns, "row")
+    marked = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    kept = similar_documents(marked, row).filter(F.col(row) == F.col("class_id")).select(row).distinct()
+    return marked.join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)

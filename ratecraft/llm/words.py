@@ -27,6 +27,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def spare_name(columns: list[str], name: str) -> str:
+    """The name, with as many underscores before it as make it differ from all columns."""
+    while name.lower() in {c.lower() for c in columns}:
+        name = f"_{name}"
+    return name
+
+
 @dataclass(frozen=True)
 class WordRule:
     """Which bytes belong to words, and whether A-Z counts as a-z."""

@@ -1,9 +1,9 @@
 """Extracts the main text of web pages.
 
 Markup tells menus, footers, forms and the like apart from content. What markup leaves is compared
-among the pages of a host: their words are joined to one stream and its suffixes sorted, so that runs
-of words which stand on many distinct pages lie side by side. Such runs belong to the site, not to an
-article, and are cut out.
+among the pages of a host: their words are joined to streams and the suffixes sorted, so that runs of
+words which stand on many distinct pages lie side by side. Runs that stand on many pages of the whole host
+belong to the site, not to an article, and are cut out.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.words import BETWEEN_SPACES, Hasher
+from ratecraft.llm.words import BETWEEN_SPACES, Hasher, Words, runs
 from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table
 
@@ -193,8 +193,15 @@ def iter_tags(page: str) -> Iterator[re.Match]:
                 return
 
 
-def site_runs(words: np.ndarray, page: np.ndarray, pages: int, share: float) -> np.ndarray:
-    """Marks the words in runs of RUN or more that stand on at least this share of all pages.
+def page_text(page: str) -> tuple[str, bool]:
+    """The blocks of the page's article elements, one a line, or of all of it if it has none; and whether it has."""
+    blocks = blocks_of(page)
+    inside = [text for text, in_content in blocks if in_content]
+    return "\n".join(inside or [text for text, _ in blocks]), bool(inside)
+
+
+def repeated_runs(words: np.ndarray, page: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of RUN words that stand on at least so many distinct pages, and on how many each does.
 
     Suffixes are ranked by their first 1, 2, 4, ... RUN words; equal ranks are neighbours in the sorted
     suffixes. A longer repeated run is a chain of such runs.
@@ -207,81 +214,120 @@ def site_runs(words: np.ndarray, page: np.ndarray, pages: int, share: float) ->
         after = np.where(after < 0, -1 - np.arange(len(rank)), after)  # a run does not leave its page
         rank = np.unique((rank * 2 * (len(rank) + 1)) + after + len(rank) + 1, return_inverse=True)[1]
         depth *= 2
-    held = np.unique(rank * pages + page) // pages  # each rank once for each page
-    common = np.bincount(held, minlength=len(rank)) >= max(FEWEST_PAGES, share * pages)
-    edges = np.zeros(len(words) + RUN, np.int64)
-    begin = np.flatnonzero(common[rank])
+    pages = page[-1] + 1
+    held = np.bincount(np.unique(rank * pages + page) // pages, minlength=len(rank))  # each rank once for each page
+    whole = np.flatnonzero(page[RUN - 1 :] == page[: 1 - RUN])
+    ranks, first = np.unique(rank[whole], return_index=True)
+    often = held[ranks] >= least
+    return runs(words, RUN)[whole[first[often]]], held[ranks[often]]
+
+
+def without_runs(text: str, words: Words, cut_runs: np.ndarray, in_article: bool) -> str:
+    """The text less the site's runs. A page that mostly consists of them stays: it is a copy of others.
+
+    Inside an article a repeated phrase is the author's; only whole blocks are the site's.
+    """
+    begin = np.flatnonzero(np.isin(runs(words.hashes, RUN), cut_runs))
+    edges = np.zeros(len(words.hashes) + 1, np.int64)
     np.add.at(edges, begin, 1)
     np.add.at(edges, begin + RUN, -1)
-    return np.cumsum(edges)[: len(words)] > 0
-
-
-def cut_site_text(blocks: list[list[dict]], share: float) -> list[str]:
-    """The text of each page of one host, from its blocks, without runs that belong to the site."""
-    # where a page has an article element, that is its content; elsewhere all blocks may be
-    kept = [[b["text"] for b in page if b["main"]] or [b["text"] for b in page] for page in blocks]
-    texts = ["\n".join(page) for page in kept]
-    if len(texts) < FEWEST_PAGES:
-        return texts
-    parts = list(Hasher(BETWEEN_SPACES, 0).words(pa.array(texts, pa.string())))
-    words = np.concatenate([p.hashes for p in parts])
-    if len(words) <= RUN:
-        return texts
-    page = np.concatenate([p.text + p.first for p in parts])
-    begin, end = (np.concatenate([getattr(p, k) for p in parts]) for k in ("begin", "end"))
-    cut = site_runs(words, page, len(texts), share)
-    # a copy of another page is no boilerplate: that never makes up most of a page
-    mostly = np.bincount(page, cut, len(texts)) > 0.5 * np.bincount(page, minlength=len(texts))
-    cut &= ~mostly[page]
-    # inside an article a repeated phrase is the author's; only whole blocks are the site's
-    lines = [np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10) for text in texts]
-    first = np.searchsorted(page, np.arange(len(texts) + 1))
-    line = np.concatenate([np.searchsorted(x, begin[a:b]) for x, a, b in zip(lines, first[:-1], first[1:], strict=True)])
-    block = np.cumsum((np.diff(line, prepend=-1) != 0) | (np.diff(page, prepend=-1) != 0)) - 1
-    partly = np.bincount(block, ~cut) > 0
-    in_article = np.array([any(b["main"] for b in blocks_of_page) for blocks_of_page in blocks])
-    cut &= ~(partly[block] & in_article[page])
-    for i in np.unique(page[cut]):
-        raw, of = texts[i].encode(), np.flatnonzero(page == i)
-        keep = np.ones(len(raw), bool)
-        for word in of[cut[of]]:
-            keep[begin[word] : end[word]] = False
-        left = bytes(np.frombuffer(raw, np.uint8)[keep]).decode()
-        texts[i] = "\n".join(x for line in left.split("\n") if (x := " ".join(line.split())))
-    return texts
+    cut = np.cumsum(edges)[:-1] > 0
+    if not len(begin) or cut.mean() > 0.5:
+        return text
+    raw = np.frombuffer(text.encode(), np.uint8)
+    if in_article:
+        line = np.searchsorted(np.flatnonzero(raw == 10), words.begin)
+        cut &= np.bincount(line, ~cut)[line] == 0
+    keep = np.ones(len(raw), bool)
+    for first, last in zip(words.begin[cut], words.end[cut], strict=True):
+        keep[first:last] = False
+    return "\n".join(x for line in raw[keep].tobytes().decode().split("\n") if (x := " ".join(line.split())))
+
+
+def site_runs(parsed: DataFrame, share: float) -> DataFrame:
+    """For each ``host`` the ``runs`` of RUN words that stand on at least ``share`` of its pages, and on FEWEST_PAGES.
+
+    No task sees a whole host. A slice of it names the runs on at least half that share of its own pages.
+    The others can add no more than that to a run's count, so few runs remain possible, a small multiple of those
+    of an average page; all pages of the host are then counted for these.
+    """
+    enough = F.greatest(F.lit(float(FEWEST_PAGES)), F.lit(share) * F.col("pages"))
+
+    def find(table: pa.Table) -> pa.Table:
+        host, pages, slices = (table[c][0].as_py() for c in ("host", "pages", "slices"))
+        least = max(FEWEST_PAGES, share * pages) if slices == 1 else share / 2 * table.num_rows
+        parts = list(Hasher(BETWEEN_SPACES).words(pa.concat_arrays(table["text"].cast(pa.large_string()).chunks)))
+        words, page = np.concatenate([p.hashes for p in parts]), np.concatenate([p.text + p.first for p in parts])
+        run, held = repeated_runs(words, page, least) if len(words) > RUN else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        same = [pa.array([x] * len(run), t) for x, t in ((host, pa.string()), (pages, pa.int64()), (slices, pa.int64()), (table.num_rows, pa.int64()))]
+        return pa.Table.from_arrays([*same, pa.array(run.view(np.int64)), pa.array(held.astype(np.int64))], ["host", "pages", "slices", "compared", "run", "held"])
+
+    @F.arrow_udf("array<long>")
+    def held_runs(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        hasher = Hasher(BETWEEN_SPACES)
+        for texts, wanted in columns:
+            found = []
+            for text, asked in zip(texts, wanted, strict=True):
+                (words,) = hasher.words(pa.array([text.as_py()], pa.string()))
+                found.append(np.intersect1d(runs(words.hashes, RUN).view(np.int64), np.asarray(asked.values)))
+            yield pa.array(found, pa.list_(pa.int64()))
+
+    compared = parsed.filter(F.col("pages") >= FEWEST_PAGES).select("host", "slice", "pages", "slices", "text")
+    named = compared.groupBy("host", "slice").applyInArrow(find, "host string, pages long, slices long, compared long, run long, held long")
+    likely = (
+        named.groupBy("host", "pages", "slices", "run")
+        .agg(F.sum("held").alias("held"), F.sum("compared").alias("compared"))
+        .filter(F.col("held") + share / 2 * (F.col("pages") - F.col("compared")) >= enough)
+    )
+    lists = materialize(likely.groupBy("host", "slices").agg(F.collect_list("run").alias("runs")), "likely-runs")
+    counted = (
+        parsed.filter("slices > 1")
+        .select("host", "pages", "text")
+        .join(lists.select("host", "runs"), "host")
+        .select("host", "pages", F.explode(held_runs("text", "runs")).alias("run"))
+        .groupBy("host", "pages", "run")
+        .count()
+        .filter(F.col("count") >= enough)
+        .groupBy("host")
+        .agg(F.collect_list("run").alias("runs"))
+    )
+    return materialize(lists.filter("slices = 1").select("host", "runs").unionByName(counted), "site-runs")
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", markup: str = "html", share: float = 0.5) -> DataFrame:
     """The page id, url and main ``text`` of each page, empty where there is none; NULL markup is empty.
 
     Blocks follow in page order, one a line, with single spaces inside. Runs of words found on at least
-    ``share`` of a host's pages are cut. A host's pages are compared in slices of bounded size, each a
-    random part of the host, in which text that stands on so many of its pages shows just as well.
-    Pages without a host are compared among themselves. Repeated rows stay.
+    ``share`` of all pages of a host, and on FEWEST_PAGES, are cut. Pages without a host are compared
+    among themselves. Repeated rows stay, and count as pages of their own.
     """
 
-    @F.arrow_udf("array<struct<text:string,main:boolean>>")
+    @F.arrow_udf("text string, article boolean")
     def parse(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_())]))
+        kind = pa.struct([("text", pa.string()), ("article", pa.bool_())])
         for column in columns:
-            yield pa.array([[{"text": t, "main": m} for t, m in blocks_of(x.as_py() or "")] for x in column], kind)
+            yield pa.array([dict(zip(("text", "article"), page_text(x.as_py() or ""), strict=True)) for x in column], kind)
+
+    @F.arrow_udf("string")
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        hasher = Hasher(BETWEEN_SPACES)
+        for texts, articles, lists in columns:
+            found = []
+            for text, article, site in zip(texts.to_pylist(), articles.to_pylist(), lists, strict=True):
+                if site.is_valid:
+                    (words,) = hasher.words(pa.array([text], pa.string()))
+                    text = without_runs(text, words, np.asarray(site.values).view(np.uint64), article)
+                found.append(text)
+            yield pa.array(found, pa.string())
 
     host = F.coalesce(F.regexp_extract(F.lower(url), "^[a-z]+://([^/:?#]+)", 1), F.lit(""))
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(markup).alias("html"), host.alias("host"))
     slices = F.ceil(F.sum(F.coalesce(F.length("html"), F.lit(0))) / SLICE_CHARS)
-    hosts = materialize(rows.groupBy("host").agg(F.greatest(slices, F.lit(1)).alias("slices")), "hosts")
-
-    def cut(table: pa.Table) -> pa.Table:
-        texts = cut_site_text(table["blocks"].to_pylist(), share)
-        return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(texts, pa.string())})
-
-    fields = rows.select("page_id", "url").schema.add("text", "string")
-    return (
-        rows.join(hosts, "host")
-        .select("page_id", "url", "host", F.pmod(F.xxhash64("page_id", "url"), "slices").alias("slice"), parse("html").alias("blocks"))
-        .groupBy("host", "slice")
-        .applyInArrow(cut, fields)
-    )
+    hosts = materialize(rows.groupBy("host").agg(F.greatest(slices, F.lit(1)).alias("slices"), F.count("*").alias("pages")), "hosts")
+    part = F.pmod(F.xxhash64("page_id", "url"), "slices").alias("slice")
+    parsed = materialize(rows.join(hosts, "host").select("page_id", "url", "host", "pages", "slices", part, parse("html").alias("page")), "page-texts")
+    parsed = parsed.select("page_id", "url", "host", "pages", "slices", "slice", "page.*")
+    return parsed.join(site_runs(parsed, share), "host", "left").select("page_id", "url", cut("text", "article", "runs").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

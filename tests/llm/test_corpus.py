@@ -308,6 +308,28 @@ def test_long_broken_pages_take_no_longer_than_their_length(part):
     assert time.process_time() - began < 30  # seconds on a slow machine; time that grows with the square takes hours
 
 
+@pytest.mark.parametrize("slice_chars", [1500, 10**6])
+def test_site_text_matches_brute_force_in_slices_of_any_size(spark, monkeypatch, slice_chars):
+    monkeypatch.setattr(pages, "SLICE_CHARS", slice_chars)
+    rng = random.Random(16)
+    notices = [made_up(rng, 9, 10**6) for _ in range(4)]  # on all, 3 in 5, 2 in 5 and 1 in 5 pages
+    rows = []
+    for i in range(40):
+        parts = [made_up(rng, rng.choice([60, 300]), 10**6)] + [n for k, n in enumerate(notices) if i % 5 < (5, 3, 2, 1)[k]]
+        rng.shuffle(parts)
+        rows.append((i, "http://a.example/", "".join(f"<p>{p}</p>" for p in parts), parts))
+    runs = [{tuple(w[k : k + 8]) for k in range(len(w) - 7)} for w in (" ".join(r[3]).split() for r in rows)]
+    held = Counter(run for page in runs for run in page)
+    texts = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")).collect()}
+    for i, _, _, parts in rows:
+        words, gone = " ".join(parts).split(), set()
+        for k in range(len(words) - 7):
+            if held[tuple(words[k : k + 8])] >= 20:
+                gone |= set(range(k, k + 8))
+        assert texts[i].split() == [w for k, w in enumerate(words) if k not in gone]
+    assert notices[0] not in texts[0] and notices[1] not in texts[0] and notices[2] in texts[0]
+
+
 def test_phrases_inside_articles_stay_and_repeated_blocks_go(spark):
     rng = random.Random(12)
     phrase = "as the editors of this paper have so often said in their columns"

@@ -325,7 +325,8 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", mark
     slices = F.ceil(F.sum(F.coalesce(F.length("html"), F.lit(0))) / SLICE_CHARS)
     hosts = materialize(rows.groupBy("host").agg(F.greatest(slices, F.lit(1)).alias("slices"), F.count("*").alias("pages")), "hosts")
     part = F.pmod(F.xxhash64("page_id", "url"), "slices").alias("slice")
-    parsed = materialize(rows.join(hosts, "host").select("page_id", "url", "host", "pages", "slices", part, parse("html").alias("page")), "page-texts")
+    # parsed anew for each pass, as storing the texts would take about as much disk as the pages
+    parsed = rows.join(hosts, "host").select("page_id", "url", "host", "pages", "slices", part, parse("html").alias("page"))
     parsed = parsed.select("page_id", "url", "host", "pages", "slices", "slice", "page.*")
     return parsed.join(site_runs(parsed, share), "host", "left").select("page_id", "url", cut("text", "article", "runs").alias("text"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import percentage
+from ratecraft.session import materialize
 
 DRAWS = 4000  # the bounds then lie within about 2 % of the interval's width
 AT_ONCE = 1 << 21  # numbers drawn at a time
@@ -44,19 +45,38 @@ def rate_intervals(df: DataFrame, dimensions: Sequence[str], label: str, applica
     """For each dimension and value (as text) its rows, their rate of label 1 in percent, and the interval's bounds.
 
     The rate is rounded, the bounds are not. Rows with the same ``applicant`` belong together; one without is its
-    own. An applicant's rows in a group are added up before they move, so one with very many costs no more.
+    own. Only applicants with several rows are followed from group to group; their rows in a group are added up
+    before they move, so one with very many costs no more. All other rows are counted where they stand.
     ``df`` is a stored table. Results are the same in each run.
     """
-    who = F.struct(F.col(applicant).alias("id"), F.when(F.col(applicant).isNull(), F.monotonically_increasing_id()).alias("own"))
-    total = df.agg(F.count_distinct(applicant) + F.count_if(F.col(applicant).isNull())).first()[0]
-    rows = df.select(*[F.col(d).cast("string").alias(d) for d in dimensions], (F.col(label) == 1).alias("one"), who.alias("who"))
-    kinds = (
-        rows.unpivot(["who", "one"], list(dimensions), "dimension", "value")
+    held = df.where(F.col(applicant).isNotNull()).groupBy(F.col(applicant).alias("who")).agg(F.count(F.lit(1)).alias("held"))
+    several = materialize(held.where("held > 1"), "repeated-applicants")
+    total = df.count() - several.agg(F.coalesce(F.sum(F.col("held") - 1), F.lit(0))).first()[0]
+    rows = df.select(*[F.col(d).cast("string").alias(d) for d in dimensions], (F.col(label) == 1).alias("one"), F.col(applicant).alias("who"))
+    # first, each row counts as an applicant of its own
+    alone = (
+        rows.unpivot(["one"], list(dimensions), "dimension", "value")
+        .groupBy("dimension", "value", F.coalesce(F.col("one").cast("bigint"), F.lit(0)).alias("ones"))
+        .agg(F.count(F.lit(1)).alias("applicants"))
+        .select("dimension", "value", F.lit(1).cast("bigint").alias("n"), "ones", "applicants")
+    )
+    # then, those of applicants with several rows are taken out again, and the applicants put in
+    together = (
+        rows.join(several, "who", "left_semi")
+        .unpivot(["who", "one"], list(dimensions), "dimension", "value")
         .groupBy("dimension", "value", "who")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("one").alias("ones"))
         .groupBy("dimension", "value", "n", "ones")
         .agg(F.count(F.lit(1)).alias("applicants"))
     )
+    changes = [("n", "ones", "applicants"), ("1L", "0L", "(ones - n) * applicants"), ("1L", "1L", "-ones * applicants")]
+    changed = F.array(*[F.struct(*[F.expr(e).alias(c) for e, c in zip(change, ("n", "ones", "applicants"))]) for change in changes])
+    kinds = (
+        alone.union(together.select("dimension", "value", F.inline(changed)))
+        .groupBy("dimension", "value", "n", "ones")
+        .agg(F.sum("applicants").alias("applicants"))
+        .where("applicants > 0")
+    )
 
     def draw(group: pa.Table) -> pa.Table:
         dimension, value = group["dimension"][0].as_py(), group["value"][0].as_py()

@@ -127,6 +127,32 @@ def test_intervals_equal_those_of_drawing_applicants_one_by_one(spark):
     assert rate_intervals(df.limit(0), ["part"], "label", "id").count() == 0
 
 
+def shuffled_rows(df):
+    """Runs ``df`` and counts the rows that its shuffles wrote."""
+    query = df._jdf.queryExecution()
+    query.executedPlan().executeCollect()
+    plans, written = [query.executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        if kind == "ShuffleExchangeExec":
+            written += plan.metrics().apply("shuffleRecordsWritten").value()
+        children = plan.children()
+        plans += [children.apply(i) for i in range(children.size())]
+    return written
+
+
+def test_applicants_with_one_row_are_counted_where_they_stand(spark, tmp_path):
+    rows = [(i, "uv"[i % 2], "xyz"[i % 3], i % 2) for i in range(3000)] + [(0, "u", "y", 1), (None, "v", "x", 0)]
+    spark.createDataFrame(rows, "id int, part string, kind string, label int").write.parquet(f"{tmp_path}/rows")
+    intervals = rate_intervals(spark.read.parquet(f"{tmp_path}/rows"), ["part", "kind"], "label", "id")
+    assert 0 < shuffled_rows(intervals) < 1000
+
+
 def test_a_group_that_no_draw_holds_keeps_its_own_rate():
     assert drawn_bounds(np.array([2]), np.array([1]), np.array([1]), 10**15, 1, 0.95) == [50, 50]
 

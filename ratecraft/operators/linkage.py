@@ -1,9 +1,11 @@
-"""Links records that agree in all but a few columns, without comparing pairs.
+"""Links records that agree in all but a few columns, without comparing all pairs.
 
-Two rows differ in at most two of n columns exactly when they agree in some n - 2 of them. So each row is filed
-once under every choice of n - 2 columns, and rows filed together are linked to the smallest of them: a group of
-a million equal rows costs a million links, not all pairs. First, most rows are set aside at little cost: with
-the columns in four parts, linked rows agree in two whole parts, and a row that agrees so with no other has no links.
+With the columns in p parts, two rows that differ in at most two columns agree in some p - 2 whole parts. So each
+row is filed once under every choice of p - 2 parts. Where only two rows are filed together, they are compared.
+Rows in larger files go on to a finer division, at last to parts of one column each. There, all rows of a file are
+linked, and each to the smallest of them: a group of a million costs a million links, not all pairs.
+
+The first division is coarse: it moves six short keys for each row and leaves few rows for what comes after.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.components import components
 from ratecraft.session import materialize
 
-PARTS = 4
+COARSE, FINER = 4, 8  # parts of the first two divisions
 SEEDS = (1, 2)  # two 64-bit hashes tell the columns of a filing apart
 
 
@@ -34,36 +37,50 @@ def together(hashes: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a.bitwiseXOR(b), hashes)
 
 
-def parts_by_detail(df: DataFrame, columns: Sequence[str]) -> list[list[str]]:
-    """The columns in PARTS parts that each have some with many different values."""
+def by_detail(df: DataFrame, row: str, columns: Sequence[str]) -> DataFrame:
+    """``row`` and the columns, named by place; those with many different values come first."""
     counts = df.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
     ordered = sorted(columns, key=lambda c: (-counts[c], c))
-    return [ordered[i::PARTS] for i in range(PARTS)]
+    return df.select(F.col(row).alias("row"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(ordered)])
 
 
-def near_copies(df: DataFrame, row: str, columns: Sequence[str]) -> DataFrame:
-    """For each row with a link its ``component``: the smallest ``row`` in its chain of links.
+def compare_pairs(rows: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """Links (``a``, ``b``) of rows that are filed two by two, and the rows that are filed with more.
 
-    ``df`` is a stored table with a unique long in ``row``. Rows are linked if they differ in at most two of the
-    ``columns`` (three or more). NULL equals NULL and differs from every value.
+    Every link of ``rows`` is among the first or joins two of the second.
     """
-    by_column = [F.array(*[column_hash(df, c, s) for c in columns]).alias(f"h{s}") for s in SEEDS]
-    parts = parts_by_detail(df, columns)
-    place = {c: i for i, c in enumerate(columns)}
-    coarse = [
-        F.struct(F.lit(i).alias("parts"), together([F.col("h1")[place[c]] for part in pair for c in part]).alias("hash"))
-        for i, pair in enumerate(combinations(parts, 2))
-    ]
-    hashed = materialize(df.select(F.col(row).alias("row"), *by_column), "column-hashes")
-    filed = hashed.select("row", F.explode(F.array(*coarse)).alias("key"))
-    alike = filed.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-    all_of = [F.aggregate(f"h{s}", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)).alias(f"all{s}") for s in SEEDS]
-    candidates = hashed.join(filed.join(alike, "key").select("row").distinct(), "row", "left_semi").select("*", *all_of)
-    candidates = materialize(candidates, "linkage-candidates")
-    # of rows that agree in all columns, one stands for the others
-    first = candidates.groupBy("all1", "all2").agg(F.min("row").alias("a"))
-    copies = candidates.join(first, ["all1", "all2"]).where("a < row").select("a", F.col("row").alias("b"))
+    columns = rows.columns[1:]
+    parts = min(parts, len(columns))
+    hashes = [together([column_hash(rows, c, SEEDS[0]) for c in columns[i::parts]]).alias(f"part{i}") for i in range(parts)]
+    keys = [together([F.col(f"part{i}") for i in kept]) for kept in combinations(range(parts), parts - 2)]
+    # dealt out once, for the counts and for the rows that they belong to
+    filed = rows.select("row", *hashes).select("row", F.explode(F.array(*keys)).alias("key")).repartition("key")
+    files = filed.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count(F.lit(1)).alias("held"))
+    shared = materialize(filed.join(files.where("a < b"), "key").select("row", "a", "b", "held"), "rows-filed-together")
+    members = materialize(shared.groupBy("row").agg(F.max(F.col("held") > 2).alias("crowded")), "linkage-members")
+    candidates = materialize(rows.join(members, "row"), "linkage-candidates")
+    pairs = shared.where("held = 2 and row = a").select("a", "b").distinct()
+    left, right = (candidates.select(F.col("row").alias(end), F.struct(*columns).alias(f"of_{end}")) for end in ("a", "b"))
+    differing = reduce(add, [F.when(F.col(f"of_a.{c}").eqNullSafe(F.col(f"of_b.{c}")), 0).otherwise(1) for c in columns])
+    links = pairs.join(left, "a").join(right, "b").where(differing <= 2).select("a", "b")
+    return links, candidates.where("crowded").drop("crowded")
+
+
+def set_copies_aside(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links of the rows that agree in all columns to the first of them, and the rows without those copies."""
+    whole = [together([column_hash(rows, c, s) for c in rows.columns[1:]]).alias(f"all{s}") for s in SEEDS]
+    hashed = rows.select("row", *whole)
+    first = materialize(hashed.groupBy("all1", "all2").agg(F.min("row").alias("a")), "first-of-copies")
+    copies = hashed.join(first, ["all1", "all2"]).where("a < row").select("a", F.col("row").alias("b"))
+    return copies, rows.join(first.select(F.col("a").alias("row")), "row", "left_semi")
+
+
+def link_files(rows: DataFrame) -> DataFrame:
+    """Links each row to the smallest that agrees with it in a choice of all columns but two."""
+    columns = rows.columns[1:]
     n = len(columns)
+    by_column = rows.select("row", *[F.array(*[column_hash(rows, c, s) for c in columns]).alias(f"h{s}") for s in SEEDS])
+    all_of = [F.aggregate(f"h{s}", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)).alias(f"all{s}") for s in SEEDS]
 
     def without_two(i: Column) -> Column:
         """The hashes of all columns but the i-th and each later one."""
@@ -71,8 +88,19 @@ def near_copies(df: DataFrame, row: str, columns: Sequence[str]) -> DataFrame:
         return F.transform(F.sequence(i + 1, F.lit(n - 1)), lambda j: F.struct(*[left_out(s, j).alias(f"k{s}") for s in SEEDS]))
 
     keys = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(n - 2)), without_two))
-    single = candidates.join(first.select(F.col("a").alias("row")), "row", "left_semi")
-    files = materialize(single.select("row", F.explode(keys).alias("key")), "filed-rows")
+    files = materialize(by_column.select("*", *all_of).select("row", F.explode(keys).alias("key")), "filed-rows")
     least = files.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("last")).where("a < last").select("key", "a")
-    links = files.join(least, "key").where("a < row").select("a", F.col("row").alias("b")).distinct()
-    return components(links.union(copies)).withColumnRenamed("node", "row")
+    return files.join(least, "key").where("a < row").select("a", F.col("row").alias("b")).distinct()
+
+
+def near_copies(df: DataFrame, row: str, columns: Sequence[str]) -> DataFrame:
+    """For each row with a link its ``component``: the smallest ``row`` in its chain of links.
+
+    ``df`` is a stored table with a unique long in ``row``. Rows are linked if they differ in at most two of the
+    ``columns`` (three or more). NULL equals NULL and differs from every value.
+    """
+    pairs, crowded = compare_pairs(by_detail(df, row, columns), COARSE)
+    copies, single = set_copies_aside(crowded)
+    more_pairs, left = compare_pairs(single, FINER)
+    links = pairs.union(copies).union(more_pairs).union(link_files(left))
+    return components(links).withColumnRenamed("node", "row")

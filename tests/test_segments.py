@@ -7,14 +7,17 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import band_column
+from ratecraft.operators import linkage
 from ratecraft.operators.combinations import frequent_risks
 from ratecraft.operators.intervals import drawn_bounds, rate_intervals
 from ratecraft.operators.linkage import near_copies
 from ratecraft.operators.monotone import RULES, Block, as_rules, best_cut, monotone_bands, pool
 from ratecraft.operators.spellings import plain_spelling, spellings, with_preferred
 from ratecraft.plans import loans, segments
+from ratecraft.session import materialize
 from ratecraft.spec import spec_from_tables
 
 NAN = float("nan")
@@ -180,6 +183,37 @@ def test_linked_rows_equal_those_of_comparing_all_pairs(spark):
     assert near_copies(df.limit(0), "n", columns).count() == 0
 
 
+def test_links_within_crowds_of_rows_that_agree_in_part(spark):
+    rng = random.Random(8)
+    columns = [f"c{i}" for i in range(12)]
+    rows = [[rng.choice(["x", "y", "z", None]) for _ in columns[:6]] + [rng.randrange(2) for _ in columns[6:]] for _ in range(400)]
+    rows += [[*rng.choice(rows)[:11], rng.randrange(2)] for _ in range(100)]
+    group = list(range(len(rows)))
+    for i, j in combinations(range(len(rows)), 2):
+        if group[i] != group[j] and sum(a != b for a, b in zip(rows[i], rows[j])) <= 2:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    wanted = {i: g for i, g in enumerate(group) if group.count(g) > 1}
+    schema = "n long, " + ", ".join(f"{c} {'string' if i < 6 else 'int'}" for i, c in enumerate(columns))
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], schema)
+    assert len(set(wanted.values())) > 5
+    assert {r.row: r.component for r in near_copies(df, "n", columns).collect()} == wanted
+
+
+def test_linking_stores_only_rows_that_may_have_links(spark, monkeypatch):
+    stored = []
+
+    def store(df, purpose):
+        stored.append(materialize(df, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(linkage, "materialize", store)
+    columns = [f"c{i}" for i in range(6)]
+    df = spark.range(3000).select(F.col("id").alias("n"), *[F.when(F.col("id") < 2, 0).otherwise(F.col("id")).alias(c) for c in columns])
+    assert {r.row: r.component for r in near_copies(df, "n", columns).collect()} == {0: 0, 1: 0}
+    assert 0 < sum(table.count() for table in stored) < 100
+
+
 def test_spellings_merge_and_categories_stay(spark):
     rows = ["cash loans"] * 3 + ["Cash loans "] * 2 + ["CASH\u00a0 LOANS", "cashloans", "Other_A", "Other_B", "Cafe\u0301", "Caf\u00e9", "Cafe", None]
     df = spark.createDataFrame([(v, i) for i, v in enumerate(rows)], "kind string, preferred int")

@@ -44,6 +44,18 @@ def by_detail(df: DataFrame, row: str, columns: Sequence[str]) -> DataFrame:
     return df.select(F.col(row).alias("row"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(ordered)])
 
 
+def shared_files(filed: DataFrame) -> DataFrame:
+    """Each ``row`` that is filed with others: the smallest (``a``) and largest (``b``) of its file, and how many it held.
+
+    ``filed`` has ``row`` and the columns that name a file. It is dealt out once, for the counts and for the rows
+    that they belong to; storing the result keeps later filters from telling the two apart.
+    """
+    names = filed.columns[1:]
+    filed = filed.repartition(*names)
+    files = filed.groupBy(*names).agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count(F.lit(1)).alias("held"))
+    return materialize(filed.join(files.where("a < b"), names).select("row", "a", "b", "held"), "rows-filed-together")
+
+
 def compare_pairs(rows: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
     """Links (``a``, ``b``) of rows that are filed two by two, and the rows that are filed with more.
 
@@ -53,10 +65,8 @@ def compare_pairs(rows: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
     parts = min(parts, len(columns))
     hashes = [together([column_hash(rows, c, SEEDS[0]) for c in columns[i::parts]]).alias(f"part{i}") for i in range(parts)]
     keys = [together([F.col(f"part{i}") for i in kept]) for kept in combinations(range(parts), parts - 2)]
-    # dealt out once, for the counts and for the rows that they belong to
-    filed = rows.select("row", *hashes).select("row", F.explode(F.array(*keys)).alias("key")).repartition("key")
-    files = filed.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count(F.lit(1)).alias("held"))
-    shared = materialize(filed.join(files.where("a < b"), "key").select("row", "a", "b", "held"), "rows-filed-together")
+    filed = rows.select("row", *hashes).select("row", F.explode(F.array(*keys)).alias("key"))
+    shared = shared_files(filed)
     members = materialize(shared.groupBy("row").agg(F.max(F.col("held") > 2).alias("crowded")), "linkage-members")
     candidates = materialize(rows.join(members, "row"), "linkage-candidates")
     pairs = shared.where("held = 2 and row = a").select("a", "b").distinct()
@@ -78,19 +88,12 @@ def set_copies_aside(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def link_files(rows: DataFrame) -> DataFrame:
     """Links each row to the smallest that agrees with it in a choice of all columns but two."""
     columns = rows.columns[1:]
-    n = len(columns)
-    by_column = rows.select("row", *[F.array(*[column_hash(rows, c, s) for c in columns]).alias(f"h{s}") for s in SEEDS])
-    all_of = [F.aggregate(f"h{s}", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)).alias(f"all{s}") for s in SEEDS]
-
-    def without_two(i: Column) -> Column:
-        """The hashes of all columns but the i-th and each later one."""
-        left_out = lambda s, j: F.col(f"all{s}").bitwiseXOR(F.get(f"h{s}", i)).bitwiseXOR(F.get(f"h{s}", j))
-        return F.transform(F.sequence(i + 1, F.lit(n - 1)), lambda j: F.struct(*[left_out(s, j).alias(f"k{s}") for s in SEEDS]))
-
-    keys = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(n - 2)), without_two))
-    files = materialize(by_column.select("*", *all_of).select("row", F.explode(keys).alias("key")), "filed-rows")
-    least = files.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("last")).where("a < last").select("key", "a")
-    return files.join(least, "key").where("a < row").select("a", F.col("row").alias("b")).distinct()
+    hashed = rows.select("row", *[F.array(*[column_hash(rows, c, s) for c in columns]).alias(f"h{s}") for s in SEEDS])
+    whole = [together([F.get(f"h{s}", F.lit(i)) for i in range(len(columns))]).alias(f"all{s}") for s in SEEDS]
+    left_out = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(len(columns)), 2)])
+    keys = [together([F.col(f"all{s}"), F.get(f"h{s}", F.col("i")), F.get(f"h{s}", F.col("j"))]).alias(f"k{s}") for s in SEEDS]
+    filed = hashed.select("*", *whole).select("*", F.inline(left_out)).select("row", *keys)
+    return shared_files(filed).where("a < row").select("a", F.col("row").alias("b")).distinct()
 
 
 def near_copies(df: DataFrame, row: str, columns: Sequence[str]) -> DataFrame:

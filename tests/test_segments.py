@@ -214,6 +214,23 @@ def test_linking_stores_only_rows_that_may_have_links(spark, monkeypatch):
     assert 0 < sum(table.count() for table in stored) < 100
 
 
+def test_rows_in_crowds_are_filed_by_one_shuffle(spark, tmp_path, monkeypatch):
+    moved = []
+
+    def store(df, purpose):
+        moved.append(shuffled_rows(df))
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(linkage, "materialize", store)
+    columns = [f"c{i}" for i in range(6)]
+    rows = spark.range(400).select(F.col("id").alias("row"), *[(F.col("id") + i).alias(c) for i, c in enumerate(columns)])
+    rows.union(rows.where("row < 9").withColumn("row", F.col("row") + 1000).withColumn("c2", F.lit(-1))).write.parquet(f"{tmp_path}/rows")
+    links = linkage.link_files(spark.read.parquet(f"{tmp_path}/rows"))
+    assert {(r.a, r.b) for r in links.collect()} == {(i, i + 1000) for i in range(9)}
+    filings = 409 * 15  # each row under every choice of four of the six columns
+    assert filings <= sum(moved) + shuffled_rows(links) < 1.1 * filings
+
+
 def test_spellings_merge_and_categories_stay(spark):
     rows = ["cash loans"] * 3 + ["Cash loans "] * 2 + ["CASH\u00a0 LOANS", "cashloans", "Other_A", "Other_B", "Cafe\u0301", "Caf\u00e9", "Cafe", None]
     df = spark.createDataFrame([(v, i) for i, v in enumerate(rows)], "kind string, preferred int")
